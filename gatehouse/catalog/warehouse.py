@@ -91,7 +91,8 @@ class Warehouse:
     def tables(self, branch: str | None = None) -> list[str]:
         branch = branch or self.default_branch
         self._require_branch(branch)
-        return sorted(t.name for t in self.spark.catalog.listTables(self.namespace(branch)))
+        rows = self.spark.sql(f"SHOW TABLES IN {self.namespace(branch)}").collect()
+        return sorted(r["tableName"] for r in rows if not r["isTemporary"])
 
     def table_exists(self, table: str, branch: str | None = None) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table, branch))
