@@ -77,6 +77,17 @@ def conform(batch: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def as_batch(spark, source: DataFrame | str) -> DataFrame:
+    """A batch given as a DataFrame or as the name of a temporary view."""
+    return spark.table(source) if isinstance(source, str) else source
+
+
+def register_batch(batch: DataFrame, name: str) -> str:
+    """Name a batch (a temporary view) so merges can take it by name."""
+    batch.createOrReplaceTempView(name)
+    return name
+
+
 def _all_not_null(cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
@@ -86,7 +97,7 @@ def _hint(df: DataFrame, broadcast: bool) -> DataFrame:
 
 
 def ambiguous_keys(
-    target: DataFrame, source: DataFrame, keys: list[str], broadcast_batch: bool = False
+    target: DataFrame, source: DataFrame | str, keys: list[str], broadcast_batch: bool = False
 ) -> DataFrame:
     """Keys held by several batch rows and at least one target row.
 
@@ -94,6 +105,7 @@ def ambiguous_keys(
     keys are found with a partial aggregation (a hot key collapses map-side),
     then matched against the target's key column alone.
     """
+    source = as_batch(target.sparkSession, source)
     repeated = (
         source.where(_all_not_null(keys))
         .groupBy(*keys)
@@ -110,7 +122,7 @@ def ambiguous_keys(
 
 
 def require_unambiguous(
-    target: DataFrame, source: DataFrame, keys: list[str], broadcast_batch: bool = False
+    target: DataFrame, source: DataFrame | str, keys: list[str], broadcast_batch: bool = False
 ) -> None:
     """Raise :class:`AmbiguousMergeError` if the merge would be ambiguous."""
     found = ambiguous_keys(target, source, keys, broadcast_batch).limit(5).collect()
@@ -151,17 +163,19 @@ def _matched_keys(target, batch, keys, broadcast_batch) -> DataFrame:
 
 
 def update_matched(
-    target: DataFrame, source: DataFrame, keys: list[str], broadcast_batch: bool = False
+    target: DataFrame, source: DataFrame | str, keys: list[str], broadcast_batch: bool = False
 ) -> DataFrame:
     """Overwrite the payload of every target row whose key is in the batch."""
+    source = as_batch(target.sparkSession, source)
     _, payload, renamed, cond = _prepared(target, source, keys)
     return _updated_rows(target, keys, payload, renamed, cond, broadcast_batch)
 
 
 def insert_unmatched(
-    target: DataFrame, source: DataFrame, keys: list[str], broadcast_batch: bool = False
+    target: DataFrame, source: DataFrame | str, keys: list[str], broadcast_batch: bool = False
 ) -> DataFrame:
     """Append batch rows whose key matches no target row; stored rows stay as they are."""
+    source = as_batch(target.sparkSession, source)
     batch = conform(source, target.schema)
     matched = _matched_keys(target, batch, keys, broadcast_batch)
     return target.unionByName(batch.join(matched, keys, "left_anti").select(*target.columns))
@@ -169,7 +183,7 @@ def insert_unmatched(
 
 def upsert(
     target: DataFrame,
-    source: DataFrame,
+    source: DataFrame | str,
     keys: list[str],
     broadcast_batch: bool = False,
     with_outcome: bool = False,
@@ -181,6 +195,7 @@ def upsert(
     column ``__outcome`` ('carried', 'changed', 'same' or 'inserted') that
     write paths count with ``observe`` and drop before storing.
     """
+    source = as_batch(target.sparkSession, source)
     batch, payload, renamed, cond = _prepared(target, source, keys)
     if with_outcome:
         joined = target.join(_hint(renamed, broadcast_batch), cond, "left")

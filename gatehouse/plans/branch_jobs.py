@@ -291,3 +291,18 @@ def restarted_run(spark: SparkSession, folder: str, day: dt.date | None = None)
     result = stage_and_audit(wh, C.TABLE, batch, branch, C.KEYS, C.SUITE, replace_branch=True)
     finish(wh, result)
     return wh.read(C.TABLE)
+
+
+def upsert_from_view(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
+    """Day D's batch registered as a temporary view and upserted onto a branch by view name."""
+    from gatehouse.operators.merge import register_batch
+
+    day = _day(spark, folder, day)
+    wh = seeded_warehouse(spark, folder, "batch-view")
+    branch = branch_name(day)
+    view = register_batch(_batch(spark, folder, day), f"batch_{day:%Y%m%d}")
+    wh.create_branch(branch)
+    target = wh.read(C.TABLE, branch)
+    require_unambiguous(target, view, C.KEYS)
+    wh.write(C.TABLE, upsert(target, view, C.KEYS), branch)
+    return wh.read(C.TABLE, branch)

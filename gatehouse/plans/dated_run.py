@@ -27,6 +27,7 @@ small log append; everything else is catalog metadata.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,8 +88,11 @@ class DatedRun:
 
     def __post_init__(self) -> None:
         self.folder = self.folder.rstrip("/")
-        self.wh = Warehouse(self.spark, f"{self.folder}/warehouse")
-        self._seed_location: str | None = None
+        # The catalog prefix follows from the folder, so a restarted run finds
+        # (or, with an in-memory catalog, rebuilds) the same branches.
+        prefix = "gh" + hashlib.sha1(self.folder.encode()).hexdigest()[:10]
+        self.wh = Warehouse(self.spark, f"{self.folder}/warehouse", prefix=prefix)
+        self._seed_location = self.path("seed")
         self._main_location: str | None = None
         self._main_rows: int | None = None
 
@@ -99,7 +103,8 @@ class DatedRun:
 
     def seed_main(self, initial: DataFrame) -> None:
         """Publish the initial contents of main (the table before the first day)."""
-        self._seed_location = self.wh.load(self.table, initial)
+        initial.write.parquet(self._seed_location)
+        self.wh.repoint(self.table, MAIN, self._seed_location, initial.schema)
         self._main_location = self._seed_location
         self._main_rows = None
 
@@ -179,9 +184,12 @@ class DatedRun:
         done = self._logged_days()
         if done:
             # Main's pointer is rebuilt from the log: the last logged location is main.
-            self.wh.repoint(self.table, MAIN, done[-1]["main_location"])
-            self._main_location = done[-1]["main_location"]
+            last = done[-1]["main_location"]
+            self.wh.repoint(self.table, MAIN, last, self.spark.read.parquet(self._seed_location).schema)
+            self._main_location = last
             self._main_rows = None
+        elif not self.wh.table_exists(self.table, MAIN):
+            self.wh.repoint(self.table, MAIN, self._seed_location, self.spark.read.parquet(self._seed_location).schema)
         finished = {r[0] for r in done}
         for day, rows, nbytes, repeated in sorted(day_stats):
             if until is not None and day > until:

@@ -27,6 +27,8 @@ JOBS = {
     "legacy_feed_conform_quarantine": merge_jobs.legacy_quarantine,
     "legacy_feed_key_conflicts": merge_jobs.legacy_key_conflicts,
     "customer_table_create": branch_jobs.created_table,
+    "table_create_if_absent": branch_jobs.created_table,
+    "batch_from_view": branch_jobs.upsert_from_view,
     "scan_default_ref": branch_jobs.default_ref_read,
     "scan_at_branch": branch_jobs.branch_read,
     "write_to_branch": branch_jobs.branch_write_counts,
