@@ -26,3 +26,12 @@ def test_strict_long(spark):
 
 def test_normalized_tax_id(spark):
     assert one(spark, normalized_tax_id, " kt-12 34\t") == "KT1234"
+
+
+def test_exit_status_never_wraps():
+    from gatehouse.cli import exit_status
+
+    assert exit_status(0) == 0
+    assert exit_status(1) == 1
+    assert exit_status(256) == 255
+    assert exit_status(None) == 255
