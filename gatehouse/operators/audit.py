@@ -174,6 +174,43 @@ def check_stats(df: DataFrame, not_null: list[str], unique: list[str]) -> DataFr
     )
 
 
+def check_stats_touched(
+    df: DataFrame,
+    not_null: list[str],
+    unique: list[str],
+    touched: dict[str, DataFrame],
+    broadcast: bool = False,
+) -> DataFrame:
+    """Same one-row statistics as :func:`check_stats`, for a table derived from
+    one that had no repeated value in any ``unique`` column by changing only
+    rows that now hold a value of ``touched[column]``.
+
+    Values outside the touched set then occur at most once, so only rows
+    holding a touched value are grouped: the shuffle is bounded by the change,
+    not by the table. Row and null counts still read every row.
+    """
+    base = check_stats(df, not_null, [])
+    names = ["row_count"] + [f"nulls_{i}" for i in range(len(not_null))]
+    long = base.select(F.inline(F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("n")) for n in names])))
+    for k, c in enumerate(unique):
+        values = touched[c].select(F.col(f"`{c}`").alias("__v")).where(F.col("__v").isNotNull()).distinct()
+        if broadcast:
+            values = F.broadcast(values)
+        col = F.col(f"`{c}`")
+        repeated = (
+            df.select(col.alias("__v"))
+            .join(values, "__v", "left_semi")
+            .groupBy("__v")
+            .agg(F.count(F.lit(1)).alias("c"))
+            .where(F.col("c") > 1)
+            .agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n"))
+            .select(F.lit(f"dups_{k}").alias("name"), "n")
+        )
+        long = long.unionByName(repeated)
+        names.append(f"dups_{k}")
+    return long.groupBy().pivot("name", names).agg(F.first("n"))
+
+
 def _check_row(check: Check, columns: list[str], not_null: list[str], unique: list[str]) -> tuple[Column, Column]:
     """(unexpected count, column name) expressions for one check over the stats row."""
     if isinstance(check, ColumnsMatch):
@@ -185,13 +222,22 @@ def _check_row(check: Check, columns: list[str], not_null: list[str], unique: li
     return F.col(f"dups_{unique.index(check.column)}"), F.lit(check.column)
 
 
-def audit_many(df: DataFrame, suites: list[tuple[dict, Suite]]) -> DataFrame:
+def audit_many(
+    df: DataFrame,
+    suites: list[tuple[dict, Suite]],
+    touched: dict[str, DataFrame] | None = None,
+    broadcast_touched: bool = False,
+) -> DataFrame:
     """Evaluate several suites over one table in a single job.
 
     ``suites`` pairs each suite with literal columns to prepend to its rows
     (for example ``{"suite": ..., "version": ...}``). Rows: the literal
     columns, then check_index, check_type, column_name, success, row_count,
     unexpected_count.
+
+    ``touched`` (see :func:`check_stats_touched`) may be given when the table
+    was derived from one that passed every uniqueness check by changing only
+    rows that now hold a touched value; the result is the same.
     """
     for _, suite in suites:
         if not suite.checks:
@@ -202,7 +248,10 @@ def audit_many(df: DataFrame, suites: list[tuple[dict, Suite]]) -> DataFrame:
     columns = df.columns
     all_checks = [c for _, s in suites for c in s.checks]
     not_null, unique = _stat_names(all_checks, columns)
-    stats = check_stats(df, not_null, unique)
+    if touched is not None and unique:
+        stats = check_stats_touched(df, not_null, unique, touched, broadcast_touched)
+    else:
+        stats = check_stats(df, not_null, unique)
     rows = []
     for extra, suite in suites:
         for index, check in enumerate(suite.checks):
@@ -221,9 +270,14 @@ def audit_many(df: DataFrame, suites: list[tuple[dict, Suite]]) -> DataFrame:
     return stats.select(F.inline(F.array(*rows)))
 
 
-def audit(df: DataFrame, suite: Suite) -> DataFrame:
+def audit(
+    df: DataFrame,
+    suite: Suite,
+    touched: dict[str, DataFrame] | None = None,
+    broadcast_touched: bool = False,
+) -> DataFrame:
     """Report one row per check of ``suite`` over the whole of ``df``."""
-    return audit_many(df, [({"suite": suite.name}, suite)])
+    return audit_many(df, [({"suite": suite.name}, suite)], touched, broadcast_touched)
 
 
 def verdict(report: DataFrame) -> DataFrame:

@@ -203,7 +203,10 @@ def existing_branch_upsert(spark: SparkSession, folder: str, day: dt.date | None
     wh = seeded_warehouse(spark, folder, "existing-branch")
     branch = branch_name(day)
     wh.create_branch(branch)
+    main_before = wh.location(C.TABLE)
     upsert_into_existing(wh, _batch(spark, folder, day), branch)
+    if wh.location(C.TABLE) != main_before:
+        raise RuntimeError("an upsert into a branch moved main")
     return wh.read(C.TABLE, branch)
 
 

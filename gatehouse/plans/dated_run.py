@@ -85,6 +85,10 @@ class DatedRun:
     day: str = "batch_date"
     branch_prefix: str = BRANCH_PREFIX
     log_every: int = 16
+    # From this many rows in main on, a staged table's uniqueness checks group
+    # only the rows holding a batch value (when main passed the suite); below
+    # it, shuffling the checked columns whole is cheaper than the extra stages.
+    touched_audit_rows: int = 10_000_000
 
     def __post_init__(self) -> None:
         self.folder = self.folder.rstrip("/")
@@ -95,6 +99,9 @@ class DatedRun:
         self._seed_location = self.path("seed")
         self._main_location: str | None = None
         self._main_rows: int | None = None
+        # Whether main is a version that passed the suite (true after any publish;
+        # the seed is unknown), which lets audits group only the batch's values.
+        self._main_passed = False
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -188,6 +195,7 @@ class DatedRun:
             self.wh.repoint(self.table, MAIN, last, self.spark.read.parquet(self._seed_location).schema)
             self._main_location = last
             self._main_rows = None
+            self._main_passed = any(r["outcome"] == PUBLISHED for r in done)
         elif not self.wh.table_exists(self.table, MAIN):
             self.wh.repoint(self.table, MAIN, self._seed_location, self.spark.read.parquet(self._seed_location).schema)
         finished = {r[0] for r in done}
@@ -206,6 +214,7 @@ class DatedRun:
         result = stage_and_audit(
             self.wh, self.table, batch, branch, self.keys, self.suite,
             batch_rows=rows, batch_bytes=nbytes, may_be_ambiguous=repeated > 0,
+            main_passed=self._main_passed and self._current_main_rows() >= self.touched_audit_rows,
         )
         if result.outcome == MERGE_FAILED:
             target = self.wh.read(self.table, branch)
@@ -222,6 +231,7 @@ class DatedRun:
         if published:
             main_rows = result.staged_rows
             self._main_location = result.staged_location
+            self._main_passed = True
         self._main_rows = main_rows
         report = [tuple(r[f.name] for f in REPORT_TYPE.fields) for r in result.report]
         self._pending = getattr(self, "_pending", None) or []

@@ -82,12 +82,19 @@ def stage_and_audit(
     replace_branch: bool = True,
     fork_from: str = MAIN,
     may_be_ambiguous: bool = True,
+    main_passed: bool = False,
 ) -> StageResult:
     """Stage ``batch`` on a new branch ``branch`` and audit the written table.
 
     An existing branch of that name (left by a stopped run) is dropped first
     when ``replace_branch`` is set, so a rerun never inherits staged rows;
     otherwise it is an error. The branch is left in place.
+
+    ``main_passed`` says the forked table is a version that passed ``suite``
+    (every published version did). An upsert only gives rows values taken
+    from the batch, so a value outside the batch still occurs at most once,
+    and the uniqueness checks then group only the written rows that hold a
+    batch value; the report is the same as a full audit's.
     """
     if wh.branch_exists(branch):
         if not replace_branch:
@@ -118,7 +125,9 @@ def stage_and_audit(
     ).drop("__outcome")
     location = wh.write(table, staged, branch)
     metrics = obs.get
-    report = [r.asDict() for r in audit(wh.read(table, branch), suite).collect()]
+    touched = {c: batch for c in batch.columns} if main_passed else None
+    staged_table = wh.read(table, branch)
+    report = [r.asDict() for r in audit(staged_table, suite, touched, broadcast_touched=small).collect()]
     report.sort(key=lambda r: r["check_index"])
     return StageResult(
         branch,

@@ -87,3 +87,17 @@ def test_many_checks_one_shuffle(spark):
     plan = audit(df, suite)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_touched_audit_equals_full_audit(spark):
+    from gatehouse.operators.merge import upsert
+
+    # made-up customers: main passes the suite, the batch creates repeats
+    main = spark.createDataFrame([(1, "a", "b", "T1"), (2, "a", "b", "T2"), (3, "a", "b", "T3"), (4, "a", "b", None)], S)
+    batch = spark.createDataFrame([(2, "x", "y", "T1"), (5, "x", "y", "T3"), (6, "x", "y", "T3"),
+                                   (None, "x", "y", "T9"), (4, "x", "y", "T4")], S)
+    staged = upsert(main, batch, ["id"])
+    full = sorted(tuple(r) for r in audit(staged, CUSTOMER_CORE).collect())
+    touched = sorted(tuple(r) for r in audit(staged, CUSTOMER_CORE, {c: batch for c in batch.columns}).collect())
+    assert full == touched
+    assert [r for r in full if r[1] == 2][0][-1] == 5

@@ -111,3 +111,20 @@ def test_stream_publishes_on_time_rows_only(spark, small):
     assert rows(stream_jobs.streamed_main(spark, small)) == Counter(versions[results[-1]["batch_date"]])
     late = stream_jobs.streamed_late_rows(spark, small)
     assert late.count() == C.changes(spark, small).where(C.is_late()).count()
+
+
+def test_touched_audit_path_matches_model(spark, small):
+    """With the size threshold at 0, every audit after the first publish groups only
+    the batch's values; the outcomes stay those of the model."""
+    from gatehouse.plans.dated_run import DatedRun
+    from gatehouse.session import new_workspace
+
+    run = DatedRun(spark, new_workspace(spark, "touched-audit"), C.TABLE, C.KEYS, C.SUITE,
+                   day=C.DAY, touched_audit_rows=0)
+    run.seed_main(C.snapshot(spark, small))
+    stats = run.lay_out_batches(C.changes(spark, small))[:30]
+    run.run(stats)
+    days = [d for d, *_ in stats]
+    results, _ = model.run(model.load(small, "customer_snapshot"), model.load(small, "customer_changes"), days)
+    got = {r["batch_date"]: (r["outcome"], r["failed_checks"], r["main_rows"]) for r in run.day_log().collect()}
+    assert got == {r["batch_date"]: (r["outcome"], r["failed_checks"], r["main_rows"]) for r in results}
