@@ -75,15 +75,21 @@ class DayWise:
         return self.batch.join(self.ambiguous_days(), self.day, "left_anti")
 
     def pairs(self) -> DataFrame:
-        """Per mergeable day, every matched target row with its new values.
+        """Per mergeable day, every distinct matched target row with its new values.
 
-        Columns: day, key, ``old_<c>`` and ``new_<c>`` per payload column.
+        Columns: day, key, ``old_<c>`` and ``new_<c>`` per payload column, and
+        ``copies`` (how many identical target rows it stands for). Identical
+        target rows are counted map-side before the join, so a group of copies
+        travels as one row however large it is.
         """
         new = self._mergeable_batch().select(
             self.day, self.key, *[F.col(c).alias(f"new_{c}") for c in self.payload]
         )
-        old = self.target.where(F.col(self.key).isNotNull()).select(
-            self.key, *[F.col(c).alias(f"old_{c}") for c in self.payload]
+        old = (
+            self.target.where(F.col(self.key).isNotNull())
+            .groupBy(self.key, *self.payload)
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .select(self.key, *[F.col(c).alias(f"old_{c}") for c in self.payload], "copies")
         )
         return old.join(new, self.key, "inner")
 
@@ -109,7 +115,8 @@ class DayWise:
         days = self.batch.groupBy(self.day).agg(F.count(F.lit(1)).alias("batch_rows"))
         amb = self.ambiguous_days().withColumn("ambiguous", F.lit(True))
         matched = self.pairs().groupBy(self.day).agg(
-            F.count(F.lit(1)).alias("matched_rows"), F.count_if(self.changed()).alias("changed_rows")
+            F.sum("copies").alias("matched_rows"),
+            F.sum(F.when(self.changed(), F.col("copies")).otherwise(F.lit(0))).alias("changed_rows"),
         )
         ins = self.inserted().groupBy(self.day).agg(F.count(F.lit(1)).alias("inserted_rows"))
         out = days.join(amb, self.day, "left").join(matched, self.day, "left").join(ins, self.day, "left")
@@ -125,7 +132,7 @@ class DayWise:
             unless_amb(F.col("matched_rows")).alias("matched_rows"),
             unless_amb(F.col("changed_rows")).alias("changed_rows"),
             unless_amb(F.col("inserted_rows")).alias("inserted_rows"),
-            unless_amb(F.col("inserted_rows") + F.lit(target_rows)).alias("result_rows"),
+            unless_amb(F.coalesce(F.col("inserted_rows"), F.lit(0)) + F.lit(target_rows)).alias("result_rows"),
         )
 
     # -- per-day audit ----------------------------------------------------------------
@@ -141,12 +148,13 @@ class DayWise:
             self.day,
             F.explode(
                 F.array(
-                    F.struct(old.alias("value"), F.lit(-1).alias("delta")),
-                    F.struct(new.alias("value"), F.lit(1).alias("delta")),
+                    F.struct(old.alias("value"), (-F.col("copies")).alias("delta")),
+                    F.struct(new.alias("value"), F.col("copies").alias("delta")),
                 )
             ).alias("e"),
         ).select(self.day, "e.*")
-        from_inserts = self.inserted().select(self.day, F.col(column).alias("value"), F.lit(1).alias("delta"))
+        from_inserts = self.inserted().select(
+            self.day, F.col(column).alias("value"), F.lit(1).cast("bigint").alias("delta"))
         return (
             from_pairs.unionByName(from_inserts)
             .groupBy(self.day, "value")
