@@ -158,7 +158,13 @@ def _updated_rows(target, keys, payload, renamed, cond, broadcast_batch) -> Data
 
 
 def _matched_keys(target, batch, keys, broadcast_batch) -> DataFrame:
-    batch_keys = batch.select(*keys).where(_all_not_null(keys)).distinct()
+    """Distinct target keys that occur in the batch.
+
+    Repeated batch keys do not change a semi join, so the batch side is not
+    deduplicated; the target side is, map-side first, so a hot target key
+    leaves each task as one row.
+    """
+    batch_keys = batch.select(*keys).where(_all_not_null(keys))
     return target.select(*keys).join(_hint(batch_keys, broadcast_batch), keys, "left_semi").distinct()
 
 
