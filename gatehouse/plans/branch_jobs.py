@@ -290,7 +290,12 @@ def restarted_run(spark: SparkSession, folder: str, day: dt.date | None = None)
     wh = seeded_warehouse(spark, folder, "restart")
     branch = branch_name(day)
     batch = _batch(spark, folder, day)
-    stage_upsert(wh, batch, branch)  # the stopped run: staged, never audited
+    # The stopped run: it forked the branch and staged the day (an ambiguous
+    # merge writes nothing), then stopped before the audit.
+    wh.create_branch(branch)
+    target = wh.read(C.TABLE, branch)
+    if not ambiguous_keys(target, batch, C.KEYS).limit(1).collect():
+        wh.write(C.TABLE, upsert(target, batch, C.KEYS), branch)
     result = stage_and_audit(wh, C.TABLE, batch, branch, C.KEYS, C.SUITE, replace_branch=True)
     finish(wh, result)
     return wh.read(C.TABLE)

@@ -69,6 +69,8 @@ def pick_day(spark: SparkSession, folder: str, rule: str) -> dt.date:
     * ``second_mergeable``: the next such day;
     * ``first_passing``: earliest mergeable day whose staged table passes the suite;
     * ``first_rejected``: earliest mergeable day whose staged table fails it;
+      (for these two, the earliest batch day when no day qualifies: its run is
+      then refused by the gate and main keeps its rows);
     * ``busiest``: the day with the most change rows (earliest on a tie).
     """
     key = _memo_key(spark, folder, "day", rule)
@@ -82,6 +84,8 @@ def pick_day(spark: SparkSession, folder: str, rule: str) -> dt.date:
         per_day = dw.audit_reports(SUITE).groupBy(DAY).agg(F.bool_and("success").alias("ok"))
         wanted = per_day.where(F.col("ok") if rule == "first_passing" else ~F.col("ok"))
         value = wanted.agg(F.min(DAY)).collect()[0][0]
+        if value is None:
+            value = changes(spark, folder).agg(F.min(DAY)).collect()[0][0]
     elif rule == "busiest":
         value = (
             changes(spark, folder).groupBy(DAY).count()
