@@ -269,3 +269,22 @@ def multiset_diff(after: DataFrame, before: DataFrame, columns: list[str] | None
         F.when(F.col("__net") > 0, F.lit("added")).otherwise(F.lit("removed")).alias("side"),
         F.abs(F.col("__net")).alias("copies"),
     )
+
+
+def upsert_diff(before: DataFrame, after: DataFrame, batch: DataFrame | str, keys: list[str]) -> DataFrame:
+    """Rows an upsert of ``batch`` added to and removed from ``before``.
+
+    Only rows whose key is in the batch can differ (a batch row with a null
+    key matches nothing and is a plain addition), so both tables are first
+    limited to those keys by a semi join, and the multiset difference shuffles
+    only the touched rows. ``after`` must be ``before`` upserted with ``batch``.
+    """
+    batch = conform(as_batch(before.sparkSession, batch), before.schema)
+    batch_keys = batch.select(*keys).where(_all_not_null(keys))
+    null_keyed = batch.where(~_all_not_null(keys))
+    return multiset_diff(
+        after.join(batch_keys, keys, "left_semi").unionByName(null_keyed),
+        before.join(batch_keys, keys, "left_semi"),
+        before.columns,
+    )
+

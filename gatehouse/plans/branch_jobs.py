@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.catalog.warehouse import MAIN, PublishConflict, Warehouse
 from gatehouse.operators.audit import audit, failures
-from gatehouse.operators.merge import ambiguous_keys, multiset_diff, require_unambiguous, upsert
+from gatehouse.operators.merge import ambiguous_keys, require_unambiguous, upsert, upsert_diff
 from gatehouse.plans import customer as C
 from gatehouse.plans.dated_run import branch_name
 from gatehouse.plans.wap import MERGE_FAILED, finish, stage_and_audit
@@ -130,8 +130,9 @@ def branch_vs_main(spark: SparkSession, folder: str, day: dt.date | None = None)
     day = _day(spark, folder, day)
     wh = seeded_warehouse(spark, folder, "branch-diff")
     branch = branch_name(day)
-    stage_upsert(wh, _batch(spark, folder, day), branch)
-    return multiset_diff(wh.read(C.TABLE, branch), wh.read(C.TABLE), list(CUSTOMER_SCHEMA.names))
+    batch = _batch(spark, folder, day)
+    stage_upsert(wh, batch, branch)
+    return upsert_diff(wh.read(C.TABLE), wh.read(C.TABLE, branch), batch, C.KEYS)
 
 
 def conflicting_publish(spark: SparkSession, folder: str,

@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 from gatehouse.catalog.warehouse import MAIN, Warehouse
 from gatehouse.functions.columns import BRANCH_PREFIX
 from gatehouse.operators.audit import Suite
-from gatehouse.operators.merge import ambiguous_keys, multiset_diff
+from gatehouse.operators.merge import ambiguous_keys, upsert_diff
 from gatehouse.plans.wap import MERGE_FAILED, PUBLISHED, REJECTED, broadcast_fits, finish, stage_and_audit
 
 REPORT_TYPE = T.StructType(
@@ -306,14 +306,7 @@ class DatedRun:
             if row["outcome"] == PUBLISHED:
                 before = self.spark.read.schema(schema).parquet(previous)
                 after = self.spark.read.schema(schema).parquet(row["main_location"])
-                batch = self.batch_of(row[0]).select(*columns)
-                keys = batch.select(*self.keys).dropna().distinct()
-                null_keyed = batch.where(" OR ".join(f"`{k}` IS NULL" for k in self.keys))
-                diff = multiset_diff(
-                    after.join(keys, self.keys, "left_semi").unionByName(null_keyed),
-                    before.join(keys, self.keys, "left_semi"),
-                    columns,
-                )
+                diff = upsert_diff(before, after, self.batch_of(row[0]).select(*columns), self.keys)
                 parts.append(diff.select(F.lit(row[0]).alias(self.day), *diff.columns))
             previous = row["main_location"]
         if not parts:
