@@ -11,6 +11,7 @@ from tests.compare import assert_same
 JOBS = {
     "audit_suite": audit_jobs.standard_suite,
     "audit_columns_ordered": audit_jobs.columns_ordered,
+    "audit_legacy_export": audit_jobs.legacy_export_audit,
     "audit_not_null": audit_jobs.not_null_all_columns,
     "audit_unique": audit_jobs.unique_keys,
     "audit_verdict": audit_jobs.day_verdicts,
