@@ -50,9 +50,14 @@ class Warehouse:
         root: str,
         prefix: str | None = None,
         default_branch: str = MAIN,
+        buckets: dict[str, tuple[int, list[str]]] | None = None,
     ) -> None:
+        """``buckets`` maps a table to (bucket count, key columns): its files are
+        written hash-bucketed on the keys and the catalog declares the bucketing,
+        so joins on those keys read the table without shuffling it."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = dict(buckets or {})
         self.prefix = prefix or "gh" + uuid.uuid4().hex[:10]
         self._check_name(self.prefix)
         self.default_branch = default_branch
@@ -130,18 +135,46 @@ class Warehouse:
                   forked_from: str | None = None) -> None:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         props = f" TBLPROPERTIES ({_quote(FORKED_FROM)} = {_quote(forked_from)})" if forked_from else ""
+        clustered = ""
+        if table in self.buckets:
+            count, keys = self.buckets[table]
+            clustered = f" CLUSTERED BY ({', '.join(f'`{k}`' for k in keys)}) INTO {int(count)} BUCKETS"
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(table, branch)} ({cols}) USING parquet "
+            f"CREATE TABLE {self.qualified(table, branch)} ({cols}) USING parquet{clustered} "
             f"LOCATION {_quote(location)}{props}"
         )
 
+    def write_files(self, table: str, df: DataFrame, location: str, records_per_file: int | None = None,
+                    cluster: bool = False) -> None:
+        """Write ``df`` as ``table``'s files at ``location`` (bucketed if the table is).
+
+        ``cluster`` first hash-partitions arbitrary input on the bucket keys, so
+        each task writes one bucket's file (used for initial loads; staged
+        writes arrive already partitioned by the upsert).
+        """
+        if cluster and table in self.buckets:
+            count, keys = self.buckets[table]
+            df = df.repartition(int(count), *keys)
+        writer = df.write
+        if records_per_file:
+            writer = writer.option("maxRecordsPerFile", records_per_file)
+        if table not in self.buckets:
+            writer.parquet(location)
+            return
+        # Bucketed files are only written through a catalog table; a scratch
+        # entry is created for the write and dropped after it (its files stay).
+        count, keys = self.buckets[table]
+        scratch = f"{self.namespace(MAIN)}.w{uuid.uuid4().hex}"
+        writer.bucketBy(int(count), *keys).format("parquet").option("path", location).saveAsTable(scratch)
+        self.spark.sql(f"DROP TABLE {scratch}")
+
     def create_table(self, table: str, schema: T.StructType, branch: str = MAIN) -> bool:
         """Create an empty typed table unless it exists; returns whether it was created."""
         self._require_branch(branch)
         if self.table_exists(table, branch):
             return False
         location = self._new_dir(table)
-        self.spark.createDataFrame([], schema).write.parquet(location)
+        self.write_files(table, self.spark.createDataFrame([], schema), location)
         self._register(table, branch, schema, location)
         return True
 
@@ -156,10 +189,7 @@ class Warehouse:
             raise BranchError("main is written only by publishing a branch")
         self._require_branch(branch)
         location = self._new_dir(table)
-        writer = df.write
-        if partition_rows:
-            writer = writer.option("maxRecordsPerFile", partition_rows)
-        writer.parquet(location)
+        self.write_files(table, df, location, partition_rows)
         self.repoint(table, branch, location, df.schema)
         return location
 
@@ -176,7 +206,7 @@ class Warehouse:
         """Initial load of a table (used to seed a catalog); also allowed on main."""
         self._require_branch(branch)
         location = self._new_dir(table)
-        df.write.parquet(location)
+        self.write_files(table, df, location, cluster=True)
         self.repoint(table, branch, location, df.schema)
         return location
 

@@ -193,9 +193,15 @@ def upsert(
     keys: list[str],
     broadcast_batch: bool = False,
     with_outcome: bool = False,
+    insert_partitions: int | None = None,
 ) -> DataFrame:
     """Update matched target rows and append unmatched batch rows.
 
+    With ``insert_partitions`` the appended rows are hash-partitioned on the
+    keys into that many partitions (the bucketing of a bucketed target), so a
+    bucketed write of the result makes one file per bucket and task instead
+    of one per bucket for every task.
+
     The caller checks :func:`ambiguous_keys` first: an ambiguous batch would
     repeat target rows here. With ``with_outcome`` the result carries a string
     column ``__outcome`` ('carried', 'changed', 'same' or 'inserted') that
@@ -227,6 +233,8 @@ def upsert(
         updated = _updated_rows(target, keys, payload, renamed, cond, broadcast_batch)
     matched = _matched_keys(target, batch, keys, broadcast_batch)
     inserted = batch.join(matched, keys, "left_anti").select(*target.columns)
+    if insert_partitions:
+        inserted = inserted.repartition(int(insert_partitions), *keys)
     if with_outcome:
         inserted = inserted.withColumn("__outcome", F.lit("inserted"))
     return updated.unionByName(inserted)

@@ -99,6 +99,12 @@ def pick_day(spark: SparkSession, folder: str, rule: str) -> dt.date:
     return value
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """Hash buckets of main's customer table: one per shuffle partition, so a
+    join on the key lines up with the table's files without moving them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def dated_run(
     spark: SparkSession,
     folder: str,
@@ -115,7 +121,8 @@ def dated_run(
     feed = changes(spark, folder)
     if on_time_only:
         feed = feed.where(~is_late())
-    run = DatedRun(spark, new_workspace(spark, "dated-run"), TABLE, KEYS, SUITE, day=DAY)
+    run = DatedRun(spark, new_workspace(spark, "dated-run"), TABLE, KEYS, SUITE, day=DAY,
+                   buckets=table_buckets(spark))
     run.seed_main(snapshot(spark, folder))
     stats = run.lay_out_batches(feed)
     if days is not None:

@@ -89,13 +89,17 @@ class DatedRun:
     # only the rows holding a batch value (when main passed the suite); below
     # it, shuffling the checked columns whole is cheaper than the extra stages.
     touched_audit_rows: int = 10_000_000
+    # Hash buckets of the table on its keys (None: unbucketed). With buckets,
+    # a batch too large to broadcast is the only side the upsert shuffles.
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         self.folder = self.folder.rstrip("/")
         # The catalog prefix follows from the folder, so a restarted run finds
         # (or, with an in-memory catalog, rebuilds) the same branches.
         prefix = "gh" + hashlib.sha1(self.folder.encode()).hexdigest()[:10]
-        self.wh = Warehouse(self.spark, f"{self.folder}/warehouse", prefix=prefix)
+        spec = {self.table: (self.buckets, list(self.keys))} if self.buckets else None
+        self.wh = Warehouse(self.spark, f"{self.folder}/warehouse", prefix=prefix, buckets=spec)
         self._seed_location = self.path("seed")
         self._main_location: str | None = None
         self._main_rows: int | None = None
@@ -110,7 +114,7 @@ class DatedRun:
 
     def seed_main(self, initial: DataFrame) -> None:
         """Publish the initial contents of main (the table before the first day)."""
-        initial.write.parquet(self._seed_location)
+        self.wh.write_files(self.table, initial, self._seed_location, cluster=True)
         self.wh.repoint(self.table, MAIN, self._seed_location, initial.schema)
         self._main_location = self._seed_location
         self._main_rows = None

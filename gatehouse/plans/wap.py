@@ -116,7 +116,9 @@ def stage_and_audit(
             return StageResult(branch, batch_rows, MERGE_FAILED, int(amb["n"]), int(amb["t"]))
 
     obs = Observation("upsert")
-    staged = upsert(target, batch, keys, broadcast_batch=small, with_outcome=True).observe(
+    bucketing = wh.buckets.get(table)
+    staged = upsert(target, batch, keys, broadcast_batch=small, with_outcome=True,
+                    insert_partitions=bucketing[0] if bucketing else None).observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("__outcome") == "inserted").alias("inserted"),

@@ -31,3 +31,34 @@ def test_audit_reads_only_checked_columns(spark, medium):
     plan = physical(audit_jobs.standard_suite(spark, medium))
     assert "ReadSchema: struct<id:bigint,tax_id:string>" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def _subtrees_with_exchange(plan: str) -> list[str]:
+    """The text under every Exchange node of a physical plan string."""
+    lines = plan.splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    out = []
+    for i, line in enumerate(lines):
+        if "Exchange" in line and "Broadcast" not in line:
+            j = i + 1
+            while j < len(lines) and depth[j] > depth[i]:
+                j += 1
+            out.append("\n".join(lines[i:j]))
+    return out
+
+
+def test_bucketed_target_is_not_shuffled_for_a_large_batch(spark, medium):
+    from gatehouse.catalog.warehouse import Warehouse
+    from gatehouse.session import new_workspace
+
+    wh = Warehouse(spark, new_workspace(spark, "bucketed-plan"), buckets={"customer": (8, ["id"])})
+    wh.load("customer", C.snapshot(spark, medium))
+    batch = C.day_batch(C.changes(spark, medium), dt.date(2024, 1, 2))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical(upsert(wh.read("customer"), batch, ["id"], insert_partitions=8))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan
+    assert all("/data/customer/" not in sub for sub in _subtrees_with_exchange(plan))
