@@ -13,6 +13,7 @@ the data (:func:`pick_day`), so repeated runs answer the same question.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,10 +100,19 @@ def pick_day(spark: SparkSession, folder: str, rule: str) -> dt.date:
     return value
 
 
-def table_buckets(spark: SparkSession) -> int:
-    """Hash buckets of main's customer table: one per shuffle partition, so a
-    join on the key lines up with the table's files without moving them."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# In-memory bytes of customer data per hash bucket of main's table.
+BUCKET_BYTES = 512 * 1024 * 1024
+
+
+def table_buckets(table: DataFrame) -> int | None:
+    """Hash buckets for main's customer table, from its measured size: one per
+    512 MB, so a join on the key reads the table's files where they are.
+    A table below one bucket's size is left unbucketed."""
+    from gatehouse.plans.wap import measure_batch
+
+    _, nbytes = measure_batch(table)
+    count = math.ceil(nbytes / BUCKET_BYTES)
+    return count if count > 1 else None
 
 
 def dated_run(
@@ -122,7 +132,7 @@ def dated_run(
     if on_time_only:
         feed = feed.where(~is_late())
     run = DatedRun(spark, new_workspace(spark, "dated-run"), TABLE, KEYS, SUITE, day=DAY,
-                   buckets=table_buckets(spark))
+                   buckets=table_buckets(snapshot(spark, folder)))
     run.seed_main(snapshot(spark, folder))
     stats = run.lay_out_batches(feed)
     if days is not None:

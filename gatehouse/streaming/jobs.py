@@ -17,7 +17,7 @@ def gated_stream(spark: SparkSession, folder: str) -> GatedStream:
     key = (spark.sparkContext.applicationId, folder)
     if key not in _streams:
         run = DatedRun(spark, new_workspace(spark, "changes-stream"), C.TABLE, C.KEYS, C.SUITE, day=C.DAY,
-                       buckets=C.table_buckets(spark))
+                       buckets=C.table_buckets(C.snapshot(spark, folder)))
         run.seed_main(C.snapshot(spark, folder))
         stream = GatedStream(spark, run, folder, "customer_changes.parquet", C.is_late())
         stream.run_to_end()

@@ -115,12 +115,12 @@ def test_stream_publishes_on_time_rows_only(spark, small):
 
 def test_touched_audit_path_matches_model(spark, small):
     """With the size threshold at 0, every audit after the first publish groups only
-    the batch's values; the outcomes stay those of the model."""
+    the batch's values, and the table is hash-bucketed; the outcomes stay those of the model."""
     from gatehouse.plans.dated_run import DatedRun
     from gatehouse.session import new_workspace
 
     run = DatedRun(spark, new_workspace(spark, "touched-audit"), C.TABLE, C.KEYS, C.SUITE,
-                   day=C.DAY, touched_audit_rows=0)
+                   day=C.DAY, touched_audit_rows=0, buckets=4)
     run.seed_main(C.snapshot(spark, small))
     stats = run.lay_out_batches(C.changes(spark, small))[:30]
     run.run(stats)
