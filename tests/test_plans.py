@@ -62,3 +62,13 @@ def test_bucketed_target_is_not_shuffled_for_a_large_batch(spark, medium):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" in plan
     assert all("/data/customer/" not in sub for sub in _subtrees_with_exchange(plan))
+
+
+def test_more_checks_add_no_scans(spark, medium):
+    from gatehouse.operators.audit import NotNull, Suite, Unique, audit
+
+    table = C.snapshot(spark, medium)
+    small = physical(audit(table, Suite("one", (NotNull("id"),))))
+    wide = physical(audit(table, Suite("wide", (NotNull("id"), NotNull("name"), NotNull("surname"),
+                                                NotNull("tax_id"), Unique("tax_id"), Unique("id")))))
+    assert small.count("FileScan") == wide.count("FileScan") == 1
