@@ -155,6 +155,11 @@ class DatedRun:
             self._batches = self.spark.read.parquet(self.path("batches"))
         return self._batches
 
+    def use_batches(self, batches: DataFrame) -> None:
+        """Take day batches from ``batches`` (rows with a ``day`` column) instead
+        of the laid-out change feed, e.g. rows a stream has stored so far."""
+        self._batches = batches
+
     def batch_of(self, day: dt.date) -> DataFrame:
         return self.batches().where(F.col(self.day) == F.lit(day))
 

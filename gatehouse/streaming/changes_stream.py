@@ -75,7 +75,7 @@ class GatedStream:
         todo = sorted(
             (r[day], int(r["rows"]), int(r["bytes"] or 0), int(r["repeated"])) for r in stats if r[day] not in done
         )
-        self.run._batches = pending.drop("epoch")
+        self.run.use_batches(pending.drop("epoch"))
         for d, rows, nbytes, repeated in todo:
             self.run.run_day(d, rows, nbytes, repeated)
         self.run.flush()
