@@ -132,9 +132,9 @@ def require_unambiguous(
         )
 
 
-def _prepared(target: DataFrame, source: DataFrame, keys: list[str]):
+def _prepared(target: DataFrame, source: DataFrame, keys: list[str], columns: list[str] | None = None):
     batch = conform(source, target.schema)
-    payload = [c for c in target.columns if c not in keys]
+    payload = [c for c in target.columns if c not in keys and (columns is None or c in columns)]
     renamed = batch.select(
         *[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
         *[F.col(c).alias(f"__new_{c}") for c in payload],
@@ -169,11 +169,19 @@ def _matched_keys(target, batch, keys, broadcast_batch) -> DataFrame:
 
 
 def update_matched(
-    target: DataFrame, source: DataFrame | str, keys: list[str], broadcast_batch: bool = False
+    target: DataFrame,
+    source: DataFrame | str,
+    keys: list[str],
+    broadcast_batch: bool = False,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Overwrite the payload of every target row whose key is in the batch."""
+    """Overwrite the payload of every target row whose key is in the batch.
+
+    ``columns`` limits the overwrite to those columns (default: all non-key
+    columns); the others keep the target's values.
+    """
     source = as_batch(target.sparkSession, source)
-    _, payload, renamed, cond = _prepared(target, source, keys)
+    _, payload, renamed, cond = _prepared(target, source, keys, columns)
     return _updated_rows(target, keys, payload, renamed, cond, broadcast_batch)
 
 
@@ -194,9 +202,13 @@ def upsert(
     broadcast_batch: bool = False,
     with_outcome: bool = False,
     insert_partitions: int | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Update matched target rows and append unmatched batch rows.
 
+    ``columns`` limits the update to those columns (default: all non-key
+    columns); appended rows always carry every batch value.
+
     With ``insert_partitions`` the appended rows are hash-partitioned on the
     keys into that many partitions (the bucketing of a bucketed target), so a
     bucketed write of the result makes one file per bucket and task instead
@@ -208,7 +220,7 @@ def upsert(
     write paths count with ``observe`` and drop before storing.
     """
     source = as_batch(target.sparkSession, source)
-    batch, payload, renamed, cond = _prepared(target, source, keys)
+    batch, payload, renamed, cond = _prepared(target, source, keys, columns)
     if with_outcome:
         joined = target.join(_hint(renamed, broadcast_batch), cond, "left")
         same = reduce(

@@ -119,20 +119,17 @@ class DatedRun:
         self._main_location = self._seed_location
         self._main_rows = None
 
-    def lay_out_batches(self, changes: DataFrame) -> list[tuple[dt.date, int, int, int]]:
-        """Write the change feed by day; return (day, rows, approx bytes, repeated keys) per day.
+    def day_stats(self, changes: DataFrame) -> list[tuple[dt.date, int, int, int]]:
+        """(day, rows, approx bytes, repeated keys) per day, from one aggregation.
 
-        Rows are only sorted within their input split before the partitioned
-        write, so a heavy day is spread over many tasks instead of one. The
-        per-day statistics come from one aggregation: a day whose batch repeats
-        no key cannot make its merge ambiguous, so its check is skipped.
+        A day whose batch repeats no key cannot make its merge ambiguous, so
+        its check is skipped; the byte count decides whether it is broadcast.
         """
         width = [
             F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0))
             for f in changes.schema.fields
         ]
-        dated = changes.where(F.col(self.day).isNotNull())
-        per_key = dated.groupBy(self.day, *self.keys).agg(
+        per_key = changes.where(F.col(self.day).isNotNull()).groupBy(self.day, *self.keys).agg(
             F.count(F.lit(1)).alias("n"), F.sum(sum(width[1:], width[0]) + F.lit(16)).alias("bytes")
         )
         keyed = F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in self.keys))
@@ -146,9 +143,19 @@ class DatedRun:
             .orderBy(self.day)
             .collect()
         )
-        dated.sortWithinPartitions(self.day).write.partitionBy(self.day).parquet(self.path("batches"))
         return [(r[self.day], int(r["rows"]), int(r["bytes"] or 0), int(r["repeated"])) for r in stats]
 
+    def lay_out_batches(self, changes: DataFrame) -> list[tuple[dt.date, int, int, int]]:
+        """Write the change feed by day and return :meth:`day_stats`.
+
+        Rows are only sorted within their input split before the partitioned
+        write, so a heavy day is spread over many tasks instead of one.
+        """
+        stats = self.day_stats(changes)
+        dated = changes.where(F.col(self.day).isNotNull())
+        dated.sortWithinPartitions(self.day).write.partitionBy(self.day).parquet(self.path("batches"))
+        return stats
+
     def batches(self) -> DataFrame:
         # Listed once per run; each day's filter then prunes to its own partition.
         if getattr(self, "_batches", None) is None:
@@ -330,3 +337,40 @@ class DatedRun:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+def _readable(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def apply_dated(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    initial: DataFrame,
+    changes: DataFrame,
+    keys: list[str],
+    suite: Suite,
+    day: str = "batch_date",
+    buckets: int | None = None,
+) -> DatedRun:
+    """Run every day of ``changes`` through write-audit-publish on top of ``initial``.
+
+    ``folder`` is the run's own folder on shared storage; the returned run
+    gives its day log, main's final table and its history. Calling again on
+    the same folder resumes after the last logged day.
+    """
+    run = DatedRun(spark, folder, table, keys, suite, day=day, buckets=buckets)
+    if not _readable(spark, run.path("seed")):
+        run.seed_main(initial)
+    if _readable(spark, run.path("batches")):
+        stats = run.day_stats(run.batches())
+    else:
+        stats = run.lay_out_batches(changes)
+    run.run(stats)
+    return run
+

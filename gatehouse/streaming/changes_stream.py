@@ -59,22 +59,7 @@ class GatedStream:
             open_days = open_days.where(
                 F.col(day).cast("timestamp_ntz") + F.expr(f"INTERVAL {self.window}") <= F.lit(clock)
             )
-        keyed = " AND ".join(f"`{k}` IS NOT NULL" for k in self.run.keys)
-        width = [
-            F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0))
-            for f in self.schema.fields
-        ]
-        stats = (
-            open_days.groupBy(day, *self.run.keys)
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(sum(width[1:], width[0]) + F.lit(16)).alias("bytes"))
-            .groupBy(day)
-            .agg(F.sum("n").alias("rows"), F.sum("bytes").alias("bytes"),
-                 F.count_if(F.expr(keyed) & (F.col("n") > 1)).alias("repeated"))
-            .collect()
-        )
-        todo = sorted(
-            (r[day], int(r["rows"]), int(r["bytes"] or 0), int(r["repeated"])) for r in stats if r[day] not in done
-        )
+        todo = [stat for stat in self.run.day_stats(open_days.drop("epoch")) if stat[0] not in done]
         self.run.use_batches(pending.drop("epoch"))
         for d, rows, nbytes, repeated in todo:
             self.run.run_day(d, rows, nbytes, repeated)

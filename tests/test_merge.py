@@ -104,3 +104,11 @@ def test_multiset_diff(spark):
     after = spark.createDataFrame([(1, "x"), (1, "x"), (None, None)], S)
     before = spark.createDataFrame([(1, "a"), (1, "x"), (None, None)], S)
     assert rows(multiset_diff(after, before)) == Counter([(1, "x", "added", 1), (1, "a", "removed", 1)])
+
+
+def test_update_limited_to_listed_columns(spark):
+    schema = "id bigint, a string, b string"
+    t = spark.createDataFrame([(1, "a1", "b1"), (2, "a2", "b2")], schema)
+    b = spark.createDataFrame([(1, "x", "y"), (3, "p", "q")], schema)
+    assert rows(update_matched(t, b, ["id"], columns=["a"])) == Counter([(1, "x", "b1"), (2, "a2", "b2")])
+    assert rows(upsert(t, b, ["id"], columns=["b"])) == Counter([(1, "a1", "y"), (2, "a2", "b2"), (3, "p", "q")])
