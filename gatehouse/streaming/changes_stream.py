@@ -6,7 +6,8 @@ micro-batch (``foreachBatch``):
 1. splits late rows (arrival unknown, or on or after the batch day plus the
    arrival window) into a side table; they are never applied;
 2. stores on-time rows under ``pending/epoch=<id>/`` partitioned by day;
-3. advances the arrival clock (the latest arrival seen so far) and runs
+3. advances the arrival clock (the latest arrival seen so far, kept in
+   memory and taken from this micro-batch's rows only) and runs
    write-audit-publish for every stored day whose window the clock has
    passed, oldest first, through :class:`~gatehouse.plans.dated_run.DatedRun`.
 
@@ -37,6 +38,8 @@ class GatedStream:
         self.received_at = received_at
         self.window = window
         self.schema = spark.read.parquet(f"{feed_folder.rstrip('/')}/{feed_file}").schema
+        # Latest arrival seen so far; a day closes once it passes the day's window.
+        self._clock = None
 
     def path(self, name: str) -> str:
         return self.run.path(f"stream/{name}")
@@ -70,14 +73,18 @@ class GatedStream:
         df.where(late).write.mode("overwrite").parquet(self.path(f"late/epoch={epoch_id}"))
         df.where(~late).write.mode("overwrite").partitionBy(self.run.day).parquet(
             self.path(f"pending/epoch={epoch_id}"))
-        seen = [p for p in (self._stored("pending"), self._stored("late")) if p is not None]
-        clock = None
-        for part in seen:
+        if self._clock is None:
+            # First micro-batch of this process: the clock so far comes from what
+            # earlier runs stored (this batch's rows are already among them).
+            sources = [p for p in (self._stored("pending"), self._stored("late")) if p is not None]
+        else:
+            sources = [df]
+        for part in sources:
             value = part.agg(F.max(self.received_at)).collect()[0][0]
-            if value is not None and (clock is None or value > clock):
-                clock = value
-        if clock is not None:
-            self._close_days(clock)
+            if value is not None and (self._clock is None or value > self._clock):
+                self._clock = value
+        if self._clock is not None:
+            self._close_days(self._clock)
 
     def run_to_end(self) -> None:
         """Process everything the feed holds now (available-now trigger), then close all days."""
