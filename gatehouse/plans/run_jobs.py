@@ -114,3 +114,16 @@ def scheduled_runs(spark: SparkSession, folder: str) -> DataFrame:
     return actions.join(outcomes, C.DAY, "left").select(
         "run_id", C.DAY, "action", F.when(F.col("action") == "ran", F.col("outcome")).alias("outcome")
     )
+
+
+def main_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Main's version after every day of the dated run: version counts the publishes so far
+    (0 is the starting table). The log has one row per day, so the running count is small."""
+    log = C.dated_run(spark, folder).day_log()
+    so_far = Window.orderBy(C.DAY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return log.select(
+        C.DAY,
+        "outcome",
+        F.sum(F.when(F.col("outcome") == PUBLISHED, 1).otherwise(0)).over(so_far).cast("int").alias("version"),
+        "main_rows",
+    )

@@ -128,3 +128,13 @@ def test_touched_audit_path_matches_model(spark, small):
     results, _ = model.run(model.load(small, "customer_snapshot"), model.load(small, "customer_changes"), days)
     got = {r["batch_date"]: (r["outcome"], r["failed_checks"], r["main_rows"]) for r in run.day_log().collect()}
     assert got == {r["batch_date"]: (r["outcome"], r["failed_checks"], r["main_rows"]) for r in results}
+
+
+def test_main_history(spark, small, expected):
+    results, _ = expected
+    version, want = 0, []
+    for r in results:
+        version += r["outcome"] == "published"
+        want.append((r["batch_date"], r["outcome"], version, r["main_rows"]))
+    got = sorted(tuple(r) for r in run_jobs.main_history(spark, small).collect())
+    assert got == want
