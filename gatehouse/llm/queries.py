@@ -6,10 +6,12 @@ document or conversation unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import exact_dedup, mixing, pii, simhash
+from gatehouse.llm import exact_dedup, mixing, pii, simhash, substring_dedup, token_counts
 from gatehouse.llm.tables import documents
 
 
@@ -46,3 +48,18 @@ def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the near-duplicate group it belongs to."""
     return simhash.near_groups(documents(spark, folder), shingle=3, distance=3)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 50 words that an earlier document holds: word counts and a digest."""
+    return substring_dedup.remove_repeats(documents(spark, folder), length=50, keep_text=False)
+
+
+def token_totals(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:
+    """Every document's exact token count and whether it is over the limit.
+
+    ``tokenizer`` defaults to word_bpe_49k.json in the folder TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = token_counts.count_tokens(documents(spark, folder), tokenizer, limit)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "fitting_chars")
