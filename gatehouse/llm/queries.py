@@ -6,12 +6,15 @@ document or conversation unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import exact_dedup, mixing, pii, simhash, substring_dedup, token_counts
+from gatehouse.llm import chat, decontaminate, exact_dedup, mixing, pii, simhash, substring_dedup, token_counts
 from gatehouse.llm.tables import documents
 
 
@@ -63,3 +66,32 @@ def token_totals(spark: SparkSession, folder: str, tokenizer: str | None = None,
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     counts = token_counts.count_tokens(documents(spark, folder), tokenizer, limit)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "fitting_chars")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the items found and their edits."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    leaks = decontaminate.find_leaks(documents(spark, folder), benchmark)
+    found = leaks.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("item_id", "edits"))).alias("found"))
+    return found.select("doc_id", F.col("found.item_id").alias("item_ids"), F.col("found.edits").alias("edits"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Conversations formatted for training, then read back from the formatted text and its loss mask."""
+    formatted = chat.format_trees(chat.linear_trees(turns)).select("tree", "formatted", "loss_mask")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, mask in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                turns = chat.read_turns(text)
+                learnt = "".join(chat.unescape(text[m["start"] : m["end"]]) for m in mask)
+                said = "".join(f"{role}\n{words}\n" for role, words in turns)
+                digests = [hashlib.sha256(t.encode()).hexdigest() for t in (said, learnt)]
+                rows.append((len(turns), digests[0], len(learnt), digests[1], len(text)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows, strict=True))], names)
+
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    conv_type = formatted.schema["tree"].dataType.simpleString()
+    schema = f"conv_id {conv_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string"
+    return formatted.mapInArrow(run, f"{schema}, formatted_chars long")

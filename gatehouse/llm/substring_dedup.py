@@ -135,7 +135,9 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     id_type = rows.schema["id"].dataType.simpleString()
     runs = stored(runs_of(rows, length, id_type), "anchored-runs")
     shared = runs.groupBy("anchor").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
-    runs = stored(runs.join(shared.select("anchor"), "anchor", "left_semi"), "shared-runs")
+    # Stored before the join, so that Spark can split a partition with a very common anchor.
+    shared = stored(shared.select("anchor"), "shared-anchors")
+    runs = stored(runs.join(shared, "anchor", "left_semi"), "shared-runs")
 
     place = F.struct("id", "raw", "first", "after")
     earliest = runs.where("id is not null").groupBy("anchor", "run").agg(F.min(place).alias("origin"))
@@ -144,6 +146,7 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     copied = copied.select("id", "raw", "first", (F.col("after") - 1 + length).alias("end"))
 
     unlike = earliest.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    unlike = stored(unlike.select("anchor"), "unlike-anchors")
     wanted = earliest.join(unlike, "anchor", "left_semi").select("anchor", "origin.*")
     wanted = wanted.groupBy("id", "raw").agg(F.collect_list(F.struct("anchor", "first", "after")).alias("wanted"))
     wanted = wanted.withColumnsRenamed({"id": "i", "raw": "r"})
@@ -151,7 +154,8 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     texts = rows.join(wanted, (F.col("id") == F.col("i")) & (F.col("raw") == F.col("r")))
     windows = stored(windows_of(texts.select("id", "raw", "text", "wanted"), length, id_type), "windows")
     holders = windows.groupBy("anchor", "window").agg(F.min("id").alias("holder"), F.max("id").alias("last"))
-    extended = windows.join(holders.where("holder < last"), ["anchor", "window"]).where("id > holder")
+    holders = stored(holders.where("holder < last"), "window-holders")
+    extended = windows.join(holders, ["anchor", "window"]).where("id > holder")
     return copied.unionByName(extended.select("id", "raw", "first", (F.col("first") + length).alias("end")))
 
 
