@@ -5,8 +5,8 @@ distance of a fifth of the item's words (lower-cased, without punctuation), that
 is, at least 0.8 alike. Leaks are searched in windows as long as the item:
 
 1. An edit changes at most two word pairs, so a leak keeps more than half of an
-   item's pairs. Windows with too few of the benchmark's pairs are passed over;
-   no leak is lost by that.
+   item's pairs. Items and windows with too few of them are passed over; no leak
+   is lost by that.
 2. The CGK random walk embeds the other windows and the items: a walk reads
    words, and a random bit for each step and word says whether it moves on.
    Texts a few edits apart soon walk in step, so edit distance becomes Hamming
@@ -73,7 +73,12 @@ class Benchmark:
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, ws in words for w in ws}), 1)}
         self.size = len(self.vocabulary) + 2  # 0: any other word; the last: past the end
         self.items = [(i, np.array([self.vocabulary[w] for w in ws])) for i, ws in words]
-        self.pairs = np.unique(np.concatenate([np.empty(0, np.int64), *[self.pair(w) for _, w in self.items]]))
+        own = [np.unique(self.pair(w)) for _, w in self.items]
+        self.pairs, of_item = np.unique(np.concatenate([np.empty(0, np.int64), *own]), return_inverse=True)
+        counts = np.array([len(p) for p in own], np.int64)
+        holders = np.repeat(np.arange(len(own)), counts)[np.argsort(of_item, kind="stable")]
+        self.holders = np.split(holders, np.cumsum(np.bincount(of_item))[:-1])
+        self.needed = counts - [2 * int(EDITED * len(w)) for _, w in self.items]
         self.random = np.random.default_rng(seed)
         self.moves = self.random.integers(0, 2, (WALKS, 1024, self.size), np.uint8) if self.items else None
         self.classes = {}
@@ -93,17 +98,15 @@ class Benchmark:
         """LSH keys, by walk and sample, of texts of one length."""
         count, n = texts.shape
         padded = np.concatenate((texts, np.full((count, 1), self.size - 1)), axis=1)
-        rows, out = np.arange(count), []
-        for walk in range(WALKS):
-            at, read = np.zeros(count, np.int64), np.empty((2 * n, count), np.int64)
-            for step in range(2 * n):
-                read[step] = padded[rows, at]
-                at = np.minimum(at + self.moves[walk, step % 1024, read[step]], n)
-            key = np.zeros((SAMPLES, count), np.int64)
-            for k in range(STEPS):
-                key = key * 1_000_003 + read[steps[walk, :, k]]
-            out.append(key)
-        return np.concatenate(out)
+        rows, walks = np.arange(count), np.arange(WALKS)[:, None]
+        at, read = np.zeros((WALKS, count), np.int64), np.empty((2 * n, WALKS, count), np.int64)
+        for step in range(2 * n):
+            read[step] = padded[rows, at]
+            at = np.minimum(at + self.moves[walks, step % 1024, read[step]], n)
+        keys = np.zeros((WALKS, SAMPLES, count), np.int64)
+        for k in range(STEPS):
+            keys = keys * 1_000_003 + read[steps[:, :, k], walks]
+        return keys.reshape(-1, count)
 
     def leaks(self, text: str | None) -> list[tuple[int, int]]:
         """(item, edits) of each item that leaks into the text."""
@@ -113,18 +116,25 @@ class Benchmark:
         ids = np.fromiter(map(self.vocabulary.get, words, [0] * len(words)), np.int64, len(words))
         known = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
         pairs = ids[known] * self.size + ids[known + 1]
-        found = self.pairs[np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)] == pairs
+        places = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        found = self.pairs[places] == pairs
         sums = np.zeros(len(ids) + self.widest + 1, np.int64)
         sums[known[found] + 1] = 1
         sums = np.cumsum(sums)
         if (sums[self.widest :] - sums[: -self.widest]).max() < self.fewest:
             return []
+        held = np.concatenate([self.holders[p] for p in np.unique(places[found])])
+        possible = np.bincount(held, minlength=len(self.items)) >= self.needed
+        if not possible.any():
+            return []
         # An item can begin before the text does, if its first words are cut off.
         lead = int(self.widest * EDITED) + 1
         ids = np.concatenate((np.zeros(lead, np.int64), ids, np.zeros(self.widest, np.int64)))
         sums = np.concatenate((np.zeros(lead, np.int64), sums, np.full(self.widest, sums[-1])))
         out = {}
         for n, (edits, least, members, steps, wanted) in self.classes.items():
+            if not possible[members].any():
+                continue
             wide = n + edits
             starts = np.flatnonzero(sums[wide : len(ids)] - sums[: len(ids) - wide] >= least)
             if len(starts):
@@ -136,7 +146,7 @@ class Benchmark:
                         item, text_ids = self.items[k]
                         end = 0
                         for start in part[(keys == want[:, None]).any(axis=0)].tolist():
-                            if item not in out and start >= end:
+                            if possible[k] and item not in out and start >= end:
                                 near = ids[max(0, start - edits) : start + n + 2 * edits]
                                 distance = best_distance(text_ids, near)
                                 if distance <= edits:
