@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.llm.tables import plain_words
+
 #: Items sent to the executors at a time.
 BLOCK = 20_000
 #: Share of an item's words that may be edited.
@@ -37,12 +39,6 @@ EDITED = 0.2
 LEAST_WORDS = 5
 #: Walks, sampled sets of steps for each, and steps in a set.
 WALKS, SAMPLES, STEPS = 6, 24, 4
-PUNCTUATION = bytes(range(1, 48)) + b":;<=>?@[\\]^_`{|}~\x7f\x00"
-BLANKS = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
-
-
-def plain_words(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "surrogatepass").translate(BLANKS).split()
 
 
 def best_distance(item: np.ndarray, part: np.ndarray) -> int:

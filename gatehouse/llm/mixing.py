@@ -88,13 +88,17 @@ def mix(
     """How many words of each row the mix takes.
 
     Returns id_col, ``size`` (words), ``source_size``, ``target`` (of the row's
-    source) and ``taken``: ``size`` for a document used once, twice that for one
-    used twice, or part of it where a block ends inside. A null text has no
+    source), ``taken`` and ``raw_hash``, a hash of the text that tells rows of one
+    id apart. ``taken`` is ``size`` for a document used once, twice that for one
+    used twice, or part of it where the last block ends inside. A null text has no
     words; null is a source of its own. Reruns over the same rows agree.
     """
     rows = stored(
         docs.select(
-            F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")
+            F.col(id_col).alias("id"),
+            F.col(source_col).alias("source"),
+            word_count(F.col(text_col)).alias("size"),
+            F.xxhash64(whole_text(F.col(text_col))).alias("raw"),
         ),
         "document-sizes",
     )
@@ -118,7 +122,7 @@ def mix(
         "shard_size",
         F.least(F.col("won") * block_words, F.col("shard_size") * most).cast("long").alias("words"),
     )
-    shuffled = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "id"), "id", "size")
+    shuffled = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "id"), "id", "raw")
     before = F.sum("size").over(shuffled.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     placed = dealt.withColumn("before", before)
     same_shard = F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("d"))
@@ -130,4 +134,24 @@ def mix(
         "source_size",
         "target",
         F.coalesce(rounds * F.col("size") + part, F.lit(0)).cast("long").alias("taken"),
+        F.col("raw").alias("raw_hash"),
     )
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings: object) -> DataFrame:
+    """The mix itself: a row for each use of a document, with the document's columns and ``mix_round`` (from 1).
+
+    The last use may be part of a text: its first words, joined by spaces. Rows
+    equal in id and text are used equally often. Documents that the mix doesn't
+    take, those without words included, have no row.
+    """
+    taken = mix(docs, id_col=id_col, text_col=text_col, **settings).where("taken > 0")
+    taken = taken.groupBy(F.col(id_col).alias("i"), F.col("raw_hash").alias("h"), F.col("size").alias("words"))
+    taken = stored(taken.agg(F.min("taken").alias("taken")), "mix")
+    uses = taken.withColumn("mix_round", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("words")).cast("int"))))
+    uses = uses.select("i", "h", "words", "mix_round", (F.col("taken") - (F.col("mix_round") - 1) * F.col("words")).alias("left"))
+    text = docs[text_col]
+    used = docs.join(uses, docs[id_col].eqNullSafe(uses["i"]) & (F.xxhash64(whole_text(text)) == uses["h"]))
+    begun = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), uses["left"].cast("int")), " ")
+    cut = F.when(uses["left"] < uses["words"], begun).otherwise(text).alias(text_col)
+    return used.select(*[cut if c == text_col else docs[c] for c in docs.columns], uses["mix_round"])

@@ -14,8 +14,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import chat, decontaminate, exact_dedup, mixing, pii, simhash, substring_dedup, token_counts
-from gatehouse.llm.tables import documents
+from gatehouse.llm import (
+    chat,
+    decontaminate,
+    exact_dedup,
+    mixing,
+    pii,
+    quality,
+    simhash,
+    substring_dedup,
+    token_counts,
+    toxicity,
+)
+from gatehouse.llm.tables import documents, held_out
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +51,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken from each document when sources are mixed 5 : 2 : 1 to half as many words again as there are."""
-    return mixing.mix(documents(spark, folder))
+    return mixing.mix(documents(spark, folder)).drop("raw_hash")
 
 
 def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +106,22 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     conv_type = formatted.schema["tree"].dataType.simpleString()
     schema = f"conv_id {conv_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string"
     return formatted.mapInArrow(run, f"{schema}, formatted_chars long")
+
+
+def scored(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, from a model that has seen no held-out label."""
+    docs = documents(spark, folder)
+    model = quality.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return scored(quality.score_quality(docs, model), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, from a model that has seen no held-out label."""
+    docs = documents(spark, folder)
+    model = toxicity.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return scored(toxicity.score_toxicity(docs, model), 0.5)

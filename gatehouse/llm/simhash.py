@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.components import components
-from gatehouse.llm.tables import stored, whole_text
+from gatehouse.llm.tables import stored
 
 #: Runs of up to so many entries are compared pair by pair.
 SMALL = 8
@@ -167,5 +167,6 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Rows that share an id are one document. Rows without an id can't be named by a group and stay.
     """
     groups = near_groups(docs.select(id_col, text_col), id_col, text_col, **settings)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone")).distinct()
-    return docs.join(stored(gone, "near-copies"), docs[id_col] == F.col("gone"), "left_anti")
+    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("copy")).distinct()
+    copies = stored(copies, "near-copies")
+    return docs.join(copies, docs[id_col] == copies["copy"], "left_anti")

@@ -34,6 +34,30 @@ def whole_text(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+#: ASCII characters other than letters and digits, which don't belong to plain words.
+PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
+BLANKS = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """The text's words in lower case, split at white space and ASCII punctuation."""
+    return (text or "").lower().encode("utf-8", "surrogatepass").translate(BLANKS).split()
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the ids that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: int) -> DataFrame:
+    """(``text``, ``label``) of at most ``bound`` labelled documents outside the held-out fifth.
+
+    The sample is the same for the same ids: those with the smallest hashes. Its
+    ids are few enough to broadcast. Documents labelled twice count once, with
+    the smaller label.
+    """
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    known = known.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.min(label).cast("int").alias("label"))
+    known = known.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(bound)
+    rows = docs.select(F.col("doc_id").alias("id"), whole_text(F.col("text")).alias("text"))
+    return rows.join(F.broadcast(known), F.col("id") == F.col("labelled_id")).select("text", "label")
