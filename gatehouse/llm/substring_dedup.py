@@ -12,8 +12,8 @@ with one anchor form a run, about twenty windows long.
 2. A run whose words are all equal to an earlier document's extends over its
    whole length at once; that settles copies and the inside of passages.
 3. Where documents share an anchor but not the run (at the ends of a passage or
-   around an edit), the seed is extended both ways window by window, once for
-   each different run.
+   around an edit), the seed is extended both ways window by window, in the
+   first document of each different run.
 
 Extents are compared by two 64-bit hashes and the earliest document holding each
 is found by aggregation, so a passage in very many documents makes no pairs.
@@ -139,16 +139,15 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     shared = stored(shared.select("anchor"), "shared-anchors")
     runs = stored(runs.join(shared, "anchor", "left_semi"), "shared-runs")
 
-    place = F.struct("id", "raw", "first", "after")
-    earliest = runs.where("id is not null").groupBy("anchor", "run").agg(F.min(place).alias("origin"))
+    earliest = runs.groupBy("anchor", "run").agg(F.min("id").alias("origin"))
     earliest = stored(earliest, "first-runs")
-    copied = runs.join(earliest, ["anchor", "run"]).where(F.col("id") > F.col("origin.id"))
-    copied = copied.select("id", "raw", "first", (F.col("after") - 1 + length).alias("end"))
+    placed = runs.join(earliest, ["anchor", "run"])
+    copied = placed.where("id > origin").select("id", "raw", "first", (F.col("after") - 1 + length).alias("end"))
 
     unlike = earliest.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     unlike = stored(unlike.select("anchor"), "unlike-anchors")
-    wanted = earliest.join(unlike, "anchor", "left_semi").select("anchor", "origin.*")
-    wanted = wanted.groupBy("id", "raw").agg(F.collect_list(F.struct("anchor", "first", "after")).alias("wanted"))
+    wanted = placed.where("id = origin").join(unlike, "anchor", "left_semi")
+    wanted = wanted.groupBy("id", "raw").agg(F.collect_set(F.struct("anchor", "first", "after")).alias("wanted"))
     wanted = wanted.withColumnsRenamed({"id": "i", "raw": "r"})
     # Rows repeated in full give the same windows; the comparison below is between ids.
     texts = rows.join(wanted, (F.col("id") == F.col("i")) & (F.col("raw") == F.col("r")))

@@ -26,6 +26,8 @@ from gatehouse.llm.tables import whole_text
 BREAK = re.compile("[ \n]")
 #: Pieces remembered at a time.
 REMEMBERED = 400_000
+#: Characters over which a longer prefix can have fewer tokens.
+REACH = 32
 
 
 class PieceCounts(dict):
@@ -85,8 +87,13 @@ class PrefixTable:
         if piece == len(ends):
             return int(ends[-1])
         start = int(ends[piece - 1]) + 1 if piece else 0
-        fits = (n for n in range(len(self.pieces[piece]), 0, -1) if self.within(piece, n) <= budget)
-        return start + next(fits, 0)
+        fits, over = 0, len(self.pieces[piece])
+        while over - fits > 1:
+            middle = (fits + over) // 2
+            fits, over = (middle, over) if self.within(piece, middle) <= budget else (fits, middle)
+        # A few characters more can merge into fewer tokens again.
+        further = range(min(fits + REACH, len(self.pieces[piece])), fits, -1)
+        return start + next((n for n in further if self.within(piece, n) <= budget), fits)
 
 
 def count_tokens(
