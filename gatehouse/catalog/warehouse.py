@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 MAIN = "main"
 FORKED_FROM = "gatehouse.forked_from"
-_NAME = re.compile(r"^[a-z0-9_]+$")
+_NAME = re.compile(r"[a-z0-9_]+")
 
 
 class BranchError(RuntimeError):
@@ -68,7 +68,7 @@ class Warehouse:
 
     @staticmethod
     def _check_name(name: str) -> None:
-        if not isinstance(name, str) or not _NAME.match(name):
+        if not isinstance(name, str) or not _NAME.fullmatch(name):
             raise BranchError(f"invalid name {name!r}: use lower-case letters, digits and '_'")
 
     def namespace(self, branch: str) -> str:
@@ -164,7 +164,9 @@ class Warehouse:
         # Bucketed files are only written through a catalog table; a scratch
         # entry is created for the write and dropped after it (its files stay).
         count, keys = self.buckets[table]
-        scratch = f"{self.namespace(MAIN)}.w{uuid.uuid4().hex}"
+        # Its namespace is no branch's, so staged rows are never listed beside published tables.
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS writes_{self.prefix}")
+        scratch = f"writes_{self.prefix}.w{uuid.uuid4().hex}"
         writer.bucketBy(int(count), *keys).format("parquet").option("path", location).saveAsTable(scratch)
         self.spark.sql(f"DROP TABLE {scratch}")
 
@@ -194,8 +196,17 @@ class Warehouse:
         return location
 
     def repoint(self, table: str, branch: str, location: str, schema: T.StructType | None = None) -> None:
-        """Point ``table`` on ``branch`` at an already written directory."""
+        """Point ``table`` on ``branch`` at an already written directory.
+
+        If the files' columns differ from the catalog's, the entry takes ``schema``.
+        """
         if self.table_exists(table, branch):
+            columns = [(f.name, f.dataType.simpleString()) for f in schema.fields] if schema else None
+            if columns and columns != self.spark.table(self.qualified(table, branch)).dtypes:
+                forked = self._forked_from(table, branch)
+                self.spark.sql(f"DROP TABLE {self.qualified(table, branch)}")  # external: its files stay
+                self._register(table, branch, schema, location, forked_from=forked)
+                return
             self.spark.sql(f"ALTER TABLE {self.qualified(table, branch)} SET LOCATION {_quote(location)}")
         else:
             if schema is None:
@@ -255,9 +266,20 @@ class Warehouse:
         conflicts = [t for t, (_, forked, published) in moves.items() if published != forked]
         if conflicts:
             raise PublishConflict(f"{into} changed {conflicts} after {branch!r} forked")
-        for table, (staged, _, published) in moves.items():
-            schema = self.spark.table(self.qualified(table, branch)).schema
-            self.repoint(table, into, staged, schema)
+        before = {t: self.spark.table(self.qualified(t, into)).schema for t, m in moves.items() if m[2]}
+        begun = []
+        try:
+            for table, (staged, _, _) in moves.items():
+                schema = self.spark.table(self.qualified(table, branch)).schema
+                begun.append(table)
+                self.repoint(table, into, staged, schema)
+        except Exception:
+            for table in begun:
+                if table in before:
+                    self.repoint(table, into, moves[table][2], before[table])
+                else:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table, into)}")
+            raise
         return sorted(moves)
 
     def discard(self, branch: str) -> None:

@@ -38,8 +38,8 @@ def strict_long(text: Column) -> Column:
 
     Anything else, and values outside the signed 64-bit range, give null.
     """
-    trimmed = F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
-    return F.when(trimmed.rlike(r"^\+?[0-9]+$"), trimmed.try_cast("bigint"))
+    trimmed = F.regexp_replace(text, r"^[ \t]+|[ \t]+\z", "")
+    return F.when(trimmed.rlike(r"^\+?[0-9]+\z"), trimmed.try_cast("bigint"))
 
 
 def null_safe_equal(left: list[Column], right: list[Column]) -> Column:

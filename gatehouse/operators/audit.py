@@ -372,11 +372,13 @@ def validate_specs(registered: DataFrame) -> DataFrame:
     struct) and ``usable`` (valid apart from the name check).
     """
     rows = registered.select("suite_name", "version", "spec").distinct()
-    is_object = F.json_object_keys("spec").isNotNull()
+    # Alone in an array, the text must be one whole value with nothing after it.
+    whole = F.json_array_length(F.concat(F.lit("["), "spec", F.lit("]"))) == 1
+    is_object = F.json_object_keys("spec").isNotNull() & F.coalesce(whole, F.lit(False))
     parsed = F.when(is_object, F.from_json("spec", _SPEC_SCHEMA))
     rows = rows.withColumn("parsed", parsed)
     items = F.col("parsed.expectations")
-    checks = F.when(is_object, F.coalesce(F.size(items), F.lit(0)))
+    checks = F.when(is_object, F.when(items.isNull(), 0).otherwise(F.size(items)))
     unknown = F.exists(items, lambda e: ~F.coalesce(e["expectation_type"].isin(*KNOWN_CHECKS), F.lit(False)))
     missing = F.exists(
         items,

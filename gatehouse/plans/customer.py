@@ -13,7 +13,6 @@ the data (:func:`pick_day`), so repeated runs answer the same question.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +37,13 @@ def _memo_key(spark: SparkSession, *parts) -> tuple:
     return (spark.sparkContext.applicationId, *parts)
 
 
+def input_version(spark: SparkSession, folder: str) -> tuple:
+    """Changes whenever a file of the snapshot or the change feed does, so that results kept for reuse are never stale."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+    parts = (table(spark, folder).agg(F.count("*"), F.bit_xor(file)).first() for table in (snapshot, changes))
+    return tuple(tuple(part) for part in parts)
+
+
 def snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "customer_snapshot")
 
@@ -74,7 +80,7 @@ def pick_day(spark: SparkSession, folder: str, rule: str) -> dt.date:
       then refused by the gate and main keeps its rows);
     * ``busiest``: the day with the most change rows (earliest on a tie).
     """
-    key = _memo_key(spark, folder, "day", rule)
+    key = _memo_key(spark, folder, input_version(spark, folder), "day", rule)
     if key in _memo:
         return _memo[key]
     dw = daywise(spark, folder)
@@ -100,21 +106,6 @@ def pick_day(spark: SparkSession, folder: str, rule: str) -> dt.date:
     return value
 
 
-# In-memory bytes of customer data per hash bucket of main's table.
-BUCKET_BYTES = 512 * 1024 * 1024
-
-
-def table_buckets(table: DataFrame) -> int | None:
-    """Hash buckets for main's customer table, from its measured size: one per
-    512 MB, so a join on the key reads the table's files where they are.
-    A table below one bucket's size is left unbucketed."""
-    from gatehouse.plans.wap import measure_batch
-
-    _, nbytes = measure_batch(table)
-    count = math.ceil(nbytes / BUCKET_BYTES)
-    return count if count > 1 else None
-
-
 def dated_run(
     spark: SparkSession,
     folder: str,
@@ -123,16 +114,15 @@ def dated_run(
 ) -> DatedRun:
     """The dated run over ``folder``'s inputs (all days, or only ``days``).
 
-    The run is executed once per session and input; later callers read its log.
+    The run is executed once per session and input files; later callers read its log.
     """
-    key = _memo_key(spark, folder, "run", tuple(days) if days is not None else None, on_time_only)
+    key = _memo_key(spark, folder, input_version(spark, folder), "run", tuple(days) if days is not None else None, on_time_only)
     if key in _memo:
         return _memo[key]
     feed = changes(spark, folder)
     if on_time_only:
         feed = feed.where(~is_late())
-    run = DatedRun(spark, new_workspace(spark, "dated-run"), TABLE, KEYS, SUITE, day=DAY,
-                   buckets=table_buckets(snapshot(spark, folder)))
+    run = DatedRun(spark, new_workspace(spark, "dated-run"), TABLE, KEYS, SUITE, day=DAY)
     run.seed_main(snapshot(spark, folder))
     stats = run.lay_out_batches(feed)
     if days is not None:

@@ -84,13 +84,9 @@ class DatedRun:
     suite: Suite
     day: str = "batch_date"
     branch_prefix: str = BRANCH_PREFIX
-    log_every: int = 16
-    # From this many rows in main on, a staged table's uniqueness checks group
-    # only the rows holding a batch value (when main passed the suite); below
-    # it, shuffling the checked columns whole is cheaper than the extra stages.
-    touched_audit_rows: int = 10_000_000
-    # Hash buckets of the table on its keys (None: unbucketed). With buckets,
-    # a batch too large to broadcast is the only side the upsert shuffles.
+    # Hash buckets of the table on its keys (None: unbucketed; Spark allows up to
+    # 100,000). With buckets, a batch too large to broadcast is the only side the
+    # upsert shuffles; some hundred MB a bucket is a good size.
     buckets: int | None = None
 
     def __post_init__(self) -> None:
@@ -189,11 +185,11 @@ class DatedRun:
             )
 
     def flush(self) -> None:
-        """Write the buffered day rows to the day log.
+        """Write the finished day to the day log.
 
         The day log is the run's commit record: a restart rewinds main to the
-        last logged location and redoes the days after it, so buffering a few
-        days only costs recomputation, never a day applied twice.
+        last logged location and redoes the days after it, so no day is applied
+        twice.
         """
         pending = getattr(self, "_pending", None)
         if pending:
@@ -204,6 +200,18 @@ class DatedRun:
 
     def run(self, day_stats: list[tuple], until: dt.date | None = None) -> DataFrame:
         """Process the days in ascending order, resuming after the last logged day."""
+        finished = self.restore()
+        for day, rows, nbytes, repeated in sorted(day_stats):
+            if until is not None and day > until:
+                break
+            if day in finished:
+                continue
+            self.run_day(day, rows, nbytes, repeated)
+        self.flush()
+        return self.day_log()
+
+    def restore(self) -> set[dt.date]:
+        """Point main at what the day log says it is, the seed before the first day; returns the logged days."""
         done = self._logged_days()
         if done:
             # Main's pointer is rebuilt from the log: the last logged location is main.
@@ -212,17 +220,11 @@ class DatedRun:
             self._main_location = last
             self._main_rows = None
             self._main_passed = any(r["outcome"] == PUBLISHED for r in done)
-        elif not self.wh.table_exists(self.table, MAIN):
+        else:
+            # A run stopped before its first logged day may have moved main already.
             self.wh.repoint(self.table, MAIN, self._seed_location, self.spark.read.parquet(self._seed_location).schema)
-        finished = {r[0] for r in done}
-        for day, rows, nbytes, repeated in sorted(day_stats):
-            if until is not None and day > until:
-                break
-            if day in finished:
-                continue
-            self.run_day(day, rows, nbytes, repeated)
-        self.flush()
-        return self.day_log()
+            self._main_location, self._main_rows, self._main_passed = self._seed_location, None, False
+        return {r[0] for r in done}
 
     def run_day(self, day: dt.date, rows: int, nbytes: int, repeated: int = 1) -> str:
         branch = branch_name(day, self.branch_prefix)
@@ -230,14 +232,13 @@ class DatedRun:
         result = stage_and_audit(
             self.wh, self.table, batch, branch, self.keys, self.suite,
             batch_rows=rows, batch_bytes=nbytes, may_be_ambiguous=repeated > 0,
-            main_passed=self._main_passed and self._current_main_rows() >= self.touched_audit_rows,
+            main_passed=self._main_passed,
         )
         if result.outcome == MERGE_FAILED:
             target = self.wh.read(self.table, branch)
             (
                 ambiguous_keys(target, batch, self.keys, broadcast_batch=broadcast_fits(self.spark, rows, nbytes))
                 .withColumn(self.day, F.lit(day))
-                .coalesce(1)
                 .write.mode("append")
                 .parquet(self.path("log/ambiguous"))
             )
@@ -260,8 +261,7 @@ class DatedRun:
             self._main_location,
             report,
         ))
-        if len(self._pending) >= self.log_every:
-            self.flush()
+        self.flush()
         return outcome
 
     def _current_main_rows(self) -> int:

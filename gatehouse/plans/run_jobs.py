@@ -66,7 +66,7 @@ def rejected_archive(spark: SparkSession, folder: str) -> DataFrame:
     run = C.dated_run(spark, folder)
     feed = C.changes(spark, folder)
     location = run.archive_rejected(feed)
-    return spark.read.parquet(location).select(*feed.columns)
+    return spark.read.schema(feed.schema).parquet(location).select(*feed.columns)
 
 
 # --- requested runs --------------------------------------------------------------------

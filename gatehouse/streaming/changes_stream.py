@@ -1,20 +1,16 @@
 """The change feed as a stream, published day by day through the audit gate.
 
-The feed is read with Structured Streaming in arrival order. Every
-micro-batch (``foreachBatch``):
+The feed, one Parquet file or a folder of them, is read with Structured
+Streaming. Every micro-batch (``foreachBatch``) splits off late rows (arrival
+unknown, or on or after the batch day plus the arrival window), which go to a
+side table and are never applied, and stores on-time rows by day. Files come in
+any order, so days are closed when all that has arrived is stored: each then
+runs through write-audit-publish, oldest first, by
+:class:`~gatehouse.plans.dated_run.DatedRun`.
 
-1. splits late rows (arrival unknown, or on or after the batch day plus the
-   arrival window) into a side table; they are never applied;
-2. stores on-time rows under ``pending/epoch=<id>/`` partitioned by day;
-3. advances the arrival clock (the latest arrival seen so far, kept in
-   memory and taken from this micro-batch's rows only) and runs
-   write-audit-publish for every stored day whose window the clock has
-   passed, oldest first, through :class:`~gatehouse.plans.dated_run.DatedRun`.
-
-When the feed is exhausted, the remaining days are closed too. Epoch outputs
-are written with overwrite, and the dated run skips days already in its log,
-so replaying a micro-batch after a restart from the stream checkpoint neither
-skips nor reapplies a day.
+Epoch outputs are written with overwrite, main is restored from the run's log,
+and days already in the log are skipped, so a restart from the stream
+checkpoint neither skips nor reapplies a day.
 """
 
 from __future__ import annotations
@@ -29,17 +25,13 @@ class GatedStream:
     """Stream ``feed_folder``/``feed_file`` through write-audit-publish into ``run``'s main."""
 
     def __init__(self, spark: SparkSession, run: DatedRun, feed_folder: str, feed_file: str,
-                 late, received_at: str = "received_at", window: str = "2 days"):
+                 late):
         self.spark = spark
         self.run = run
         self.feed_folder = feed_folder
         self.feed_file = feed_file
         self.late = late
-        self.received_at = received_at
-        self.window = window
         self.schema = spark.read.parquet(f"{feed_folder.rstrip('/')}/{feed_file}").schema
-        # Latest arrival seen so far; a day closes once it passes the day's window.
-        self._clock = None
 
     def path(self, name: str) -> str:
         return self.run.path(f"stream/{name}")
@@ -50,58 +42,42 @@ class GatedStream:
         except Exception:
             return None
 
-    def _close_days(self, clock) -> None:
-        """Run every stored, unprocessed day whose arrival window ended by ``clock``."""
+    def _close_days(self, done: set) -> None:
+        """Run every stored day that the log doesn't have."""
         pending = self._stored("pending")
         if pending is None:
             return
         day = self.run.day
-        done = {r[0] for r in self.run.day_log().select(day).collect()}
-        open_days = pending.where(F.col(day).isNotNull())
-        if clock is not None:
-            open_days = open_days.where(
-                F.col(day).cast("timestamp_ntz") + F.expr(f"INTERVAL {self.window}") <= F.lit(clock)
-            )
-        todo = [stat for stat in self.run.day_stats(open_days.drop("epoch")) if stat[0] not in done]
+        todo = pending.drop("epoch").where(F.col(day).isNotNull() & ~F.col(day).isin(sorted(done)))
         self.run.use_batches(pending.drop("epoch"))
-        for d, rows, nbytes, repeated in todo:
+        for d, rows, nbytes, repeated in self.run.day_stats(todo):
             self.run.run_day(d, rows, nbytes, repeated)
-        self.run.flush()
 
     def _on_batch(self, df: DataFrame, epoch_id: int) -> None:
         late = self.late
         df.where(late).write.mode("overwrite").parquet(self.path(f"late/epoch={epoch_id}"))
         df.where(~late).write.mode("overwrite").partitionBy(self.run.day).parquet(
             self.path(f"pending/epoch={epoch_id}"))
-        if self._clock is None:
-            # First micro-batch of this process: the clock so far comes from what
-            # earlier runs stored (this batch's rows are already among them).
-            sources = [p for p in (self._stored("pending"), self._stored("late")) if p is not None]
-        else:
-            sources = [df]
-        for part in sources:
-            value = part.agg(F.max(self.received_at)).collect()[0][0]
-            if value is not None and (self._clock is None or value > self._clock):
-                self._clock = value
-        if self._clock is not None:
-            self._close_days(self._clock)
+
+    def _feed(self) -> DataFrame:
+        """The feed as a stream. A single file can only be streamed as the one match in its folder."""
+        path = f"{self.feed_folder.rstrip('/')}/{self.feed_file}"
+        stream = self.spark.readStream.schema(self.schema)
+        if [f.rpartition("/")[2] for f in self.spark.read.parquet(path).inputFiles()] == [self.feed_file]:
+            return stream.option("pathGlobFilter", self.feed_file).parquet(self.feed_folder)
+        return stream.parquet(path)
 
     def run_to_end(self) -> None:
         """Process everything the feed holds now (available-now trigger), then close all days."""
-        stream = (
-            self.spark.readStream.schema(self.schema)
-            .option("pathGlobFilter", self.feed_file)
-            .option("maxFilesPerTrigger", 1)
-            .parquet(self.feed_folder)
-        )
+        done = self.run.restore()
         query = (
-            stream.writeStream.foreachBatch(self._on_batch)
+            self._feed().writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
-        self._close_days(None)
+        self._close_days(done)
 
     def late_rows(self) -> DataFrame:
         stored = self._stored("late")

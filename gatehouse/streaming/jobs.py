@@ -13,11 +13,10 @@ _streams: dict = {}
 
 
 def gated_stream(spark: SparkSession, folder: str) -> GatedStream:
-    """Run the streaming publisher over ``folder``'s change feed once per session."""
-    key = (spark.sparkContext.applicationId, folder)
+    """Run the streaming publisher over ``folder``'s change feed once per session and input files."""
+    key = (spark.sparkContext.applicationId, folder, C.input_version(spark, folder))
     if key not in _streams:
-        run = DatedRun(spark, new_workspace(spark, "changes-stream"), C.TABLE, C.KEYS, C.SUITE, day=C.DAY,
-                       buckets=C.table_buckets(C.snapshot(spark, folder)))
+        run = DatedRun(spark, new_workspace(spark, "changes-stream"), C.TABLE, C.KEYS, C.SUITE, day=C.DAY)
         run.seed_main(C.snapshot(spark, folder))
         stream = GatedStream(spark, run, folder, "customer_changes.parquet", C.is_late())
         stream.run_to_end()

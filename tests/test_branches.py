@@ -80,3 +80,44 @@ def test_failed_write_leaves_branch_and_main(spark, wh):
     with pytest.raises(Exception):
         wh.write("t", broken.select("id", F.col("v").cast("string")), "b1")
     assert count(wh.read("t", "b1")) == 2 and count(wh.read("t")) == 2
+
+
+def test_names_with_a_line_break_are_refused(spark):
+    wh = Warehouse(spark, new_workspace(spark, "names"))
+    wh.load("t", spark.range(3))
+    for call in (lambda: wh.discard("main\n"), lambda: wh.write("t", spark.range(1), "main\n")):
+        with pytest.raises(BranchError):
+            call()
+    assert wh.read("t").count() == 3
+
+
+def test_written_columns_are_the_ones_read_and_published(spark):
+    wh = Warehouse(spark, new_workspace(spark, "columns"), buckets={"t": (2, ["id"])})
+    wh.load("t", spark.sql("select 1L id, 'a' v"))
+    wh.create_branch("b")
+    wh.write("t", spark.sql("select 1L id, 7 w"), "b")
+    assert [tuple(r) for r in wh.read("t", "b").collect()] == [(1, 7)]
+    assert wh.tables() == ["t"]
+    wh.publish("b")
+    assert wh.read("t").columns == ["id", "w"]
+
+
+def test_a_publish_that_fails_midway_moves_nothing(spark, monkeypatch):
+    wh = Warehouse(spark, new_workspace(spark, "midway"))
+    for table in ("a", "b"):
+        wh.load(table, spark.range(1))
+    wh.create_branch("x")
+    for table in ("a", "b"):
+        wh.write(table, spark.range(5), "x")
+    repoint, calls = wh.repoint, []
+
+    def failing(table, *args):
+        calls.append(table)
+        if len(calls) == 2:
+            raise OSError("the catalog is away")
+        repoint(table, *args)
+
+    monkeypatch.setattr(wh, "repoint", failing)
+    with pytest.raises(OSError):
+        wh.publish("x")
+    assert [wh.read(t).count() for t in ("a", "b")] == [1, 1]

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from gatehouse.plans import customer as C
 from gatehouse.plans import run_jobs
+from gatehouse.plans.dated_run import DatedRun
+from gatehouse.session import new_workspace
 from gatehouse.streaming import jobs as stream_jobs
 from tests import model
 
@@ -120,7 +122,7 @@ def test_touched_audit_path_matches_model(spark, small):
     from gatehouse.session import new_workspace
 
     run = DatedRun(spark, new_workspace(spark, "touched-audit"), C.TABLE, C.KEYS, C.SUITE,
-                   day=C.DAY, touched_audit_rows=0, buckets=4)
+                   day=C.DAY, buckets=4)
     run.seed_main(C.snapshot(spark, small))
     stats = run.lay_out_batches(C.changes(spark, small))[:30]
     run.run(stats)
@@ -138,3 +140,21 @@ def test_main_history(spark, small, expected):
         want.append((r["batch_date"], r["outcome"], version, r["main_rows"]))
     got = sorted(tuple(r) for r in run_jobs.main_history(spark, small).collect())
     assert got == want
+
+
+def test_a_run_stopped_before_its_first_logged_day_starts_from_the_seed(spark, small, monkeypatch):
+    folder = new_workspace(spark, "early-stop")
+    stats = None
+    logs = []
+    for stop in (True, False):
+        run = DatedRun(spark, folder, C.TABLE, C.KEYS, C.SUITE, day=C.DAY)
+        if stop:
+            run.seed_main(C.snapshot(spark, small))
+            stats = run.lay_out_batches(C.changes(spark, small))[:3]
+            monkeypatch.setattr(run, "flush", lambda: None)  # the process ends before anything is logged
+            for day in stats:
+                run.run_day(*day)
+            logs.append([(r[0], r[5]) for r in run._pending])
+        else:
+            logs.append([(r["batch_date"], r["main_rows"]) for r in run.run(stats).orderBy("batch_date").collect()])
+    assert logs[0] == logs[1]

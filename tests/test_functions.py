@@ -35,3 +35,8 @@ def test_exit_status_never_wraps():
     assert exit_status(1) == 1
     assert exit_status(256) == 255
     assert exit_status(None) == 255
+
+
+def test_ids_followed_by_a_line_break_are_refused(spark):
+    rows = spark.createDataFrame([("12\n",), ("12 \n",), ("12\r\n",), (" 12\t",)], "v string")
+    assert [r[0] for r in rows.select(strict_long(F.col("v"))).collect()] == [None, None, None, 12]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 
 from gatehouse.plans import customer as C
@@ -20,7 +21,25 @@ def test_restart_resumes_without_reapplying(spark, small):
 
     # A new process picks the same folder up: same checkpoint, same run log.
     again = DatedRun(spark, folder, C.TABLE, C.KEYS, C.SUITE, day=C.DAY)
-    again.run([])  # rebuilds main's pointer from the log
     GatedStream(spark, again, small, "customer_changes.parquet", C.is_late()).run_to_end()
     assert again.day_log().count() == days
     assert Counter(map(tuple, again.main_final().collect())) == main
+
+
+def test_a_feed_of_many_files_in_any_order_gives_the_same_result(spark, small, tmp_path):
+    feed = spark.read.parquet(f"{small}/customer_changes.parquet").where("batch_date < '2024-01-04'")
+    for name, parts in (("one", 1), ("many", 5)):
+        feed.repartition(parts).write.parquet(str(tmp_path / name / "customer_changes.parquet"))
+    (tmp_path / "file").mkdir()
+    (part,) = (tmp_path / "one" / "customer_changes.parquet").glob("part-*")
+    shutil.copy(part, tmp_path / "file" / "customer_changes.parquet")
+    results = []
+    for source in ("file", "many"):
+        run = DatedRun(spark, new_workspace(spark, "stream-feed"), C.TABLE, C.KEYS, C.SUITE, day=C.DAY)
+        run.seed_main(C.snapshot(spark, small))
+        stream = GatedStream(spark, run, str(tmp_path / source), "customer_changes.parquet", C.is_late())
+        stream.run_to_end()
+        results.append([Counter(map(tuple, t.collect())) for t in (run.main_final(), stream.late_rows())])
+    assert results[0] == results[1]
+    assert sum(results[0][1].values()) == feed.where(C.is_late()).count()
+    assert results[0][0] != Counter(map(tuple, C.snapshot(spark, small).collect()))
