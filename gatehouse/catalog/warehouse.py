@@ -235,7 +235,9 @@ class Warehouse:
         for table in self.tables(source):
             location = self.location(table, source)
             schema = self.spark.table(self.qualified(table, source)).schema
-            self._register(table, branch, schema, location, forked_from=location)
+            # A branch of a branch publishes both branches' changes, so it keeps the first fork's base.
+            forked_from = location if source == MAIN else self._forked_from(table, source)
+            self._register(table, branch, schema, location, forked_from=forked_from)
         return True
 
     def changed_tables(self, branch: str, into: str = MAIN) -> dict[str, tuple[str, str | None, str | None]]:

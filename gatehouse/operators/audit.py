@@ -136,12 +136,20 @@ def _stat_names(checks: list[Check], columns: list[str]):
     return not_null, unique
 
 
-def check_stats(df: DataFrame, not_null: list[str], unique: list[str]) -> DataFrame:
+def check_stats(
+    df: DataFrame, not_null: list[str], unique: list[str], touched: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """One-row DataFrame: ``row_count``, ``nulls_<i>`` per not-null column and
     ``dups_<k>`` per unique column (rows whose non-null value repeats).
 
     One scan and one shuffle for any number of checks. Unique columns of
     different types are compared as their string form.
+
+    ``touched`` may be given for a table derived from one without repeated
+    values by changing only rows that now hold a value of ``touched[column]``;
+    it must be small enough to broadcast. Other values still occur at most
+    once, so only rows with a touched value are grouped, and the shuffle is
+    bounded by the change. Row and null counts read every row either way.
     """
     types = {df.schema[c].dataType for c in unique}
     vtype: T.DataType = types.pop() if len(types) == 1 else T.StringType()
@@ -155,6 +163,12 @@ def check_stats(df: DataFrame, not_null: list[str], unique: list[str]) -> DataFr
     stacked = df.select(F.explode(F.array(marker, *entries)).alias("e")).select("e.*")
     if unique:
         stacked = stacked.where((F.col("k") == -1) | F.col("v").isNotNull())
+    if unique and touched is not None:
+        wanted = df.sparkSession.range(1).select(F.lit(-1).alias("tk"), F.lit(None).cast(vtype).alias("tv"))
+        for k, c in enumerate(unique):
+            wanted = wanted.unionByName(touched[c].select(F.lit(k).alias("tk"), F.col(f"`{c}`").cast(vtype).alias("tv")))
+        same = (F.col("k") == F.col("tk")) & F.col("v").eqNullSafe(F.col("tv"))
+        stacked = stacked.join(F.broadcast(wanted), same, "left_semi")
     grouped = stacked.groupBy("k", "v").agg(
         F.count(F.lit(1)).alias("c"), *[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(not_null))]
     )
@@ -174,43 +188,6 @@ def check_stats(df: DataFrame, not_null: list[str], unique: list[str]) -> DataFr
     )
 
 
-def check_stats_touched(
-    df: DataFrame,
-    not_null: list[str],
-    unique: list[str],
-    touched: dict[str, DataFrame],
-    broadcast: bool = False,
-) -> DataFrame:
-    """Same one-row statistics as :func:`check_stats`, for a table derived from
-    one that had no repeated value in any ``unique`` column by changing only
-    rows that now hold a value of ``touched[column]``.
-
-    Values outside the touched set then occur at most once, so only rows
-    holding a touched value are grouped: the shuffle is bounded by the change,
-    not by the table. Row and null counts still read every row.
-    """
-    base = check_stats(df, not_null, [])
-    names = ["row_count"] + [f"nulls_{i}" for i in range(len(not_null))]
-    long = base.select(F.inline(F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("n")) for n in names])))
-    for k, c in enumerate(unique):
-        values = touched[c].select(F.col(f"`{c}`").alias("__v")).where(F.col("__v").isNotNull()).distinct()
-        if broadcast:
-            values = F.broadcast(values)
-        col = F.col(f"`{c}`")
-        repeated = (
-            df.select(col.alias("__v"))
-            .join(values, "__v", "left_semi")
-            .groupBy("__v")
-            .agg(F.count(F.lit(1)).alias("c"))
-            .where(F.col("c") > 1)
-            .agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n"))
-            .select(F.lit(f"dups_{k}").alias("name"), "n")
-        )
-        long = long.unionByName(repeated)
-        names.append(f"dups_{k}")
-    return long.groupBy().pivot("name", names).agg(F.first("n"))
-
-
 def _check_row(check: Check, columns: list[str], not_null: list[str], unique: list[str]) -> tuple[Column, Column]:
     """(unexpected count, column name) expressions for one check over the stats row."""
     if isinstance(check, ColumnsMatch):
@@ -235,9 +212,10 @@ def audit_many(
     columns, then check_index, check_type, column_name, success, row_count,
     unexpected_count.
 
-    ``touched`` (see :func:`check_stats_touched`) may be given when the table
-    was derived from one that passed every uniqueness check by changing only
-    rows that now hold a touched value; the result is the same.
+    ``touched`` (see :func:`check_stats`) may be given when the table was
+    derived from one that passed every uniqueness check by changing only rows
+    that now hold a touched value; the result is the same. It is used if
+    ``broadcast_touched`` says that its size was checked.
     """
     for _, suite in suites:
         if not suite.checks:
@@ -248,10 +226,7 @@ def audit_many(
     columns = df.columns
     all_checks = [c for _, s in suites for c in s.checks]
     not_null, unique = _stat_names(all_checks, columns)
-    if touched is not None and unique:
-        stats = check_stats_touched(df, not_null, unique, touched, broadcast_touched)
-    else:
-        stats = check_stats(df, not_null, unique)
+    stats = check_stats(df, not_null, unique, touched if broadcast_touched else None)
     rows = []
     for extra, suite in suites:
         for index, check in enumerate(suite.checks):

@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 
 from gatehouse.catalog.warehouse import MAIN, PublishConflict, Warehouse
 from gatehouse.operators.audit import audit, failures
+from gatehouse.operators.daywise import DayWise
 from gatehouse.operators.merge import ambiguous_keys, require_unambiguous, upsert, upsert_diff
 from gatehouse.plans import customer as C
 from gatehouse.plans.dated_run import branch_name
 from gatehouse.plans.wap import MERGE_FAILED, finish, stage_and_audit
 from gatehouse.session import new_workspace
-from gatehouse.sources.tables import CUSTOMER_SCHEMA
+from gatehouse.sources.tables import CUSTOMER_SCHEMA, table_path
 
 
 def seeded_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
-    """A new warehouse whose main holds the published customer table."""
+    """A new warehouse whose main holds the published customer table: the snapshot's own files, not a copy."""
     wh = Warehouse(spark, new_workspace(spark, label))
-    wh.create_table(C.TABLE, CUSTOMER_SCHEMA)
-    wh.load(C.TABLE, C.snapshot(spark, folder))
+    wh.repoint(C.TABLE, MAIN, table_path(folder, "customer_snapshot"), C.snapshot(spark, folder).schema)
     return wh
 
 
@@ -315,3 +315,48 @@ def upsert_from_view(spark: SparkSession, folder: str, day: dt.date | None = Non
     require_unambiguous(target, view, C.KEYS)
     wh.write(C.TABLE, upsert(target, view, C.KEYS), branch)
     return wh.read(C.TABLE, branch)
+
+
+def stacked_publish(spark: SparkSession, folder: str,
+                    first: dt.date | None = None, second: dt.date | None = None) -> DataFrame:
+    """Stage day D1 on a branch, fork that branch for D2, publish D2's branch. Returns main, with both days.
+
+    D1 is by default the earliest mergeable day, D2 the next day that merges into D1's staged table.
+    """
+    first = _day(spark, folder, first)
+    wh = seeded_warehouse(spark, folder, "stacked-publish")
+    lower = branch_name(first)
+    stage_upsert(wh, _batch(spark, folder, first), lower)
+    if second is None:
+        after = DayWise(wh.read(C.TABLE, lower), C.changes(spark, folder), key=C.KEYS[0], day=C.DAY).mergeable_days()
+        second = after.where(F.col(C.DAY) > F.lit(first)).agg(F.min(C.DAY)).first()[0]
+    if second is None:
+        raise ValueError(f"no day after {first} merges into its staged table")
+    upper, main, staged = branch_name(second), wh.location(C.TABLE), wh.location(C.TABLE, lower)
+    wh.create_branch(upper, source=lower)
+    stage_upsert(wh, _batch(spark, folder, second), upper, create=False)
+    if (wh.location(C.TABLE), wh.location(C.TABLE, lower)) != (main, staged):
+        raise RuntimeError("staging on the upper branch moved main or the branch below")
+    wh.publish(upper)
+    return wh.read(C.TABLE)
+
+
+def work_branch_session(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
+    """Day D created, upserted and audited in a session whose default branch is D's work branch.
+
+    Nothing is published, whatever the verdict. Returns the table as the session reads it: the staged rows.
+    """
+    day = _day(spark, folder, day)
+    published = seeded_warehouse(spark, folder, "work-branch")
+    main = published.location(C.TABLE)
+    branch = branch_name(day)
+    session = Warehouse(spark, published.root, prefix=published.prefix, default_branch=branch)
+    session.create_table(C.TABLE, CUSTOMER_SCHEMA)
+    session.create_branch(branch)
+    batch = _batch(spark, folder, day)
+    require_unambiguous(session.read(C.TABLE), batch, C.KEYS)
+    session.write(C.TABLE, upsert(session.read(C.TABLE), batch, C.KEYS), branch)
+    audit(session.read(C.TABLE), C.SUITE).collect()
+    if session.location(C.TABLE, MAIN) != main:
+        raise RuntimeError("work on the default branch moved main")
+    return session.read(C.TABLE)

@@ -17,8 +17,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators.audit import CUSTOMER_CORE
+from gatehouse.operators.audit import CUSTOMER_CORE, audit
 from gatehouse.operators.daywise import DayWise
+from gatehouse.operators.merge import upsert
 from gatehouse.plans.dated_run import DatedRun
 from gatehouse.session import new_workspace
 from gatehouse.sources.tables import CUSTOMER_COLUMNS, CUSTOMER_KEYS, read_table
@@ -69,11 +70,21 @@ def daywise(spark: SparkSession, folder: str) -> DayWise:
     return DayWise(snapshot(spark, folder), changes(spark, folder), key=KEYS[0], day=DAY)
 
 
+def passes_alone(spark: SparkSession, folder: str, day: dt.date) -> bool:
+    """Whether the snapshot upserted with ``day``'s batch passes the suite; the answer is kept for the other rules."""
+    key = _memo_key(spark, folder, input_version(spark, folder), "passes", day)
+    if key not in _memo:
+        staged = upsert(snapshot(spark, folder), day_batch(changes(spark, folder), day), KEYS)
+        _memo[key] = all(r["success"] for r in audit(staged, SUITE).collect())
+    return _memo[key]
+
+
 def pick_day(spark: SparkSession, folder: str, rule: str) -> dt.date:
     """A batch day chosen by a fixed rule, each day judged alone against the snapshot.
 
     * ``first_mergeable``: earliest day whose upsert is not ambiguous;
     * ``second_mergeable``: the next such day;
+    * ``first_ambiguous``: earliest day whose upsert is ambiguous (the earliest batch day if none is);
     * ``first_passing``: earliest mergeable day whose staged table passes the suite;
     * ``first_rejected``: earliest mergeable day whose staged table fails it;
       (for these two, the earliest batch day when no day qualifies: its run is
@@ -87,12 +98,12 @@ def pick_day(spark: SparkSession, folder: str, rule: str) -> dt.date:
     if rule in ("first_mergeable", "second_mergeable"):
         days = [r[0] for r in dw.mergeable_days().orderBy(DAY).limit(2).collect()]
         value = days[0] if rule == "first_mergeable" else days[1]
+    elif rule == "first_ambiguous":
+        value = dw.ambiguous_days().agg(F.min(DAY)).first()[0] or changes(spark, folder).agg(F.min(DAY)).first()[0]
     elif rule in ("first_passing", "first_rejected"):
-        per_day = dw.audit_reports(SUITE).groupBy(DAY).agg(F.bool_and("success").alias("ok"))
-        wanted = per_day.where(F.col("ok") if rule == "first_passing" else ~F.col("ok"))
-        value = wanted.agg(F.min(DAY)).collect()[0][0]
-        if value is None:
-            value = changes(spark, folder).agg(F.min(DAY)).collect()[0][0]
+        days = (r[0] for r in dw.mergeable_days().where(F.col(DAY).isNotNull()).orderBy(DAY).collect())
+        value = next((d for d in days if passes_alone(spark, folder, d) == (rule == "first_passing")), None)
+        value = value or changes(spark, folder).agg(F.min(DAY)).first()[0]
     elif rule == "busiest":
         value = (
             changes(spark, folder).groupBy(DAY).count()
@@ -111,14 +122,20 @@ def dated_run(
     folder: str,
     days: list[dt.date] | None = None,
     on_time_only: bool = False,
+    until: dt.date | None = None,
 ) -> DatedRun:
-    """The dated run over ``folder``'s inputs (all days, or only ``days``).
+    """The dated run over ``folder``'s inputs (all days, or only ``days``), at least up to ``until``.
 
-    The run is executed once per session and input files; later callers read its log.
+    Each day is run once per session and input files; later callers read its
+    log, and a run that stopped at an earlier ``until`` goes on from there.
     """
     key = _memo_key(spark, folder, input_version(spark, folder), "run", tuple(days) if days is not None else None, on_time_only)
     if key in _memo:
-        return _memo[key]
+        run, stats, reached = _memo[key]
+        if reached is not None and (until is None or until > reached):
+            run.run(stats, until)
+            _memo[key] = run, stats, until
+        return run
     feed = changes(spark, folder)
     if on_time_only:
         feed = feed.where(~is_late())
@@ -128,6 +145,6 @@ def dated_run(
     if days is not None:
         have = {d: (r, b, k) for d, r, b, k in stats}
         stats = [(d, *have.get(d, (0, 0, 0))) for d in sorted(set(days))]
-    run.run(stats)
-    _memo[key] = run
+    run.run(stats, until)
+    _memo[key] = run, stats, until
     return run

@@ -29,6 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from pyspark.sql import types as T
 from gatehouse.catalog.warehouse import MAIN, Warehouse
 from gatehouse.functions.columns import BRANCH_PREFIX
 from gatehouse.operators.audit import Suite
-from gatehouse.operators.merge import ambiguous_keys, upsert_diff
+from gatehouse.operators.merge import ambiguous_keys, upsert, upsert_diff
 from gatehouse.plans.wap import MERGE_FAILED, PUBLISHED, REJECTED, broadcast_fits, finish, stage_and_audit
 
 REPORT_TYPE = T.StructType(
@@ -306,6 +307,32 @@ class DatedRun:
     def main_final(self) -> DataFrame:
         return self.wh.read(self.table, MAIN)
 
+    def staged_repeats(self, column: str) -> DataFrame:
+        """(day, ``column``, staged_rows, batch_rows, main_rows) of each value that a rejected day's staged table repeats.
+
+        The staged table is main before the day upserted with the day's batch.
+        Published days passed the audit and days whose merge failed staged nothing.
+        """
+        schema = self.wh.read(self.table, MAIN).schema
+        value = F.col(f"`{column}`")
+        places = ("staged_rows", "batch_rows", "main_rows")
+        parts = []
+        for row in self._logged_days():
+            if row["outcome"] == REJECTED:  # main stayed as it was before the day
+                main = self.spark.read.schema(schema).parquet(row["main_location"])
+                batch = self.batch_of(row[0]).select(*schema.names)
+                tables = (upsert(main, batch, self.keys), batch, main)
+                parts += [
+                    t.select(F.lit(row[0]).alias(self.day), value, *[F.lit(int(p == q)).alias(q) for q in places])
+                    for p, t in zip(places, tables, strict=True)
+                ]
+        if not parts:
+            kind = schema[column].dataType.simpleString()
+            counts = ", ".join(f"{p} bigint" for p in places)
+            return self.spark.createDataFrame([], f"`{self.day}` date, `{column}` {kind}, {counts}")
+        held = reduce(DataFrame.unionByName, parts).where(value.isNotNull())
+        return held.groupBy(self.day, value).agg(*[F.sum(p).alias(p) for p in places]).where("staged_rows > 1")
+
     def row_change_log(self) -> DataFrame:
         """Rows each published day added to and removed from main.
 

@@ -72,8 +72,8 @@ def deduplicated_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upserted_latest(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
-    """Day D upserted after keeping the latest received row per id."""
-    day = _day(spark, folder, day, "first_mergeable")
+    """Day D, which repeats stored ids, upserted after keeping the latest received row per id."""
+    day = _day(spark, folder, day, "first_ambiguous")
     rows = C.changes(spark, folder).where(F.col(C.DAY) == F.lit(day))
     batch = latest_per_key(rows, C.KEYS, ["received_at", "change_id"]).select(*CUSTOMER_COLUMNS)
     return upsert(C.snapshot(spark, folder), batch, C.KEYS)

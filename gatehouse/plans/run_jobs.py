@@ -28,7 +28,7 @@ def main_after_all(spark: SparkSession, folder: str) -> DataFrame:
 def main_as_of(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
     """Main as it stood after the dated run reached ``day`` (default: the busiest day)."""
     day = day or C.pick_day(spark, folder, "busiest")
-    return C.dated_run(spark, folder).main_at(day)
+    return C.dated_run(spark, folder, until=day).main_at(day)
 
 
 def publish_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +61,11 @@ def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return rejected.select(C.DAY, "check_type", "column_name", "unexpected_count").unionByName(merge_failed)
 
 
+def rejected_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rejected day, the tax numbers that its staged table repeats, and how often the batch and main hold them."""
+    return C.dated_run(spark, folder).staged_repeats("tax_id")
+
+
 def rejected_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered rows of every rejected day, copied to an archive partitioned by day."""
     run = C.dated_run(spark, folder)

@@ -1,10 +1,10 @@
--- The earliest mergeable day, latest received row per id, upserted into the snapshot.
+-- The earliest day that repeats a stored id (else the earliest day), latest received row per id, upserted into the snapshot.
 WITH amb AS (
   SELECT c.batch_date FROM customer_changes c
   WHERE c.id IN (SELECT id FROM customer_snapshot)
   GROUP BY c.batch_date, c.id HAVING count(*) > 1
 ),
-pick AS (SELECT min(batch_date) AS day FROM customer_changes WHERE batch_date NOT IN (SELECT batch_date FROM amb)),
+pick AS (SELECT coalesce((SELECT min(batch_date) FROM amb), (SELECT min(batch_date) FROM customer_changes)) AS day),
 rows_of_day AS (SELECT * FROM customer_changes WHERE batch_date = (SELECT day FROM pick)),
 b AS (
   SELECT id, name, surname, tax_id FROM rows_of_day WHERE id IS NOT NULL

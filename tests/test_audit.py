@@ -100,4 +100,6 @@ def test_touched_audit_equals_full_audit(spark):
     full = sorted(tuple(r) for r in audit(staged, CUSTOMER_CORE).collect())
     touched = sorted(tuple(r) for r in audit(staged, CUSTOMER_CORE, {c: batch for c in batch.columns}).collect())
     assert full == touched
+    values = {c: batch for c in batch.columns}
+    assert full == sorted(tuple(r) for r in audit(staged, CUSTOMER_CORE, values, broadcast_touched=True).collect())
     assert [r for r in full if r[1] == 2][0][-1] == 5

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from gatehouse.catalog.warehouse import BranchError, PublishConflict, Warehouse
+from gatehouse.plans import branch_jobs
 from gatehouse.session import new_workspace
+from tests import model
 
 S = "id bigint, v string"
 
@@ -121,3 +125,27 @@ def test_a_publish_that_fails_midway_moves_nothing(spark, monkeypatch):
     with pytest.raises(OSError):
         wh.publish("x")
     assert [wh.read(t).count() for t in ("a", "b")] == [1, 1]
+
+
+def test_stacked_and_work_branches_hold_the_upserted_days(spark, small):
+    main = [tuple(r[c] for c in model.COLS) for r in model.load(small, "customer_snapshot")]
+    by_day = {}
+    for r in model.load(small, "customer_changes"):
+        by_day.setdefault(r["batch_date"], []).append(tuple(r[c] for c in model.COLS))
+    staged = []
+    for day in sorted(by_day):
+        after = model.upsert(staged[-1] if staged else main, by_day[day])[0]
+        staged += [after] if after else []
+        if len(staged) == 2:
+            break
+    for job, want in ((branch_jobs.work_branch_session, staged[0]), (branch_jobs.stacked_publish, staged[1])):
+        assert Counter(tuple(r) for r in job(spark, small).collect()) == Counter(want)
+
+
+def test_a_stacked_branch_is_refused_if_main_moved_after_the_first_fork(spark, wh):
+    for branch, source in (("lower", "main"), ("upper", "lower"), ("other", "main")):
+        wh.create_branch(branch, source)
+        wh.write("t", spark.createDataFrame([(9, branch)], S), branch)
+    wh.publish("other")
+    with pytest.raises(PublishConflict):
+        wh.publish("upper")

@@ -82,6 +82,20 @@ def test_rejection_reasons(spark, small, expected):
     assert rows(run_jobs.rejection_reasons(spark, small)) == want
 
 
+def test_rejected_tax_ids(spark, small, expected):
+    results, versions = expected
+    batches = {}
+    for r in model.load(small, "customer_changes"):
+        batches.setdefault(r["batch_date"], []).append(tuple(r[c] for c in model.COLS))
+    want = Counter()
+    for r in results:
+        if r["outcome"] == "rejected":
+            main, batch = versions[r["batch_date"]], batches[r["batch_date"]]
+            staged, in_batch, in_main = (Counter(x[3] for x in t) for t in (model.upsert(main, batch)[0], batch, main))
+            want.update((r["batch_date"], v, n, in_batch[v], in_main[v]) for v, n in staged.items() if v is not None and n > 1)
+    assert rows(run_jobs.rejected_tax_ids(spark, small)) == want
+
+
 def test_archive_holds_rejected_days(spark, small, expected):
     results, _ = expected
     bad = {r["batch_date"] for r in results if r["outcome"] != "published"}
