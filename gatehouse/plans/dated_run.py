@@ -31,9 +31,11 @@ import hashlib
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from gatehouse.catalog.warehouse import MAIN, Warehouse
 from gatehouse.functions.columns import BRANCH_PREFIX
@@ -181,7 +183,10 @@ class DatedRun:
 
     def _append(self, rows: list, schema, name: str) -> None:
         if rows:
-            self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+            # An Arrow table becomes a local relation, which is written without a Python-serialised RDD.
+            columns = dict(zip(schema.names, zip(*rows, strict=True), strict=True))
+            arrays = {f.name: pa.array(columns[f.name], to_arrow_type(f.dataType)) for f in schema.fields}
+            self.spark.createDataFrame(pa.table(arrays), schema).coalesce(1).write.mode("append").parquet(
                 self.path(f"log/{name}")
             )
 
@@ -251,7 +256,7 @@ class DatedRun:
             self._main_location = result.staged_location
             self._main_passed = True
         self._main_rows = main_rows
-        report = [tuple(r[f.name] for f in REPORT_TYPE.fields) for r in result.report]
+        report = [{f.name: r[f.name] for f in REPORT_TYPE.fields} for r in result.report]
         self._pending = getattr(self, "_pending", None) or []
         self._pending.append((
             day, branch, rows, outcome, result.failed_checks, main_rows,
