@@ -127,6 +127,8 @@ CUSTOMER_CORE = Suite(
         Unique("tax_id"),
     ),
 )
+# The gate for merging double accounts.
+ONE_ROW_PER_CUSTOMER = Suite("customer_keys", (NotNull("id"), Unique("id")))
 
 
 def _stat_names(checks: list[Check], columns: list[str]):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.catalog.warehouse import MAIN, PublishConflict, Warehouse
-from gatehouse.operators.audit import audit, failures
+from gatehouse.operators.audit import ONE_ROW_PER_CUSTOMER, audit, audit_many, failures
 from gatehouse.operators.daywise import DayWise
 from gatehouse.operators.merge import ambiguous_keys, require_unambiguous, upsert, upsert_diff
 from gatehouse.plans import customer as C
@@ -47,6 +47,42 @@ def _day(spark, folder, day, rule="first_mergeable") -> dt.date:
     return day or C.pick_day(spark, folder, rule)
 
 
+def merge_double_accounts(wh: Warehouse, branch: str = "double_accounts") -> bool:
+    """Reduce main's customer table to one row per id through the audit gate; returns whether that was published.
+
+    The first row by tax_id, name and surname stays (ascending, nulls last), its
+    values unchanged. Rows taken out are added to the table ``removed_accounts``,
+    which is published with the customers or not at all.
+    """
+    wh.create_branch(branch)
+    main = wh.read(C.TABLE, branch)
+    order = [part for c in ("tax_id", "name", "surname") for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    first = main.groupBy("id").agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("accounts"))
+    wh.write(C.TABLE, first.select("id", "first.name", "first.surname", "first.tax_id"), branch)
+    staged = wh.read(C.TABLE, branch)
+
+    double = first.where("accounts > 1").select(F.col("id").alias("double"))
+    removed, stay = (t.join(double, t["id"].eqNullSafe(double["double"]), "left_semi") for t in (main, staged))
+    removed = removed.exceptAll(stay)
+    if wh.table_exists("removed_accounts", branch):
+        removed = wh.read("removed_accounts", branch).unionByName(removed)
+    wh.write("removed_accounts", removed, branch)
+
+    report = audit_many(staged, [({"suite": s.name}, s) for s in (C.SUITE, ONE_ROW_PER_CUSTOMER)])
+    passed = report.where("not success").isEmpty()
+    if passed:
+        wh.publish(branch)
+    wh.discard(branch)
+    return passed
+
+
+def without_double_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main's customer table after its double accounts were merged, or as it was if the audit failed."""
+    wh = seeded_warehouse(spark, folder, "double-accounts")
+    merge_double_accounts(wh)
+    return wh.read(C.TABLE)
+
+
 def created_table(spark: SparkSession, folder: str) -> DataFrame:
     """Create main's customer table if absent, load the snapshot, create again: rows untouched."""
     wh = Warehouse(spark, new_workspace(spark, "create-table"))

@@ -117,6 +117,13 @@ def pick_day(spark: SparkSession, folder: str, rule: str) -> dt.date:
     return value
 
 
+def new_run(spark: SparkSession, folder: str, feed: DataFrame) -> tuple[DatedRun, list[tuple]]:
+    """A run of its own over ``feed`` with the snapshot as main, before its first day, and the days' statistics."""
+    run = DatedRun(spark, new_workspace(spark, "dated-run"), TABLE, KEYS, SUITE, day=DAY)
+    run.seed_main(snapshot(spark, folder))
+    return run, run.lay_out_batches(feed)
+
+
 def dated_run(
     spark: SparkSession,
     folder: str,
@@ -139,9 +146,7 @@ def dated_run(
     feed = changes(spark, folder)
     if on_time_only:
         feed = feed.where(~is_late())
-    run = DatedRun(spark, new_workspace(spark, "dated-run"), TABLE, KEYS, SUITE, day=DAY)
-    run.seed_main(snapshot(spark, folder))
-    stats = run.lay_out_batches(feed)
+    run, stats = new_run(spark, folder, feed)
     if days is not None:
         have = {d: (r, b, k) for d, r, b, k in stats}
         stats = [(d, *have.get(d, (0, 0, 0))) for d in sorted(set(days))]

@@ -9,9 +9,10 @@ The run keeps a durable log next to its tables:
 * ``batches/``       the change feed laid out by day (one pass, no shuffle), so
                      each day's read prunes to its own files;
 * ``log/days/``      one row per processed day: outcome, counts, the audit
-                     report, and main's location after the day. Every published
-                     version stays on disk, so main's history can be read back,
-                     including the rows each publish added and removed;
+                     report, and main's location after the day. Published
+                     versions stay on disk until ``expire_versions``, so main's
+                     history can be read back, including the rows each publish
+                     added and removed;
 * ``log/ambiguous/`` the keys that made a day's merge fail;
 * ``archive/``       the delivered rows of rejected days, by day.
 
@@ -76,6 +77,13 @@ def branch_name(day: dt.date, prefix: str = BRANCH_PREFIX) -> str:
     return f"{prefix}{day:%Y%m%d}"
 
 
+def report_days(first: dt.date, last: dt.date, window: int) -> list[dt.date]:
+    """Days whose main is still read: the last ``window`` days up to ``last``, and the month ends since ``first``."""
+    recent = [last - dt.timedelta(n) for n in range(window + 1)]
+    run = [first + dt.timedelta(n) for n in range((last - first).days + 1)]
+    return recent + [d for d in run if (d + dt.timedelta(1)).day == 1]
+
+
 @dataclass
 class DatedRun:
     """A dated run over one table, rooted at ``folder``."""
@@ -105,6 +113,8 @@ class DatedRun:
         # Whether main is a version that passed the suite (true after any publish;
         # the seed is unknown), which lets audits group only the batch's values.
         self._main_passed = False
+        # Table folders this object wrote, the only ones it may delete.
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -114,6 +124,7 @@ class DatedRun:
     def seed_main(self, initial: DataFrame) -> None:
         """Publish the initial contents of main (the table before the first day)."""
         self.wh.write_files(self.table, initial, self._seed_location, cluster=True)
+        self._written.add(self._seed_location)
         self.wh.repoint(self.table, MAIN, self._seed_location, initial.schema)
         self._main_location = self._seed_location
         self._main_rows = None
@@ -222,7 +233,7 @@ class DatedRun:
         if done:
             # Main's pointer is rebuilt from the log: the last logged location is main.
             last = done[-1]["main_location"]
-            self.wh.repoint(self.table, MAIN, last, self.spark.read.parquet(self._seed_location).schema)
+            self.wh.repoint(self.table, MAIN, last, self.spark.read.parquet(last).schema)
             self._main_location = last
             self._main_rows = None
             self._main_passed = any(r["outcome"] == PUBLISHED for r in done)
@@ -240,6 +251,8 @@ class DatedRun:
             batch_rows=rows, batch_bytes=nbytes, may_be_ambiguous=repeated > 0,
             main_passed=self._main_passed,
         )
+        if result.staged_location:
+            self._written.add(result.staged_location)
         if result.outcome == MERGE_FAILED:
             target = self.wh.read(self.table, branch)
             (
@@ -309,6 +322,43 @@ class DatedRun:
         location = rows[-1]["main_location"] if rows else self._seed_location
         return self.spark.read.schema(self.wh.read(self.table, MAIN).schema).parquet(location)
 
+    def expire_versions(self, window: int = 30) -> DataFrame:
+        """Delete the versions of main that no report needs, and what rejected days staged.
+
+        Main as of each of the last ``window`` days and of each month end stays
+        (:func:`report_days`), and so does the current main. Only folders that
+        this object wrote are deleted: versions from before a restart stay.
+        Returns one row per version (0 is the table before the first day):
+        ``version``, the day that published it, ``kept``, and the ``row_count``
+        read from it, null if it is gone. Reading main as of a day whose version
+        is gone is an error.
+        """
+        log = self._logged_days()
+        versions = [(None, self._seed_location)]
+        versions += [(r[0], r["main_location"]) for r in log if r["outcome"] == PUBLISHED]
+        needed = {versions[-1][1]}
+        for day in report_days(log[0][0], log[-1][0], window) if log else []:
+            needed.add(versions[sum(published <= day for published, _ in versions[1:])][1])
+        for location in sorted(self._written - needed):
+            self._hadoop(location, lambda files, path: files.delete(path, True))
+            self._written.remove(location)
+        kept = [self._hadoop(location, lambda files, path: files.exists(path)) for _, location in versions]
+
+        schema = self.wh.read(self.table, MAIN).schema
+        stored = self.spark.read.schema(schema).parquet(*[at for (_, at), here in zip(versions, kept, strict=True) if here])
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        counts = dict(stored.groupBy(folder).count().collect())
+        rows = [
+            (n, day, here, counts.get(location.split("/")[-1], 0) if here else None)
+            for n, ((day, location), here) in enumerate(zip(versions, kept, strict=True))
+        ]
+        return self.spark.createDataFrame(rows, f"version int, `{self.day}` date, kept boolean, row_count bigint")
+
+    def _hadoop(self, location: str, act):
+        """``act`` on the file system that holds ``location`` and on its path there."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        return act(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path)
+
     def main_final(self) -> DataFrame:
         return self.wh.read(self.table, MAIN)
 
@@ -397,7 +447,7 @@ def apply_dated(
     the same folder resumes after the last logged day.
     """
     run = DatedRun(spark, folder, table, keys, suite, day=day, buckets=buckets)
-    if not _readable(spark, run.path("seed")):
+    if not run._logged_days() and not _readable(spark, run.path("seed")):
         run.seed_main(initial)
     if _readable(spark, run.path("batches")):
         stats = run.day_stats(run.batches())

@@ -121,6 +121,16 @@ def scheduled_runs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def expired_versions(spark: SparkSession, folder: str, window: int = 30) -> DataFrame:
+    """Main's versions after a clean-up that keeps the last ``window`` days and the month ends.
+
+    It deletes data, so it makes a dated run of its own; other reports keep their history.
+    """
+    run, stats = C.new_run(spark, folder, C.changes(spark, folder))
+    run.run(stats)
+    return run.expire_versions(window)
+
+
 def main_history(spark: SparkSession, folder: str) -> DataFrame:
     """Main's version after every day of the dated run: version counts the publishes so far
     (0 is the starting table). The log has one row per day, so the running count is small."""

@@ -149,3 +149,43 @@ def test_a_stacked_branch_is_refused_if_main_moved_after_the_first_fork(spark, w
     wh.publish("other")
     with pytest.raises(PublishConflict):
         wh.publish("upper")
+
+
+def accounts(spark, rows):
+    w = Warehouse(spark, new_workspace(spark, "test-accounts"))
+    w.load("customer", spark.createDataFrame(rows, "id bigint, name string, surname string, tax_id string"))
+    return w
+
+
+def test_double_accounts_are_merged_once(spark):
+    doubles = [(1, "b", None, None), (1, "a", "x", "T1"), (2, "a", "x", None), (2, "a", "x", None), (2, None, "x", None)]
+    w = accounts(spark, [*doubles, (3, "c", "y", "T3")])
+    for _ in range(2):  # the second run finds nothing to do
+        assert branch_jobs.merge_double_accounts(w)
+        assert Counter(map(tuple, w.read("customer").collect())) == Counter(
+            [(1, "a", "x", "T1"), (2, "a", "x", None), (3, "c", "y", "T3")]
+        )
+        assert Counter(map(tuple, w.read("removed_accounts").collect())) == Counter(
+            [(1, "b", None, None), (2, "a", "x", None), (2, None, "x", None)]
+        )
+        assert not w.branch_exists("double_accounts")
+
+
+def test_double_accounts_stay_if_the_merged_table_fails_its_audit(spark):
+    rows = [(1, "a", "x", "T1"), (1, "b", "x", "T2"), (None, "c", "y", None)]
+    w = accounts(spark, rows)
+    assert not branch_jobs.merge_double_accounts(w)
+    assert Counter(map(tuple, w.read("customer").collect())) == Counter(rows)
+    assert w.tables() == ["customer"]
+
+
+def test_merged_snapshot_has_one_of_its_rows_for_each_id(spark, small):
+    snapshot = {}
+    for r in model.load(small, "customer_snapshot"):
+        snapshot.setdefault(r["id"], []).append(tuple(r[c] for c in model.COLS))
+
+    def order(row):
+        return [(v is None, (v or "").encode()) for v in (row[3], row[1], row[2])]
+
+    want = Counter(min(rows, key=order) for rows in snapshot.values())
+    assert Counter(map(tuple, branch_jobs.without_double_accounts(spark, small).collect())) == want

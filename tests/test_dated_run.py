@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gatehouse.plans import customer as C
@@ -172,3 +175,32 @@ def test_a_run_stopped_before_its_first_logged_day_starts_from_the_seed(spark, s
         else:
             logs.append([(r["batch_date"], r["main_rows"]) for r in run.run(stats).orderBy("batch_date").collect()])
     assert logs[0] == logs[1]
+
+
+def test_expired_versions_are_gone_and_the_others_read_as_before(spark, small):
+    days = sorted(r[0] for r in C.changes(spark, small).select(C.DAY).distinct().collect())[24:36]  # over a month end
+    run, stats = C.new_run(spark, small, C.changes(spark, small).where(F.col(C.DAY).isin(days)))
+    run.run(stats)
+    results, mains = model.run(model.load(small, "customer_snapshot"), model.load(small, "customer_changes"), days)
+    published = [r["batch_date"] for r in results if r["outcome"] == "published"]
+    needed = [d for d in days if d >= days[-1] - dt.timedelta(2) or (d + dt.timedelta(1)).day == 1]
+    kept = {max((p for p in published if p <= d), default=None) for d in needed}
+    assert 1 < len(kept) < len(published)
+
+    got = sorted(tuple(r) for r in run.expire_versions(window=2).collect())
+    assert [r[1] for r in got] == [None, *published]
+    assert {r[1] for r in got if r[2]} == kept
+    assert all(r[3] == (len(mains[r[1]]) if r[2] else None) for r in got)
+    for day in needed:
+        assert rows(run.main_at(day)) == Counter(mains[day])
+    gone = next(d for d in published if d not in kept)
+    with pytest.raises(AnalysisException):
+        run.main_at(gone).count()
+    assert sorted(tuple(r) for r in run.expire_versions(window=2).collect()) == got
+    assert len(list(Path(run.path("warehouse/data/customer")).iterdir())) == len(kept - {None})  # rejected days' data went too
+
+    # A later process resumes from the log, without the first table, and deletes nothing that it didn't write.
+    again = DatedRun(spark, run.folder, C.TABLE, C.KEYS, C.SUITE, day=C.DAY)
+    again.run(stats)
+    assert rows(again.main_final()) == Counter(mains[days[-1]])
+    assert sorted(tuple(r) for r in again.expire_versions(window=0).collect()) == got
