@@ -67,6 +67,7 @@ DAY_LOG_SCHEMA = T.StructType(
         T.StructField("updated_rows", T.LongType()),
         T.StructField("changed_rows", T.LongType()),
         T.StructField("ambiguous_target_rows", T.LongType()),
+        T.StructField("removed_rows", T.LongType()),
         T.StructField("main_location", T.StringType()),
         T.StructField("report", T.ArrayType(REPORT_TYPE)),
     ]
@@ -115,6 +116,8 @@ class DatedRun:
         self._main_passed = False
         # Table folders this object wrote, the only ones it may delete.
         self._written: set[str] = set()
+        self._removals: DataFrame | None = None
+        self._removal_sizes: dict[dt.date, tuple[int, int]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -180,6 +183,27 @@ class DatedRun:
     def batch_of(self, day: dt.date) -> DataFrame:
         return self.batches().where(F.col(self.day) == F.lit(day))
 
+    def use_removals(self, removals: DataFrame) -> None:
+        """Delete the rows whose key ``removals`` names for a day from that day's staged table, after its upsert.
+
+        Repeated requests act once; null keys and keys not stored delete
+        nothing. A day with removals only is run too, with an empty batch.
+        """
+        named = removals.select(self.day, *self.keys).dropna().distinct()
+        if not _readable(self.spark, self.path("removals")):
+            named.write.partitionBy(self.day).parquet(self.path("removals"))
+        self._removals = self.spark.read.schema(named.schema).parquet(self.path("removals"))
+        width = sum((F.octet_length(F.col(f"`{k}`").cast("string")) for k in self.keys), F.lit(16))
+        sizes = self._removals.groupBy(self.day).agg(F.count("*"), F.sum(width)).collect()
+        self._removal_sizes = {day: (rows, size) for day, rows, size in sizes}
+
+    def removed_on(self, day: dt.date) -> DataFrame | None:
+        """The keys to delete on ``day``, None if there are none."""
+        if day not in self._removal_sizes:
+            return None
+        named = self._removals.where(F.col(self.day) == F.lit(day)).select(*self.keys)
+        return F.broadcast(named) if broadcast_fits(self.spark, *self._removal_sizes[day]) else named
+
     # -- log --------------------------------------------------------------------------
 
     def day_log(self) -> DataFrame:
@@ -218,7 +242,8 @@ class DatedRun:
     def run(self, day_stats: list[tuple], until: dt.date | None = None) -> DataFrame:
         """Process the days in ascending order, resuming after the last logged day."""
         finished = self.restore()
-        for day, rows, nbytes, repeated in sorted(day_stats):
+        have = {day for day, *_ in day_stats}
+        for day, rows, nbytes, repeated in sorted([*day_stats, *((d, 0, 0, 0) for d in self._removal_sizes if d not in have)]):
             if until is not None and day > until:
                 break
             if day in finished:
@@ -249,7 +274,7 @@ class DatedRun:
         result = stage_and_audit(
             self.wh, self.table, batch, branch, self.keys, self.suite,
             batch_rows=rows, batch_bytes=nbytes, may_be_ambiguous=repeated > 0,
-            main_passed=self._main_passed,
+            main_passed=self._main_passed, removed=self.removed_on(day),
         )
         if result.staged_location:
             self._written.add(result.staged_location)
@@ -277,6 +302,7 @@ class DatedRun:
             result.updated_rows if published else None,
             result.changed_rows if published else None,
             result.ambiguous_target_rows if outcome == MERGE_FAILED else None,
+            result.removed_rows,
             self._main_location,
             report,
         ))
@@ -376,7 +402,10 @@ class DatedRun:
             if row["outcome"] == REJECTED:  # main stayed as it was before the day
                 main = self.spark.read.schema(schema).parquet(row["main_location"])
                 batch = self.batch_of(row[0]).select(*schema.names)
-                tables = (upsert(main, batch, self.keys), batch, main)
+                staged, removed = upsert(main, batch, self.keys), self.removed_on(row[0])
+                if removed is not None:
+                    staged = staged.join(removed, self.keys, "left_anti")
+                tables = (staged, batch, main)
                 parts += [
                     t.select(F.lit(row[0]).alias(self.day), value, *[F.lit(int(p == q)).alias(q) for q in places])
                     for p, t in zip(places, tables, strict=True)
@@ -391,7 +420,7 @@ class DatedRun:
     def row_change_log(self) -> DataFrame:
         """Rows each published day added to and removed from main.
 
-        Only rows whose key is in the day's batch can differ (a batch row with
+        Only rows whose key is in the day's batch or removals can differ (a batch row with
         a null key matches nothing and is a plain addition), so each day's
         comparison is limited to them by a semi join on the batch's keys
         before the multiset difference. All days form one job.
@@ -404,7 +433,10 @@ class DatedRun:
             if row["outcome"] == PUBLISHED:
                 before = self.spark.read.schema(schema).parquet(previous)
                 after = self.spark.read.schema(schema).parquet(row["main_location"])
-                diff = upsert_diff(before, after, self.batch_of(row[0]).select(*columns), self.keys)
+                batch, removed = self.batch_of(row[0]).select(*columns), self.removed_on(row[0])
+                if removed is not None:
+                    batch = batch.unionByName(removed, allowMissingColumns=True)
+                diff = upsert_diff(before, after, batch, self.keys)
                 parts.append(diff.select(F.lit(row[0]).alias(self.day), *diff.columns))
             previous = row["main_location"]
         if not parts:

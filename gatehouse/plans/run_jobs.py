@@ -131,6 +131,13 @@ def expired_versions(spark: SparkSession, folder: str, window: int = 30) -> Data
     return run.expire_versions(window)
 
 
+def outcomes_with_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day's outcome when its customer removals are staged, audited and published with its changes."""
+    run, stats = C.new_run(spark, folder, C.changes(spark, folder))
+    run.use_removals(read_table(spark, folder, "customer_removals"))
+    return run.run(stats).select(C.DAY, "outcome", "failed_checks", "removed_rows", "main_rows")
+
+
 def main_history(spark: SparkSession, folder: str) -> DataFrame:
     """Main's version after every day of the dated run: version counts the publishes so far
     (0 is the starting table). The log has one row per day, so the running count is small."""

@@ -36,6 +36,7 @@ class StageResult:
     inserted_rows: int | None = None
     updated_rows: int | None = None
     changed_rows: int | None = None
+    removed_rows: int | None = None
     report: list = field(default_factory=list)
 
     @property
@@ -83,6 +84,7 @@ def stage_and_audit(
     fork_from: str = MAIN,
     may_be_ambiguous: bool = True,
     main_passed: bool = False,
+    removed: DataFrame | None = None,
 ) -> StageResult:
     """Stage ``batch`` on a new branch ``branch`` and audit the written table.
 
@@ -95,6 +97,9 @@ def stage_and_audit(
     from the batch, so a value outside the batch still occurs at most once,
     and the uniqueness checks then group only the written rows that hold a
     batch value; the report is the same as a full audit's.
+
+    ``removed`` holds distinct non-null keys whose rows are deleted after the
+    upsert and before the audit, rows that the batch just wrote included.
     """
     if wh.branch_exists(branch):
         if not replace_branch:
@@ -118,13 +123,20 @@ def stage_and_audit(
     obs = Observation("upsert")
     bucketing = wh.buckets.get(table)
     staged = upsert(target, batch, keys, broadcast_batch=small, with_outcome=True,
-                    insert_partitions=bucketing[0] if bucketing else None).observe(
+                    insert_partitions=bucketing[0] if bucketing else None)
+    gone = F.lit(False)
+    if removed is not None:
+        staged = staged.join(removed.select(*keys, F.lit(True).alias("__removed")), keys, "left")
+        gone = F.coalesce("__removed", gone)
+    staged = staged.select(*target.columns, "__outcome", gone.alias("__gone")).observe(
         obs,
-        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~F.col("__gone")).alias("rows"),
+        F.count_if("__gone").alias("removed"),
         F.count_if(F.col("__outcome") == "inserted").alias("inserted"),
         F.count_if(F.col("__outcome").isin("changed", "same")).alias("updated"),
         F.count_if(F.col("__outcome") == "changed").alias("changed"),
-    ).drop("__outcome")
+    )
+    staged = staged.where(~F.col("__gone")).select(*target.columns)
     location = wh.write(table, staged, branch)
     metrics = obs.get
     touched = {c: batch for c in batch.columns} if main_passed else None
@@ -140,6 +152,7 @@ def stage_and_audit(
         inserted_rows=int(metrics["inserted"]),
         updated_rows=int(metrics["updated"]),
         changed_rows=int(metrics["changed"]),
+        removed_rows=int(metrics["removed"]),
         report=report,
     )
 

@@ -204,3 +204,39 @@ def test_expired_versions_are_gone_and_the_others_read_as_before(spark, small):
     again.run(stats)
     assert rows(again.main_final()) == Counter(mains[days[-1]])
     assert sorted(tuple(r) for r in again.expire_versions(window=0).collect()) == got
+
+
+def test_removals_are_published_or_rejected_with_their_day(spark, small):
+    requests, changes = model.load(small, "customer_removals"), model.load(small, "customer_changes")
+    first = sorted({r["batch_date"] for r in changes})[:8]
+    # Made up for the test: a day with removals only, of a stored, a repeated, an unknown and a null id.
+    alone = dt.date(2023, 12, 31)
+    main = [tuple(r[c] for c in model.COLS) for r in model.load(small, "customer_snapshot")]
+    made_up = [(alone, main[0][0]), (alone, main[0][0]), (alone, -5), (alone, None)]
+    # And on every day the removal of a row that the day's batch has just written.
+    written = {r["batch_date"]: r["id"] for r in changes if r["batch_date"] in first}
+    named = made_up + list(written.items()) + [(r["batch_date"], r["id"]) for r in requests if r["batch_date"] in first]
+
+    run, stats = C.new_run(spark, small, C.changes(spark, small).where(F.col(C.DAY).isin(first)))
+    run.use_removals(spark.createDataFrame(named, "batch_date date, id bigint"))
+    got = [tuple(r) for r in run.run(stats).orderBy(C.DAY).select(C.DAY, "outcome", "failed_checks", "removed_rows", "main_rows").collect()]
+
+    want, moves = [], Counter()
+    for day in [alone, *first]:
+        batch = [tuple(r[c] for c in model.COLS) for r in changes if r["batch_date"] == day]
+        ids = {i for d, i in named if d == day and i is not None}
+        staged, ambiguous, *_ = model.upsert(main, batch)
+        if ambiguous:
+            want.append((day, "merge_failed", None, None, len(main)))
+            continue
+        left = [r for r in staged if r[0] not in ids]
+        failed = sum(n > 0 for _, n in model.audit(left))
+        if not failed:
+            added, taken = Counter(left) - Counter(main), Counter(main) - Counter(left)
+            moves.update((day, *r, side, n) for side, part in (("added", added), ("removed", taken)) for r, n in part.items())
+            main = left
+        want.append((day, "rejected" if failed else "published", failed, len(staged) - len(left), len(main)))
+    assert got == want
+    assert sum(r[3] or 0 for r in got) > len(first) / 2
+    assert rows(run.main_final()) == Counter(main)
+    assert rows(run.row_change_log().select(C.DAY, *model.COLS, "side", "copies")) == moves
