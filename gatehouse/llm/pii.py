@@ -67,7 +67,7 @@ KINDS = (
         "ip",
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         ".",
-        lambda v: F.rlike(v, F.lit(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.|$)){4}$")),
+        lambda v: F.rlike(v, F.lit(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.|$)){4}$")),
         0.6,
         r"\bip\b|address|host|server|login",
     ),

@@ -39,7 +39,8 @@ def test_spans_match_the_plain_patterns(spark):
     chance = random.Random(4)
     # Invented fragments that meet, overlap and break off in every way.
     parts = ["a@b.c", "_d@e.f", "@", ".", " ", "-", "4111 1111 1111 1111", "4111111111111111", "1.2.3.4", "256.1.1.1",
-             "0255.1.1.1", "+1 (555) 010-9999", "+", "(", "7", "12", "é", "\U0001f600", "", "", "x", "\n", "a@b"]
+             "0255.1.1.1", "10.0.0.1", "0.0.0.0", "1.2.3.00",
+             "+1 (555) 010-9999", "+", "(", "7", "12", "é", "\U0001f600", "", "", "x", "\n", "a@b"]
     texts = [(n, "".join(chance.choices(parts, k=chance.randrange(1, 14)))) for n in range(1500)] + odd_texts()
     found = find_pii(table(spark, texts)).collect()
     got = sorted(str([tuple(s)[:3] for s in r.spans if s.kind in PLAIN]) for r in found)
