@@ -40,6 +40,39 @@ def mod97(account: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), lambda rest, c: F.when(c == "", rest).otherwise(step(rest, c)))
 
 
+#: Countries by the length of their account numbers (ISO 13616, and countries that use the form without being listed there).
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def account_shapes() -> str:
+    """A pattern for account numbers of every country's length, written whole or in groups of four."""
+    shapes = []
+    for length, countries in ACCOUNT_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        tail = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        shapes.append(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{tail}")
+    return "|".join(shapes)
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data: what proposes it, what a text must hold to have any, what confirms it."""
@@ -89,9 +122,10 @@ KINDS = (
         0.7,
         "phone|tel|call|mobile|fax|whatsapp",
     ),
+    # The country's letters, two check digits and as many characters as its numbers have, in groups of four
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{account_shapes()})(?![A-Za-z0-9])",
         "",
         lambda v: mod97(v) == 1,
         0.9,

@@ -55,5 +55,17 @@ def test_accounts_need_a_right_remainder_and_context_raises_scores(spark):
     assert rows[1][0].score > rows[3][0].score
 
 
+def test_accounts_end_where_their_countrys_numbers_do(spark):
+    # The usual example account numbers of several countries, before made-up words.
+    accounts = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947",
+                "SE45 5000 0000 0583 9825 7466", "PL61 1090 1014 0000 0712 1981 2874", "GB82 WEST 1234 5698 7654 32",
+                "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "BE68539007547034", "DE89370400440532013000"]
+    after = ["", " Thanks", " EUR", " EUR 100", " BANK OF X", " 2024", ".", " DE89 3704 0044 0532 0130 00"]
+    texts = [a + b for a in accounts for b in after]
+    rows = {r.doc_id: r.spans for r in find_pii(table(spark, list(enumerate(texts)))).collect()}
+    found = [[texts[n][s.start : s.end] for s in rows[n] if s.kind == "iban"] for n in range(len(texts))]
+    assert found == [[a, b.strip()] if " DE" in b else [a] for a in accounts for b in after]
+
+
 def test_empty_table(spark):
     assert find_pii(table(spark, [])).count() == 0
