@@ -2,18 +2,20 @@
 
 An item leaks into a document if some part of the document is within an edit
 distance of a fifth of the item's words (lower-cased, without punctuation), that
-is, at least 0.8 alike. Leaks are searched in windows as long as the item:
+is, at least 0.8 alike. Long items are searched for in parts of bounded length:
+if a fifth of an item is edited at most, so is a fifth of one of its parts.
+Parts are searched for in windows as long as they are:
 
-1. An edit changes at most two word pairs, so a leak keeps more than half of an
-   item's pairs. Items and windows with too few of them are passed over; no leak
+1. An edit changes at most two word pairs, so a leak keeps more than half of a
+   part's pairs. Parts and windows with too few of them are passed over; no leak
    is lost by that.
-2. The CGK random walk embeds the other windows and the items: a walk reads
+2. The CGK random walk embeds the other windows and the parts: a walk reads
    words, and a random bit for each step and word says whether it moves on.
    Texts a few edits apart soon walk in step, so edit distance becomes Hamming
    distance.
-3. Bit-sampling LSH compares a few sampled steps at a time, repeated over
-   several walks until a leak at the largest distance is missed rarely.
-4. The exact edit distance decides each candidate.
+3. Bit-sampling LSH compares a few sampled steps at a time. Each length has as
+   many walks as find ``RECALL`` of its own parts after the most edits allowed.
+4. The exact edit distance of the whole item decides each candidate.
 
 The benchmark is the stated query set. It is sent to the executors in blocks of
 at most ``BLOCK`` items, each searched for in all documents.
@@ -37,8 +39,12 @@ BLOCK = 20_000
 EDITED = 0.2
 #: Items of fewer words are too short to tell from chance and are not searched for.
 LEAST_WORDS = 5
-#: Walks, sampled sets of steps for each, and steps in a set.
-WALKS, SAMPLES, STEPS = 6, 24, 4
+#: Words in a part of an item, at most.
+PART = 40
+#: Sampled sets of steps for each walk, and steps in a set.
+SAMPLES, STEPS = 24, 4
+#: Share of a length's parts that its walks find after the most edits allowed, the edited copies it is measured on, and walks at most.
+RECALL, TRIALS, WALKS = 0.99, 1000, 64
 
 
 def best_distance(item: np.ndarray, part: np.ndarray) -> int:
@@ -64,25 +70,30 @@ class Benchmark:
     """One block of items, ready to be searched for."""
 
     def __init__(self, items: list[tuple[int, str]], seed: int = 5):
-        words = [(i, plain_words(t)) for i, t in items]
-        words = sorted((i, w) for i, w in words if len(w) >= LEAST_WORDS)
+        words = sorted((i, w) for i, w in ((i, plain_words(t)) for i, t in items) if len(w) >= LEAST_WORDS)
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, ws in words for w in ws}), 1)}
         self.size = len(self.vocabulary) + 2  # 0: any other word; the last: past the end
         self.items = [(i, np.array([self.vocabulary[w] for w in ws])) for i, ws in words]
-        own = [np.unique(self.pair(w)) for _, w in self.items]
-        self.pairs, of_item = np.unique(np.concatenate([np.empty(0, np.int64), *own]), return_inverse=True)
+        self.parts = []  # item, its words before the part, the part
+        for k, (_, ids) in enumerate(self.items):
+            count = -(-len(ids) // PART)
+            cuts = [len(ids) * c // count for c in range(count + 1)]
+            self.parts += [(k, at, ids[at:end]) for at, end in zip(cuts, cuts[1:], strict=False)]
+        own = [np.unique(self.pair(w)) for *_, w in self.parts]
+        self.pairs, of_part = np.unique(np.concatenate([np.empty(0, np.int64), *own]), return_inverse=True)
         counts = np.array([len(p) for p in own], np.int64)
-        holders = np.repeat(np.arange(len(own)), counts)[np.argsort(of_item, kind="stable")]
-        self.holders = np.split(holders, np.cumsum(np.bincount(of_item))[:-1])
-        self.needed = counts - [2 * int(EDITED * len(w)) for _, w in self.items]
+        holders = np.repeat(np.arange(len(own)), counts)[np.argsort(of_part, kind="stable")]
+        self.holders = np.split(holders, np.cumsum(np.bincount(of_part))[:-1])
+        self.needed = counts - np.array([2 * int(EDITED * len(w)) for *_, w in self.parts], np.int64)
         self.random = np.random.default_rng(seed)
-        self.moves = self.random.integers(0, 2, (WALKS, 1024, self.size), np.uint8) if self.items else None
+        self.codes = self.random.integers(0, 2**64, self.size, np.uint64)
+        self.turns = self.random.integers(0, 2**63, (WALKS, 2 * PART), np.uint64) * np.uint64(2) + np.uint64(1)
         self.classes = {}
-        for n in sorted({len(w) for _, w in self.items}):
-            members = [k for k, (_, w) in enumerate(self.items) if len(w) == n]
-            steps = self.random.integers(0, 2 * n, (WALKS, SAMPLES, STEPS))
-            texts = np.stack([self.items[k][1] for k in members])
+        for n in sorted({len(w) for *_, w in self.parts}):
+            members = np.array([p for p, (*_, w) in enumerate(self.parts) if len(w) == n])
+            texts = np.stack([self.parts[p][2] for p in members])
             edits = int(EDITED * n)
+            steps = self.enough_steps(texts, edits)
             self.classes[n] = (edits, n - 1 - 2 * edits, members, steps, self.keys(texts, steps))
         self.widest = max((n + c[0] for n, c in self.classes.items()), default=0)
         self.fewest = min((c[1] for c in self.classes.values()), default=0)
@@ -90,26 +101,64 @@ class Benchmark:
     def pair(self, ids: np.ndarray) -> np.ndarray:
         return ids[:-1].astype(np.int64) * self.size + ids[1:]
 
-    def keys(self, texts: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        """LSH keys, by walk and sample, of texts of one length."""
-        count, n = texts.shape
+    def edited(self, text: np.ndarray, edits: int) -> np.ndarray:
+        """The text after random replacements, insertions and deletions, with other words after it, cut to its length."""
+        words = text.tolist()
+        for kind, place in zip(self.random.integers(0, 3, edits).tolist(), self.random.random(edits).tolist(), strict=True):
+            at = int(place * len(words))
+            words[at : at + (kind != 1)] = [0] * (kind != 2)
+        return np.array((words + [0] * edits)[: len(text)])
+
+    def enough_steps(self, texts: np.ndarray, edits: int) -> np.ndarray:
+        """Sampled steps (walk, sample, step) for texts of one length: as many walks as find ``RECALL`` of edited copies."""
+        steps = self.random.integers(0, 2 * texts.shape[1], (WALKS, SAMPLES, STEPS))
+        if not edits:
+            return steps[:1]
+        whole = texts[self.random.integers(0, len(texts), TRIALS)]
+        copies = np.stack([self.edited(t, edits) for t in whole])
+        missed, walks = np.ones(TRIALS, bool), 0
+        while walks < WALKS and missed.mean() > 1 - RECALL:
+            part = slice(walks, walks + 1)
+            missed &= ~(self.keys(whole, steps[part], walks) == self.keys(copies, steps[part], walks)).any(axis=0)
+            walks += 1
+        return steps[:walks]
+
+    def keys(self, texts: np.ndarray, steps: np.ndarray, first: int = 0) -> np.ndarray:
+        """LSH keys, by walk (from the ``first`` on) and sample, of texts of one length."""
+        (count, n), walks = texts.shape, len(steps)
         padded = np.concatenate((texts, np.full((count, 1), self.size - 1)), axis=1)
-        rows, walks = np.arange(count), np.arange(WALKS)[:, None]
-        at, read = np.zeros((WALKS, count), np.int64), np.empty((2 * n, WALKS, count), np.int64)
+        codes, rows = self.codes[padded], np.arange(count)
+        at, read = np.zeros((walks, count), np.int64), np.empty((2 * n, walks, count), np.int64)
         for step in range(2 * n):
             read[step] = padded[rows, at]
-            at = np.minimum(at + self.moves[walks, step % 1024, read[step]], n)
-        keys = np.zeros((WALKS, SAMPLES, count), np.int64)
+            moves = (codes[rows, at] * self.turns[first : first + walks, step, None]) >> np.uint64(63)
+            at = np.minimum(at + moves.astype(np.int64), n)
+        keys = np.zeros((walks, SAMPLES, count), np.int64)
         for k in range(STEPS):
-            keys = keys * 1_000_003 + read[steps[:, :, k], walks]
+            keys = keys * 1_000_003 + read[steps[:, :, k], np.arange(walks)[:, None]]
         return keys.reshape(-1, count)
 
     def leaks(self, text: str | None) -> list[tuple[int, int]]:
         """(item, edits) of each item that leaks into the text."""
         words = plain_words(text)
-        if not self.items or len(words) < LEAST_WORDS - 1:
-            return []
         ids = np.fromiter(map(self.vocabulary.get, words, [0] * len(words)), np.int64, len(words))
+        out = {}
+        for k, starts in self.candidates(ids).items():
+            item, wanted = self.items[k]
+            edits = int(EDITED * len(wanted))
+            reach = -len(wanted) - edits
+            for start in sorted(starts):
+                if start > reach:
+                    reach = start + edits // 2
+                    distance = best_distance(wanted, ids[max(0, start - edits) : max(0, reach + len(wanted) + edits)])
+                    if distance <= edits:
+                        out[item] = min(distance, out.get(item, distance))
+        return sorted(out.items())
+
+    def candidates(self, ids: np.ndarray) -> dict[int, set[int]]:
+        """Where items may begin in the text, judged by one of their parts."""
+        if not self.parts or len(ids) < LEAST_WORDS - 1:
+            return {}
         known = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
         pairs = ids[known] * self.size + ids[known + 1]
         places = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
@@ -118,37 +167,30 @@ class Benchmark:
         sums[known[found] + 1] = 1
         sums = np.cumsum(sums)
         if (sums[self.widest :] - sums[: -self.widest]).max() < self.fewest:
-            return []
-        held = np.concatenate([self.holders[p] for p in np.unique(places[found])])
-        possible = np.bincount(held, minlength=len(self.items)) >= self.needed
-        if not possible.any():
-            return []
-        # An item can begin before the text does, if its first words are cut off.
+            return {}
+        held = [self.holders[p] for p in np.unique(places[found])]
+        possible = np.bincount(np.concatenate([np.empty(0, np.int64), *held]), minlength=len(self.parts)) >= self.needed
+        # A part can begin before the text does, if its first words are cut off.
         lead = int(self.widest * EDITED) + 1
         ids = np.concatenate((np.zeros(lead, np.int64), ids, np.zeros(self.widest, np.int64)))
         sums = np.concatenate((np.zeros(lead, np.int64), sums, np.full(self.widest, sums[-1])))
-        out = {}
+        out: dict[int, set[int]] = {}
         for n, (edits, least, members, steps, wanted) in self.classes.items():
-            if not possible[members].any():
+            chosen = np.flatnonzero(possible[members])
+            if not len(chosen):
                 continue
             wide = n + edits
             starts = np.flatnonzero(sums[wide : len(ids)] - sums[: len(ids) - wide] >= least)
-            if len(starts):
-                windows = np.lib.stride_tricks.sliding_window_view(ids, n)
-                for i in range(0, len(starts), 4096):
-                    part = starts[i : i + 4096]
-                    keys = self.keys(windows[part], steps)
-                    for k, want in zip(members, wanted.T, strict=True):
-                        item, text_ids = self.items[k]
-                        end = 0
-                        for start in part[(keys == want[:, None]).any(axis=0)].tolist():
-                            if possible[k] and item not in out and start >= end:
-                                near = ids[max(0, start - edits) : start + n + 2 * edits]
-                                distance = best_distance(text_ids, near)
-                                if distance <= edits:
-                                    out[item] = distance
-                                end = start + max(1, edits // 2)
-        return sorted(out.items())
+            windows = np.lib.stride_tricks.sliding_window_view(ids, n)
+            for i in range(0, len(starts), 4096):
+                part = starts[i : i + 4096]
+                keys = self.keys(windows[part], steps)
+                for c in chosen.tolist():
+                    item, before, _ = self.parts[members[c]]
+                    hits = part[(keys == wanted[:, c, None]).any(axis=0)]
+                    if len(hits):
+                        out.setdefault(item, set()).update((hits - lead - before).tolist())
+        return out
 
 
 def blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Benchmark]:

@@ -96,6 +96,22 @@ def test_edited_benchmark_passages_are_found_and_clean_texts_are_not(spark):
     assert find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_long_passages_are_found_after_insertions_and_deletions(spark):
+    chance, items, texts = random.Random(10), [], []
+    for item in range(40):
+        told = words((200, 400, 700, 1000)[item % 4], 300 + item, 3000)
+        items.append((item, " ".join(told)))
+        for _ in range(len(told) // 5):
+            at, kind = chance.randrange(len(told)), chance.randrange(3)
+            told[at : at + (kind != 1)] = ["changed"] * (kind != 2)
+        texts.append((item, " ".join([*words(50, 800 + item, 3000), *told, *words(400, 900 + item, 3000)])))
+    texts += [(1000 + i, " ".join(words(1500, 2000 + i, 3000))) for i in range(20)]
+    found = find_leaks(table(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert not got - {(i, i) for i in range(40)}
+    assert len(got) >= 39
+
+
 @pytest.fixture(scope="module")
 def tokenizer() -> str:
     folder = os.environ.get("TOKENIZER_DIR")
