@@ -31,13 +31,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.llm.tables import plain_words
+from gatehouse.llm.tables import separate_words
 
 #: Items sent to the executors at a time.
 BLOCK = 20_000
 #: Share of an item's words that may be edited.
 EDITED = 0.2
-#: Items of fewer words are too short to tell from chance and are not searched for.
+#: Items of fewer words may have no edits; they are searched for as they are.
 LEAST_WORDS = 5
 #: Words in a part of an item, at most.
 PART = 40
@@ -66,14 +66,28 @@ def best_distance(item: np.ndarray, part: np.ndarray) -> int:
     return best
 
 
+def mixed(windows: np.ndarray) -> np.ndarray:
+    """One number for each row; rows that differ seldom share it."""
+    out = np.zeros(len(windows), np.int64)
+    for column in windows.T:
+        out = out * 1_000_003 + column
+    return out
+
+
 class Benchmark:
     """One block of items, ready to be searched for."""
 
     def __init__(self, items: list[tuple[int, str]], seed: int = 5):
-        words = sorted((i, w) for i, w in ((i, plain_words(t)) for i, t in items) if len(w) >= LEAST_WORDS)
+        words = sorted((i, w) for i, w in ((i, separate_words(t)) for i, t in items) if w)
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, ws in words for w in ws}), 1)}
         self.size = len(self.vocabulary) + 2  # 0: any other word; the last: past the end
-        self.items = [(i, np.array([self.vocabulary[w] for w in ws])) for i, ws in words]
+        coded = [(i, np.array([self.vocabulary[w] for w in ws])) for i, ws in words]
+        self.short: dict[int, dict[tuple, list[int]]] = {}
+        for i, ids in coded:
+            if len(ids) < LEAST_WORDS:
+                self.short.setdefault(len(ids), {}).setdefault(tuple(ids.tolist()), []).append(i)
+        self.hashes = {n: mixed(np.array(list(wanted))) for n, wanted in self.short.items()}
+        self.items = [(i, ids) for i, ids in coded if len(ids) >= LEAST_WORDS]
         self.parts = []  # item, its words before the part, the part
         for k, (_, ids) in enumerate(self.items):
             count = -(-len(ids) // PART)
@@ -140,9 +154,9 @@ class Benchmark:
 
     def leaks(self, text: str | None) -> list[tuple[int, int]]:
         """(item, edits) of each item that leaks into the text."""
-        words = plain_words(text)
+        words = separate_words(text)
         ids = np.fromiter(map(self.vocabulary.get, words, [0] * len(words)), np.int64, len(words))
-        out = {}
+        out = dict.fromkeys(self.short_items(ids), 0)
         for k, starts in self.candidates(ids).items():
             item, wanted = self.items[k]
             edits = int(EDITED * len(wanted))
@@ -155,6 +169,16 @@ class Benchmark:
                         out[item] = min(distance, out.get(item, distance))
         return sorted(out.items())
 
+    def short_items(self, ids: np.ndarray) -> set[int]:
+        """Items too short for edits that the text holds word for word."""
+        found = set()
+        for n, wanted in self.short.items():
+            if len(ids) >= n:
+                windows = np.lib.stride_tricks.sliding_window_view(ids, n)
+                for window in set(map(tuple, windows[np.isin(mixed(windows), self.hashes[n])].tolist())):
+                    found.update(wanted.get(window, ()))
+        return found
+
     def candidates(self, ids: np.ndarray) -> dict[int, set[int]]:
         """Where items may begin in the text, judged by one of their parts."""
         if not self.parts or len(ids) < LEAST_WORDS - 1:
@@ -214,8 +238,8 @@ def find_leaks(
 ) -> DataFrame:
     """(id_col, ``item_id``, ``edits``) for each benchmark item that leaks into a row of ``docs``.
 
-    Items of fewer than five words, without text or without an id are not
-    searched for. Null and empty texts have no leaks.
+    Items of fewer than five words leak only word for word. Items without a word
+    or without an id are not searched for. Null and empty texts have no leaks.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, item_id long, edits long"

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +48,32 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(BLANKS).split()
 
 
+#: Scripts written without spaces between words: Thai, Lao, Burmese, Khmer, Tai, Chinese and Japanese.
+UNSPACED = re.compile(
+    "[\u0e01-\u0e4e\u0e81-\u0ece\u1000-\u1049\u1050-\u109d\u1780-\u17d3\u1950-\u19df\u1a20-\u1a99\ua9e0-\ua9fe\uaa60-\uaa7f"
+    "\u3005-\u3007\u3021-\u3029\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u312f\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\uff66-\uff9d\U00020000-\U0003ffff]"
+)
+
+
+@cache
+def spaced(char: str) -> str:
+    """A space for punctuation, symbols, spaces and control characters; one on each side of a character that is a word."""
+    if unicodedata.category(char)[0] in "PSZ" or unicodedata.category(char) == "Cc":
+        return " "
+    return f" {char} " if UNSPACED.match(char) else char
+
+
+#: Characters outside ASCII that ``spaced`` may change.
+APART = re.compile(f"[{''.join(c for c in map(chr, range(0x80, 0x10000)) if spaced(c) != c)}\U00010000-\U0003ffff]")
+
+
+def separate_words(text: str | None) -> list[bytes]:
+    """Plain words, split at any script's punctuation too; each character of a script without spaces is a word."""
+    text = text or ""
+    return plain_words(text if text.isascii() else APART.sub(lambda m: spaced(m[0]), text))
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the ids that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))

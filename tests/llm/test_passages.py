@@ -85,13 +85,15 @@ def test_edited_benchmark_passages_are_found_and_clean_texts_are_not(spark):
             texts.append((len(texts), " ".join([*around[0], *told, *around[1]]).title()))
     texts += [(1000 + i, " ".join(words(300, 7000 + i))) for i in range(100)] + odd_texts()
     benchmark = spark.createDataFrame([*items, (90, None), (91, ""), (92, "one two"), (None, "no id")], "item_id long, text string")
+    want.add((4, 92))  # two of the odd texts say "one two"
     docs = table(spark, texts)
     got = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()}
+    assert (4, 92) in got
     assert not got - want
     assert len(got) >= 0.97 * len(want)
     kept = without_leaks(docs, benchmark)
     assert kept.columns == docs.columns
-    assert kept.count() == len(texts) - len({d for d, _ in got})
+    assert kept.count() == len(texts) - len({d for d, item in got if item != 92}) - 2
     assert without_leaks(docs, benchmark.limit(0)).count() == len(texts)
     assert find_leaks(docs.limit(0), benchmark).count() == 0
 
@@ -112,6 +114,16 @@ def test_long_passages_are_found_after_insertions_and_deletions(spark):
     assert len(got) >= 39
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up questions: Chinese, Japanese, Thai, and items too short for edits.
+    items = ["水在标准大气压下的沸点是多少摄氏度？", "日本で一番高い山は何ですか。", "เมืองหลวงของประเทศไทยคือเมืองอะไร", "To be, or", "北京", "—"]
+    texts = ["问：水在标准大气压下的沸点是几多摄氏度？答：一百。", "「日本で一番高い山は何ですか」と聞いた。", "ถาม เมืองหลวงของประเทศไทยคือเมืองอะไร",
+             "“to be—or not”", "to be and or", "我住在北京。", "京北", "北", "—", None]
+    found = find_leaks(table(spark, list(enumerate(texts))), spark.createDataFrame(enumerate(items), "item_id long, text string"))
+    got = {(r.doc_id, r.item_id, r.edits) for r in found.collect()}
+    assert got == {(0, 0, 2), (1, 1, 0), (2, 2, 0), (3, 3, 0), (5, 4, 0)}
+
+
 @pytest.fixture(scope="module")
 def tokenizer() -> str:
     folder = os.environ.get("TOKENIZER_DIR")
