@@ -31,6 +31,7 @@ import datetime as dt
 import hashlib
 from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,9 @@ DAY_LOG_SCHEMA = T.StructType(
         T.StructField("removed_rows", T.LongType()),
         T.StructField("main_location", T.StringType()),
         T.StructField("report", T.ArrayType(REPORT_TYPE)),
+        # Log rows before this one, and the last part of the feed that the batch was taken from (streams only).
+        T.StructField("step", T.LongType()),
+        T.StructField("through", T.LongType()),
     ]
 )
 
@@ -114,6 +118,7 @@ class DatedRun:
         # Whether main is a version that passed the suite (true after any publish;
         # the seed is unknown), which lets audits group only the batch's values.
         self._main_passed = False
+        self._steps = 0
         # Table folders this object wrote, the only ones it may delete.
         self._written: set[str] = set()
         self._removals: DataFrame | None = None
@@ -214,7 +219,9 @@ class DatedRun:
             return self.spark.createDataFrame([], DAY_LOG_SCHEMA)
 
     def _logged_days(self) -> list:
-        return sorted(self.day_log().select(self.day, "outcome", "main_location").collect(), key=lambda r: r[0])
+        """The log in the order the batches ran; a day may have further batches after later days."""
+        rows = self.day_log().select(self.day, "outcome", "main_location", "step", "through").collect()
+        return sorted(rows, key=lambda r: (-1 if r["step"] is None else r["step"], r[0]))
 
     def _append(self, rows: list, schema, name: str) -> None:
         if rows:
@@ -255,6 +262,7 @@ class DatedRun:
     def restore(self) -> set[dt.date]:
         """Point main at what the day log says it is, the seed before the first day; returns the logged days."""
         done = self._logged_days()
+        self._steps = len(done)
         if done:
             # Main's pointer is rebuilt from the log: the last logged location is main.
             last = done[-1]["main_location"]
@@ -268,7 +276,11 @@ class DatedRun:
             self._main_location, self._main_rows, self._main_passed = self._seed_location, None, False
         return {r[0] for r in done}
 
-    def run_day(self, day: dt.date, rows: int, nbytes: int, repeated: int = 1) -> str:
+    def parts_run(self) -> dict[dt.date, int | None]:
+        """The last part of the feed that each logged day's batches were taken from."""
+        return {r[0]: r["through"] for r in self._logged_days()}
+
+    def run_day(self, day: dt.date, rows: int, nbytes: int, repeated: int = 1, through: int | None = None) -> str:
         branch = branch_name(day, self.branch_prefix)
         batch = self.batch_of(day).drop(self.day)
         result = stage_and_audit(
@@ -305,7 +317,10 @@ class DatedRun:
             result.removed_rows,
             self._main_location,
             report,
+            self._steps,
+            through,
         ))
+        self._steps += 1
         self.flush()
         return outcome
 
@@ -343,11 +358,14 @@ class DatedRun:
         return target
 
     def main_at(self, day: dt.date) -> DataFrame:
-        """Main as it stood after ``day`` ran (the seed if no day up to it ran)."""
-        rows = [r for r in self._logged_days() if r[0] <= day]
-        location = rows[-1]["main_location"] if rows else self._seed_location
+        """Main as it stood after ``day`` ran and before any later day did (the seed if no day up to it ran)."""
+        location = self._location_at(self._logged_days(), day)
         return self.spark.read.schema(self.wh.read(self.table, MAIN).schema).parquet(location)
 
+    def _location_at(self, log: list, day: dt.date) -> str:
+        rows = list(takewhile(lambda r: r[0] <= day, log))
+        return rows[-1]["main_location"] if rows else self._seed_location
+
     def expire_versions(self, window: int = 30) -> DataFrame:
         """Delete the versions of main that no report needs, and what rejected days staged.
 
@@ -363,8 +381,9 @@ class DatedRun:
         versions = [(None, self._seed_location)]
         versions += [(r[0], r["main_location"]) for r in log if r["outcome"] == PUBLISHED]
         needed = {versions[-1][1]}
-        for day in report_days(log[0][0], log[-1][0], window) if log else []:
-            needed.add(versions[sum(published <= day for published, _ in versions[1:])][1])
+        days = [r[0] for r in log]
+        for day in report_days(min(days), max(days), window) if log else []:
+            needed.add(self._location_at(log, day))
         for location in sorted(self._written - needed):
             self._hadoop(location, lambda files, path: files.delete(path, True))
             self._written.remove(location)

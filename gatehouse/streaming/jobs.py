@@ -19,7 +19,7 @@ def gated_stream(spark: SparkSession, folder: str) -> GatedStream:
         run = DatedRun(spark, new_workspace(spark, "changes-stream"), C.TABLE, C.KEYS, C.SUITE, day=C.DAY)
         run.seed_main(C.snapshot(spark, folder))
         stream = GatedStream(spark, run, folder, "customer_changes.parquet", C.is_late())
-        stream.run_to_end()
+        stream.run_to_end(ended=True)
         _streams[key] = stream
     return _streams[key]
 
