@@ -2,9 +2,10 @@
 
 Each word has a log-odds score: how much likelier it is in toxic texts than in
 others. Counts are smoothed by a Dirichlet prior in proportion to the word's
-overall use, so rare words stay near zero; only words whose score is well above
-its own error are kept, and all others share one slightly negative score. One
-linear scan finds every maximal segment of positive total.
+overall use, so rare words stay near zero. Words whose score is above some of its
+own errors are kept, and all others share one slightly negative score; how many
+errors is chosen by cross-validation on the labelled texts. One linear scan finds
+every maximal segment of positive total.
 
 The best total in a clean text follows an extreme-value distribution, and
 ``size * words * exp(-decay * total)`` segments of a total or more are expected
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +29,10 @@ from gatehouse.llm.tables import labelled_sample, plain_words, stored
 
 #: Labelled documents learned from, at most.
 SAMPLE = 30_000
-#: Words kept, at most, and how many standard errors above zero their log-odds are.
-VOCABULARY, ERRORS = 50_000, 3.5
+#: Words kept, at most.
+VOCABULARY = 50_000
+#: How many standard errors above zero a kept word's log-odds are: the choices, and the folds that decide.
+ERRORS, FOLDS = (1.5, 2.0, 2.5, 3.0, 3.5), 3
 #: Documents' worth of prior counts.
 PRIOR = 200.0
 
@@ -71,8 +75,8 @@ class ToxicWords:
         return self.cut / (self.cut + self.expected(words))
 
 
-def learn_words(sample: DataFrame) -> ToxicWords:
-    """Word scores from ``sample`` (``text``, ``label``), which is bounded."""
+def learn_words(sample: DataFrame) -> list[ToxicWords]:
+    """Word scores from ``sample`` (``text``, ``label``), which is bounded: a model for each of ``ERRORS``."""
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,51 +90,82 @@ def learn_words(sample: DataFrame) -> ToxicWords:
     totals = sample.groupBy("label").count().collect()
     toxic, clean = (sum(r["count"] for r in totals if r["label"] == k) for k in (1, 0))
     if not toxic or not clean:
-        return ToxicWords({})
+        return [ToxicWords({}) for _ in ERRORS]
     counts = sample.mapInArrow(words, "word binary, label int").groupBy("word")
     counts = counts.agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c"))
     share = (F.col("t") + F.col("c")) / (toxic + clean) * PRIOR
     odds = [F.log((F.col(k) + share) / (n + PRIOR - F.col(k) - share + 0.5)) for k, n in (("t", toxic), ("c", clean))]
     error = F.sqrt(1 / (F.col("t") + share) + 1 / (F.col("c") + share))
     scored = counts.select("word", "t", "c", (odds[0] - odds[1]).alias("score"), error.alias("error"))
-    scored = scored.where(F.col("score") > ERRORS * F.col("error")).orderBy(F.desc(F.col("score") / F.col("error")), "word")
-    return ToxicWords({bytes(r["word"]): r["score"] for r in scored.limit(VOCABULARY).collect()})
+    scored = scored.withColumn("errors", F.col("score") / F.col("error")).where(F.col("errors") > min(ERRORS))
+    rows = scored.orderBy(F.desc("errors"), "word").limit(VOCABULARY).collect()
+    return [ToxicWords({bytes(r["word"]): r["score"] for r in rows if r["errors"] > least}) for least in ERRORS]
 
 
-def calibrate(model: ToxicWords, sample: DataFrame) -> ToxicWords:
-    """Fits the chance distribution on the sample's clean texts, and the cut on all of it."""
+def best_totals(models: list[ToxicWords], sample: DataFrame) -> pd.DataFrame:
+    """Each text's number of ``words``, ``label``, ``fold``, and best segment total by each model (0, 1, ...)."""
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [plain_words(t.as_py()) for t in batch.column(0)]
-            totals = [max((p[2] for p in model.passages(w)), default=0.0) for w in texts]
-            columns = [pa.array([len(w) for w in texts], pa.int64()), pa.array(totals, pa.float64()), batch.column(1)]
-            yield pa.RecordBatch.from_arrays(columns, ["words", "total", "label"])
+            totals = [[max((p[2] for p in m.passages(w)), default=0.0) for w in texts] for m in models]
+            columns = [pa.array([len(w) for w in texts], pa.int64()), batch.column(1), batch.column(2)]
+            columns += [pa.array(t, pa.float64()) for t in totals]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    rows = sample.mapInArrow(best, "words long, total double, label int").toPandas()
-    clean, toxic = rows[rows.label == 0], rows[rows.label == 1]
-    if clean.empty or toxic.empty:
+    names = ["words", "label", "fold", *map(str, range(len(models)))]
+    schema = "words long, label int, fold int" + "".join(f", `{n}` double" for n in range(len(models)))
+    return sample.select("text", "label", "fold").mapInArrow(best, schema).toPandas()
+
+
+def expected_by_chance(model: ToxicWords, words: pd.Series, total: pd.Series) -> np.ndarray:
+    return np.where(total > 0, model.size * words * np.exp(-model.decay * total), np.inf)
+
+
+def calibrate(model: ToxicWords, words: pd.Series, total: pd.Series, label: pd.Series) -> ToxicWords:
+    """Fits the chance distribution on the clean texts, and the cut on all."""
+    if label.nunique() < 2:
         return model
     # Totals of chance segments fall off exponentially; both parameters have closed estimates.
-    chance = clean.total[clean.total > 0]
+    chance = total[(label == 0) & (total > 0)]
     model.decay = float((len(chance) + 1) / (chance.sum() + 1))
-    model.size = float((len(chance) + 1) / (clean.words.sum() + 1))
-    expected = np.where(rows.total > 0, model.size * rows.words * np.exp(-model.decay * rows.total), np.inf)
+    model.size = float((len(chance) + 1) / (words[label == 0].sum() + 1))
+    expected = expected_by_chance(model, words, total)
     order = np.argsort(expected, kind="stable")
-    hits = np.cumsum(rows.label.to_numpy()[order])
-    right = 2 * hits / (np.arange(1, len(rows) + 1) + hits[-1])  # F1 if the texts so far are called toxic
+    hits = np.cumsum(label.to_numpy()[order])
+    right = 2 * hits / (np.arange(1, len(label) + 1) + hits[-1])  # F1 if the texts so far are called toxic
     right[np.isinf(expected[order])] = 0
     at = int(np.argmax(right))
-    after = expected[order][min(at + 1, len(rows) - 1)]
+    after = expected[order][min(at + 1, len(label) - 1)]
     here = max(float(expected[order][at]), 1e-300)
     model.cut = float(math.sqrt(here * after)) if np.isfinite(after) else here * 2
     return model
 
 
+def best_choice(sample: DataFrame) -> int:
+    """Which of ``ERRORS`` judges texts best (F1) that its model has not seen."""
+    hits, called, toxic = np.zeros((3, len(ERRORS)))
+    for fold in range(FOLDS):
+        models = learn_words(sample.where(F.col("fold") != fold))
+        rows = best_totals(models, sample)
+        seen, unseen = rows[rows.fold != fold], rows[rows.fold == fold]
+        for n, model in enumerate(models):
+            calibrate(model, seen.words, seen[str(n)], seen.label)
+            found = expected_by_chance(model, unseen.words, unseen[str(n)]) <= model.cut
+            hits[n] += (found & (unseen.label == 1)).sum()
+            called[n] += found.sum()
+            toxic[n] += unseen.label.sum()
+    return int(np.argmax(2 * hits / np.maximum(called + toxic, 1)))
+
+
 def learn(docs: DataFrame, labels: DataFrame, bound: int = SAMPLE) -> ToxicWords:
     """A model from at most ``bound`` documents labelled ``toxic`` 0 or 1, none of them held out."""
-    sample = stored(labelled_sample(docs, labels, "toxic", bound), "toxicity-sample")
-    return calibrate(learn_words(sample), sample)
+    sample = labelled_sample(docs, labels, "toxic", bound)
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
+    sample = stored(sample.withColumn("fold", fold), "toxicity-sample")
+    model = learn_words(sample)[best_choice(sample)]
+    rows = best_totals([model], sample)
+    return calibrate(model, rows.words, rows["0"], rows.label)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicWords, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

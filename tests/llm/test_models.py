@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,15 @@ def test_held_out_documents_are_judged_right(spark, medium, scores, label, least
     assert rows.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
+def test_toxic_texts_are_found_in_every_language(spark, medium):
+    folder = str(Path(medium).parent / "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").dropDuplicates(["doc_id"]).where("toxic = 1")
+    langs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").dropDuplicates(["doc_id"])
+    rows = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").join(langs, "doc_id")
+    found = {r.lang: r.found for r in rows.groupBy("lang").agg(F.avg("predicted").alias("found")).collect()}
+    assert len(found) > 1 and min(found.values()) >= 0.8
+
+
 def test_segments_match_the_definition():
     """Maximal segments: the best one, then the best ones of what lies on its sides."""
     chance = random.Random(5)
