@@ -223,6 +223,12 @@ class Warehouse:
 
     # -- branches ---------------------------------------------------------------------
 
+    def open_branch(self, branch: str) -> None:
+        """A new branch without tables, for a writer that attaches its own with :meth:`repoint`."""
+        if self.branch_exists(branch):
+            raise BranchError(f"branch {branch!r} already exists")
+        self._create_namespace(branch)
+
     def create_branch(self, branch: str, source: str = MAIN) -> bool:
         """Fork ``source`` into ``branch`` unless it exists; returns whether it was created.
 

@@ -40,9 +40,10 @@ def _memo_key(spark: SparkSession, *parts) -> tuple:
 
 def input_version(spark: SparkSession, folder: str) -> tuple:
     """Changes whenever a file of the snapshot or the change feed does, so that results kept for reuse are never stale."""
-    file = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
-    parts = (table(spark, folder).agg(F.count("*"), F.bit_xor(file)).first() for table in (snapshot, changes))
-    return tuple(tuple(part) for part in parts)
+    names = ("file_path", "file_modification_time", "file_size")
+    files = (table(spark, folder).select(*[f"_metadata.{n}" for n in names]).distinct() for table in (snapshot, changes))
+    # One value per file, so that equal values of a file's rows can't cancel out.
+    return tuple(tuple(f.agg(F.count("*"), F.bit_xor(F.xxhash64(*names))).first()) for f in files)
 
 
 def snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,39 +118,24 @@ def pick_day(spark: SparkSession, folder: str, rule: str) -> dt.date:
     return value
 
 
-def new_run(spark: SparkSession, folder: str, feed: DataFrame) -> tuple[DatedRun, list[tuple]]:
-    """A run of its own over ``feed`` with the snapshot as main, before its first day, and the days' statistics."""
+def new_run(spark: SparkSession, folder: str) -> DatedRun:
+    """A run of its own with the snapshot as main, before its first day."""
     run = DatedRun(spark, new_workspace(spark, "dated-run"), TABLE, KEYS, SUITE, day=DAY)
     run.seed_main(snapshot(spark, folder))
-    return run, run.lay_out_batches(feed)
+    return run
 
 
 def dated_run(
-    spark: SparkSession,
-    folder: str,
-    days: list[dt.date] | None = None,
-    on_time_only: bool = False,
-    until: dt.date | None = None,
+    spark: SparkSession, folder: str, days: list[dt.date] | None = None, until: dt.date | None = None
 ) -> DatedRun:
     """The dated run over ``folder``'s inputs (all days, or only ``days``), at least up to ``until``.
 
     Each day is run once per session and input files; later callers read its
     log, and a run that stopped at an earlier ``until`` goes on from there.
     """
-    key = _memo_key(spark, folder, input_version(spark, folder), "run", tuple(days) if days is not None else None, on_time_only)
-    if key in _memo:
-        run, stats, reached = _memo[key]
-        if reached is not None and (until is None or until > reached):
-            run.run(stats, until)
-            _memo[key] = run, stats, until
-        return run
-    feed = changes(spark, folder)
-    if on_time_only:
-        feed = feed.where(~is_late())
-    run, stats = new_run(spark, folder, feed)
-    if days is not None:
-        have = {d: (r, b, k) for d, r, b, k in stats}
-        stats = [(d, *have.get(d, (0, 0, 0))) for d in sorted(set(days))]
-    run.run(stats, until)
-    _memo[key] = run, stats, until
+    key = _memo_key(spark, folder, input_version(spark, folder), "run", tuple(days) if days is not None else None)
+    run, reached = _memo.get(key) or (new_run(spark, folder), dt.date.min)
+    if reached is not None and (until is None or until > reached):
+        run.run(changes(spark, folder), until=until, days=days)
+        _memo[key] = run, until
     return run

@@ -1,40 +1,40 @@
 """Daily batches through write-audit-publish, in date order.
 
-Each day is staged on its own branch ``<prefix>yyyyMMdd`` forked from the
-current main, audited, then published or discarded; a rejected day never stops
-later days, and main is written only by publishes.
-
-The run keeps a durable log next to its tables:
-
-* ``batches/``       the change feed laid out by day (one pass, no shuffle), so
-                     each day's read prunes to its own files;
-* ``log/days/``      one row per processed day: outcome, counts, the audit
-                     report, and main's location after the day. Published
-                     versions stay on disk until ``expire_versions``, so main's
-                     history can be read back, including the rows each publish
-                     added and removed;
+Each day gets its own branch ``<prefix>yyyyMMdd`` of the main that the days
+before it left. The rows it changes are written there, read back and audited,
+then published or discarded; a rejected day never stops later days.
+
+A day writes only the rows that it adds and takes away. Main is its last whole
+copy plus the changes published since, and is written whole again once
+``merge_after`` published days have gathered. All days that are due are worked
+out together (:mod:`gatehouse.operators.timeline`), so a backlog of half a year
+reads main a few times instead of twice a day.
+
+The run keeps its records in its folder:
+
+* ``log/days/``      one row per day run: outcome, counts and audit report;
+* ``log/stored/``    which folders hold main and its changes; others are ignored;
+* ``log/repeats/``   values that a rejected day's staged table repeats;
 * ``log/ambiguous/`` the keys that made a day's merge fail;
 * ``archive/``       the delivered rows of rejected days, by day.
 
-A run restarted on the same folder reads the day log, repoints main at the
-last logged location and continues with the first day not logged, so no day
-is skipped or applied twice.
-
-Per day the work is: one ambiguity check (only when the day's batch repeats a
-key), one write of the staged table, one audit of the written files, and one
-small log append; everything else is catalog metadata.
+The day log is the commit: rows written for days that it doesn't list count for
+nothing. So a run that stopped anywhere goes on with the first day not logged,
+and no day is skipped or applied twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 from functools import reduce
-from itertools import takewhile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -42,40 +42,22 @@ from pyspark.sql.pandas.types import to_arrow_type
 from gatehouse.catalog.warehouse import MAIN, Warehouse
 from gatehouse.functions.columns import BRANCH_PREFIX
 from gatehouse.operators.audit import Suite
-from gatehouse.operators.merge import ambiguous_keys, upsert, upsert_diff
-from gatehouse.plans.wap import MERGE_FAILED, PUBLISHED, REJECTED, broadcast_fits, finish, stage_and_audit
-
-REPORT_TYPE = T.StructType(
-    [
-        T.StructField("suite", T.StringType()),
-        T.StructField("check_index", T.IntegerType()),
-        T.StructField("check_type", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("success", T.BooleanType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("unexpected_count", T.LongType()),
-    ]
+from gatehouse.operators.merge import conform
+from gatehouse.operators.timeline import AMBIGUOUS, BEFORE, COPIES, STEP, Timeline, Totals, net, weighted
+from gatehouse.plans.wap import MERGE_FAILED, PUBLISHED, REJECTED, broadcast_fits
+
+REPORT = (
+    "array<struct<suite: string, check_index: int, check_type: string, column_name: string, "
+    "success: boolean, row_count: bigint, unexpected_count: bigint>>"
 )
-DAY_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_date", T.DateType()),
-        T.StructField("branch", T.StringType()),
-        T.StructField("batch_rows", T.LongType()),
-        T.StructField("outcome", T.StringType()),
-        T.StructField("failed_checks", T.LongType()),
-        T.StructField("main_rows", T.LongType()),
-        T.StructField("inserted_rows", T.LongType()),
-        T.StructField("updated_rows", T.LongType()),
-        T.StructField("changed_rows", T.LongType()),
-        T.StructField("ambiguous_target_rows", T.LongType()),
-        T.StructField("removed_rows", T.LongType()),
-        T.StructField("main_location", T.StringType()),
-        T.StructField("report", T.ArrayType(REPORT_TYPE)),
-        # Log rows before this one, and the last part of the feed that the batch was taken from (streams only).
-        T.StructField("step", T.LongType()),
-        T.StructField("through", T.LongType()),
-    ]
+# step counts the batches run before; through is the last part of the feed that the batch was taken from (streams only).
+DAY_LOG = (
+    "batch_date date, branch string, batch_rows bigint, outcome string, failed_checks bigint, main_rows bigint, "
+    "inserted_rows bigint, updated_rows bigint, changed_rows bigint, ambiguous_target_rows bigint, removed_rows bigint, "
+    f"report {REPORT}, step bigint, through bigint"
 )
+# kind: 'main' (main whole after the step), 'changes' (row changes of steps up to this one), 'deleted', or 'expired' (the step's version).
+STORED_LOG = "seq bigint, kind string, step bigint, location string"
 
 
 def branch_name(day: dt.date, prefix: str = BRANCH_PREFIX) -> str:
@@ -89,6 +71,20 @@ def report_days(first: dt.date, last: dt.date, window: int) -> list[dt.date]:
     return recent + [d for d in run if (d + dt.timedelta(1)).day == 1]
 
 
+class VersionExpired(LookupError):
+    """Main's version of that day was deleted by a clean-up."""
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, empty if nothing was ever written there. Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 @dataclass
 class DatedRun:
     """A dated run over one table, rooted at ``folder``."""
@@ -100,234 +96,309 @@ class DatedRun:
     suite: Suite
     day: str = "batch_date"
     branch_prefix: str = BRANCH_PREFIX
-    # Hash buckets of the table on its keys (None: unbucketed; Spark allows up to
-    # 100,000). With buckets, a batch too large to broadcast is the only side the
-    # upsert shuffles; some hundred MB a bucket is a good size.
-    buckets: int | None = None
+    # Published days after which main is written whole again.
+    merge_after: int = 30
 
     def __post_init__(self) -> None:
         self.folder = self.folder.rstrip("/")
-        # The catalog prefix follows from the folder, so a restarted run finds
-        # (or, with an in-memory catalog, rebuilds) the same branches.
+        # The catalog prefix follows from the folder, so a restarted run finds its branches.
         prefix = "gh" + hashlib.sha1(self.folder.encode()).hexdigest()[:10]
-        spec = {self.table: (self.buckets, list(self.keys))} if self.buckets else None
-        self.wh = Warehouse(self.spark, f"{self.folder}/warehouse", prefix=prefix, buckets=spec)
-        self._seed_location = self.path("seed")
-        self._main_location: str | None = None
-        self._main_rows: int | None = None
-        # Whether main is a version that passed the suite (true after any publish;
-        # the seed is unknown), which lets audits group only the batch's values.
-        self._main_passed = False
-        self._steps = 0
-        # Table folders this object wrote, the only ones it may delete.
+        self.wh = Warehouse(self.spark, f"{self.folder}/warehouse", prefix=prefix)
+        # Folders that this object wrote, the only ones it may delete.
         self._written: set[str] = set()
-        self._removals: DataFrame | None = None
-        self._removal_sizes: dict[dt.date, tuple[int, int]] = {}
+        self._log: list | None = None
+        self._stored: list | None = None
+        self._schema: T.StructType | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    # -- setup ------------------------------------------------------------------------
+    # -- records ----------------------------------------------------------------------
 
-    def seed_main(self, initial: DataFrame) -> None:
-        """Publish the initial contents of main (the table before the first day)."""
-        self.wh.write_files(self.table, initial, self._seed_location, cluster=True)
-        self._written.add(self._seed_location)
-        self.wh.repoint(self.table, MAIN, self._seed_location, initial.schema)
-        self._main_location = self._seed_location
-        self._main_rows = None
+    def day_log(self) -> DataFrame:
+        return read_written(self.spark, self.path("log/days"), DAY_LOG).withColumnRenamed("batch_date", self.day)
+
+    def days_run(self) -> list:
+        """The day log in the order the batches ran; a day may have further batches after later days."""
+        if self._log is None:
+            self._log = sorted(self.day_log().drop("report").collect(), key=lambda r: r["step"])
+        return self._log
+
+    def stored(self) -> list:
+        if self._stored is None:
+            self._stored = sorted(read_written(self.spark, self.path("log/stored"), STORED_LOG).collect())
+        return self._stored
+
+    def _append(self, rows: list[dict], schema: str, name: str) -> None:
+        """Add rows to a log as one file, so that all of them count or none."""
+        fields = self.spark.createDataFrame([], schema).schema
+        # An Arrow table becomes a local relation, which is written without a Python-serialised RDD.
+        arrays = {f.name: pa.array([r[f.name] for r in rows], to_arrow_type(f.dataType)) for f in fields}
+        self.spark.createDataFrame(pa.table(arrays), fields).coalesce(1).write.mode("append").parquet(self.path(f"log/{name}"))
+        self._log = self._stored = None
+
+    def _store(self, *entries: tuple[str, int, str | None]) -> None:
+        start = len(self.stored())
+        self._append([{"seq": start + n, "kind": kind, "step": step, "location": at}
+                      for n, (kind, step, at) in enumerate(entries)], STORED_LOG, "stored")
+
+    def _fresh(self, name: str) -> str:
+        location = self.path(f"{name}{uuid.uuid4().hex}")
+        self._written.add(location)
+        return location
+
+    def keep(self, df: DataFrame, label: str) -> DataFrame:
+        """``df`` written to the run's folder and read back, for steps that several jobs read."""
+        location = self._fresh(f"work/{label}-")
+        df.write.parquet(location)
+        return self.spark.read.schema(df.schema).parquet(location)
 
-    def day_stats(self, changes: DataFrame) -> list[tuple[dt.date, int, int, int]]:
-        """(day, rows, approx bytes, repeated keys) per day, from one aggregation.
+    def _hadoop(self, location: str, act):
+        """``act`` on the file system that holds ``location`` and on its path there."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        return act(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path)
 
-        A day whose batch repeats no key cannot make its merge ambiguous, so
-        its check is skipped; the byte count decides whether it is broadcast.
-        """
-        width = [
-            F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0))
-            for f in changes.schema.fields
-        ]
-        per_key = changes.where(F.col(self.day).isNotNull()).groupBy(self.day, *self.keys).agg(
-            F.count(F.lit(1)).alias("n"), F.sum(sum(width[1:], width[0]) + F.lit(16)).alias("bytes")
-        )
-        keyed = F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in self.keys))
-        stats = (
-            per_key.groupBy(self.day)
-            .agg(
-                F.sum("n").alias("rows"),
-                F.sum("bytes").alias("bytes"),
-                F.count_if(keyed & (F.col("n") > 1)).alias("repeated"),
-            )
-            .orderBy(self.day)
-            .collect()
-        )
-        return [(r[self.day], int(r["rows"]), int(r["bytes"] or 0), int(r["repeated"])) for r in stats]
+    def _delete(self, location: str) -> None:
+        self._hadoop(location, lambda files, path: files.delete(path, True))
 
-    def lay_out_batches(self, changes: DataFrame) -> list[tuple[dt.date, int, int, int]]:
-        """Write the change feed by day and return :meth:`day_stats`.
+    # -- main -------------------------------------------------------------------------
 
-        Rows are only sorted within their input split before the partitioned
-        write, so a heavy day is spread over many tasks instead of one.
-        """
-        stats = self.day_stats(changes)
-        dated = changes.where(F.col(self.day).isNotNull())
-        dated.sortWithinPartitions(self.day).write.partitionBy(self.day).parquet(self.path("batches"))
-        return stats
-
-    def batches(self) -> DataFrame:
-        # Listed once per run; each day's filter then prunes to its own partition.
-        if getattr(self, "_batches", None) is None:
-            self._batches = self.spark.read.parquet(self.path("batches"))
-        return self._batches
-
-    def use_batches(self, batches: DataFrame) -> None:
-        """Take day batches from ``batches`` (rows with a ``day`` column) instead
-        of the laid-out change feed, e.g. rows a stream has stored so far."""
-        self._batches = batches
-
-    def batch_of(self, day: dt.date) -> DataFrame:
-        return self.batches().where(F.col(self.day) == F.lit(day))
-
-    def use_removals(self, removals: DataFrame) -> None:
-        """Delete the rows whose key ``removals`` names for a day from that day's staged table, after its upsert.
-
-        Repeated requests act once; null keys and keys not stored delete
-        nothing. A day with removals only is run too, with an empty batch.
-        """
-        named = removals.select(self.day, *self.keys).dropna().distinct()
-        if not _readable(self.spark, self.path("removals")):
-            named.write.partitionBy(self.day).parquet(self.path("removals"))
-        self._removals = self.spark.read.schema(named.schema).parquet(self.path("removals"))
-        width = sum((F.octet_length(F.col(f"`{k}`").cast("string")) for k in self.keys), F.lit(16))
-        sizes = self._removals.groupBy(self.day).agg(F.count("*"), F.sum(width)).collect()
-        self._removal_sizes = {day: (rows, size) for day, rows, size in sizes}
-
-    def removed_on(self, day: dt.date) -> DataFrame | None:
-        """The keys to delete on ``day``, None if there are none."""
-        if day not in self._removal_sizes:
-            return None
-        named = self._removals.where(F.col(self.day) == F.lit(day)).select(*self.keys)
-        return F.broadcast(named) if broadcast_fits(self.spark, *self._removal_sizes[day]) else named
-
-    # -- log --------------------------------------------------------------------------
+    def seed_main(self, initial: DataFrame) -> None:
+        """Publish the initial contents of main (the table before the first day)."""
+        self._publish_whole(initial, BEFORE)
+
+    def seeded(self) -> bool:
+        return bool(self.stored())
+
+    def _publish_whole(self, table: DataFrame, step: int) -> str:
+        location = self._fresh("main/")
+        self.wh.write_files(self.table, table, location)
+        self._store(("main", step, location))
+        self.wh.repoint(self.table, MAIN, location, table.schema)
+        return location
+
+    def _places(self, kind: str) -> list[tuple[int, str]]:
+        deleted = {r["location"] for r in self.stored() if r["kind"] == "deleted"}
+        return [(r["step"], r["location"]) for r in self.stored() if r["kind"] == kind and r["location"] not in deleted]
+
+    def schema(self, *more: str) -> T.StructType:
+        """Main's columns, then ``more`` columns of type bigint."""
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(max(self._places("main"))[1]).schema
+        return T.StructType([*self._schema.fields, *[T.StructField(c, T.LongType()) for c in more]])
+
+    def _published(self, first: int, last: int | None = None) -> list[int]:
+        """The published steps after ``first``, up to ``last``."""
+        return [r["step"] for r in self.days_run()
+                if r["outcome"] == PUBLISHED and r["step"] > first and (last is None or r["step"] <= last)]
+
+    def _changes(self, steps: list[int]) -> DataFrame:
+        """(``__step``, main's columns, ``__copies``): the rows that these steps added, and took away (below 0)."""
+        schema = self.schema(COPIES, STEP)
+        places = [at for last, at in self._places("changes") if steps and last >= steps[0]]
+        if not places:
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(schema).option("basePath", self.path("changes")).parquet(*places)
+        return stored.where(F.col(STEP).isin(steps)).select(schema.names)
+
+    def _main_parts(self, step: int | None = None) -> tuple[DataFrame, list[int]]:
+        """Main's last whole copy up to ``step``, and the steps published since."""
+        base, location = max((s, n, at) for n, (s, at) in enumerate(self._places("main")) if step is None or s <= step)[::2]
+        return self.spark.read.schema(self.schema()).parquet(location), self._published(base, step)
+
+    def _main_rows(self) -> DataFrame:
+        """Main's rows with ``__copies``, not yet net of the changes that took rows away."""
+        whole, steps = self._main_parts()
+        return weighted(whole).unionByName(self._changes(steps).drop(STEP)) if steps else weighted(whole)
+
+    def _main(self, step: int | None = None) -> DataFrame:
+        """Main after ``step``; only rows whose key changed since its whole copy are grouped."""
+        whole, steps = self._main_parts(step)
+        if not steps:
+            return whole
+        changes = self._changes(steps).drop(STEP)
+        touched = changes.select(*self.keys).distinct()
+        moved = net(weighted(whole.join(touched, self.keys, "left_semi")).unionByName(changes), whole.columns)
+        copies = F.explode(F.sequence(F.lit(1), F.col(COPIES)))
+        kept = whole.join(touched, self.keys, "left_anti").select(whole.columns)
+        return kept.unionByName(moved.select(*whole.columns, copies.alias("n")).drop("n"))
 
-    def day_log(self) -> DataFrame:
-        self.flush()
-        try:
-            return self.spark.read.schema(DAY_LOG_SCHEMA).parquet(self.path("log/days"))
-        except Exception:
-            return self.spark.createDataFrame([], DAY_LOG_SCHEMA)
-
-    def _logged_days(self) -> list:
-        """The log in the order the batches ran; a day may have further batches after later days."""
-        rows = self.day_log().select(self.day, "outcome", "main_location", "step", "through").collect()
-        return sorted(rows, key=lambda r: (-1 if r["step"] is None else r["step"], r[0]))
-
-    def _append(self, rows: list, schema, name: str) -> None:
-        if rows:
-            # An Arrow table becomes a local relation, which is written without a Python-serialised RDD.
-            columns = dict(zip(schema.names, zip(*rows, strict=True), strict=True))
-            arrays = {f.name: pa.array(columns[f.name], to_arrow_type(f.dataType)) for f in schema.fields}
-            self.spark.createDataFrame(pa.table(arrays), schema).coalesce(1).write.mode("append").parquet(
-                self.path(f"log/{name}")
-            )
-
-    def flush(self) -> None:
-        """Write the finished day to the day log.
-
-        The day log is the run's commit record: a restart rewinds main to the
-        last logged location and redoes the days after it, so no day is applied
-        twice.
-        """
-        pending = getattr(self, "_pending", None)
-        if pending:
-            self._append(pending, DAY_LOG_SCHEMA, "days")
-            self._pending = []
+    def main_final(self) -> DataFrame:
+        """Main after the last day."""
+        return self._main()
 
-    # -- the run ----------------------------------------------------------------------
+    def main_at(self, day: dt.date) -> DataFrame:
+        """Main as it stood after ``day`` ran and before any later day did (the seed if no day up to it ran)."""
+        return self._main(self._version(self._version_at(day)))
 
-    def run(self, day_stats: list[tuple], until: dt.date | None = None) -> DataFrame:
-        """Process the days in ascending order, resuming after the last logged day."""
-        finished = self.restore()
-        have = {day for day, *_ in day_stats}
-        for day, rows, nbytes, repeated in sorted([*day_stats, *((d, 0, 0, 0) for d in self._removal_sizes if d not in have)]):
-            if until is not None and day > until:
+    def _version_at(self, day: dt.date) -> int:
+        """The step that published main as of ``day``."""
+        version = BEFORE
+        for row in self.days_run():
+            if row[0] > day:
                 break
-            if day in finished:
-                continue
-            self.run_day(day, rows, nbytes, repeated)
-        self.flush()
-        return self.day_log()
+            version = row["step"] if row["outcome"] == PUBLISHED else version
+        return version
+
+    def _version(self, step: int) -> int:
+        if any(r["kind"] == "expired" and r["step"] == step for r in self.stored()):
+            raise VersionExpired(f"main after batch {step} was deleted")
+        return step
+
+    def merge(self) -> DataFrame:
+        """Main, written whole and shown by the catalog's table; does nothing if it is whole already."""
+        whole, steps = self._main_parts()
+        if steps:
+            self._publish_whole(self._main(), steps[-1])
+        return self.wh.read(self.table, MAIN)
+
+    # -- the run ----------------------------------------------------------------------
 
-    def restore(self) -> set[dt.date]:
-        """Point main at what the day log says it is, the seed before the first day; returns the logged days."""
-        done = self._logged_days()
-        self._steps = len(done)
-        if done:
-            # Main's pointer is rebuilt from the log: the last logged location is main.
-            last = done[-1]["main_location"]
-            self.wh.repoint(self.table, MAIN, last, self.spark.read.parquet(last).schema)
-            self._main_location = last
-            self._main_rows = None
-            self._main_passed = any(r["outcome"] == PUBLISHED for r in done)
-        else:
-            # A run stopped before its first logged day may have moved main already.
-            self.wh.repoint(self.table, MAIN, self._seed_location, self.spark.read.parquet(self._seed_location).schema)
-            self._main_location, self._main_rows, self._main_passed = self._seed_location, None, False
-        return {r[0] for r in done}
+    def run(
+        self, changes: DataFrame, removals: DataFrame | None = None, until: dt.date | None = None,
+        days: Iterable[dt.date] | None = None,
+    ) -> DataFrame:
+        """Run the days of ``changes`` that were not run yet, in ascending order; returns the day log.
+
+        ``until`` is the last day to run. ``days`` names the days to run instead,
+        those without changes too. ``removals`` names keys by day whose rows are
+        deleted from that day's staged table, after its upsert: repeated requests
+        act once, null keys and keys not stored delete nothing, and a day with
+        removals only is run with an empty batch.
+        """
+        if days is None:
+            days = {r[0] for t in (changes, removals) if t is not None for r in t.select(self.day).distinct().collect()}
+        done = {r[0] for r in self.days_run()}
+        due = sorted(d for d in days if d is not None and d not in done and (until is None or d <= until))
+        self.run_batches(changes, due, removals)
+        return self.day_log()
 
     def parts_run(self) -> dict[dt.date, int | None]:
         """The last part of the feed that each logged day's batches were taken from."""
-        return {r[0]: r["through"] for r in self._logged_days()}
-
-    def run_day(self, day: dt.date, rows: int, nbytes: int, repeated: int = 1, through: int | None = None) -> str:
-        branch = branch_name(day, self.branch_prefix)
-        batch = self.batch_of(day).drop(self.day)
-        result = stage_and_audit(
-            self.wh, self.table, batch, branch, self.keys, self.suite,
-            batch_rows=rows, batch_bytes=nbytes, may_be_ambiguous=repeated > 0,
-            main_passed=self._main_passed, removed=self.removed_on(day),
-        )
-        if result.staged_location:
-            self._written.add(result.staged_location)
-        if result.outcome == MERGE_FAILED:
-            target = self.wh.read(self.table, branch)
-            (
-                ambiguous_keys(target, batch, self.keys, broadcast_batch=broadcast_fits(self.spark, rows, nbytes))
-                .withColumn(self.day, F.lit(day))
-                .write.mode("append")
-                .parquet(self.path("log/ambiguous"))
-            )
-        main_rows = self._current_main_rows()
-        outcome = finish(self.wh, result)
-        published = outcome == PUBLISHED
-        if published:
-            main_rows = result.staged_rows
-            self._main_location = result.staged_location
-            self._main_passed = True
-        self._main_rows = main_rows
-        report = [{f.name: r[f.name] for f in REPORT_TYPE.fields} for r in result.report]
-        self._pending = getattr(self, "_pending", None) or []
-        self._pending.append((
-            day, branch, rows, outcome, result.failed_checks, main_rows,
-            result.inserted_rows if published else None,
-            result.updated_rows if published else None,
-            result.changed_rows if published else None,
-            result.ambiguous_target_rows if outcome == MERGE_FAILED else None,
-            result.removed_rows,
-            self._main_location,
-            report,
-            self._steps,
-            through,
-        ))
-        self._steps += 1
-        self.flush()
-        return outcome
-
-    def _current_main_rows(self) -> int:
-        if self._main_rows is None:
-            self._main_rows = self.wh.read(self.table, MAIN).count()
-        return self._main_rows
+        return {r[0]: r["through"] for r in self.days_run()}
+
+    def run_batches(
+        self, changes: DataFrame, days: list[dt.date], removals: DataFrame | None = None, through: int | None = None
+    ) -> None:
+        """Stage, audit and publish or reject the batches of ``days``, in that order; days run before get a further batch."""
+        if not days:
+            return
+        log = self.days_run()
+        self.wh.repoint(self.table, MAIN, max(self._places("main"))[1], self.schema())  # a new session's catalog follows the log
+        steps = {day: len(log) + n for n, day in enumerate(days)}
+        step_of = self.spark.createDataFrame(list(steps.items()), f"__day date, {STEP} bigint")
+
+        def stepped(rows: DataFrame) -> DataFrame:
+            return rows.join(F.broadcast(step_of), F.col(f"`{self.day}`") == F.col("__day")).drop("__day")
+
+        batches = conform(stepped(changes), self.schema(STEP))
+        if removals is not None:
+            removals = stepped(removals).select(STEP, *self.keys).dropna().distinct()
+        before = set(self._written)
+        batches = self.keep(batches, "batches")
+        sizes = self._sizes(batches)
+        small = broadcast_fits(self.spark, sum(r for r, _ in sizes.values()), sum(b for _, b in sizes.values()))
+        line = Timeline(self._main_rows(), batches, self.keys, self.suite, self.keep, removals, small)
+        start = self._start(line)
+        self._run_steps(line, start, steps, {s: r for s, (r, _) in sizes.items()}, through)
+        for location in self._written - before:
+            if location.startswith(self.path("work/")):
+                self._delete(location)
+                self._written.remove(location)
+        if len(self._main_parts()[1]) >= self.merge_after:
+            self.merge()
+
+    def _sizes(self, batches: DataFrame) -> dict[int, tuple[int, int]]:
+        """(rows, approximate bytes) of each step's batch."""
+        width = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in batches.columns), F.lit(16))
+        return {step: (rows, size) for step, rows, size in batches.groupBy(STEP).agg(F.count("*"), F.sum(width)).collect()}
+
+    def _start(self, line: Timeline) -> Totals:
+        """Main's audit figures; a main that some day published has no faults to count."""
+        log = self.days_run()
+        if any(r["outcome"] == PUBLISHED for r in log):
+            return Totals(log[-1]["main_rows"], (0,) * len(line.not_null), (0,) * len(line.unique))
+        return line.totals()
+
+    def _run_steps(self, line: Timeline, start: Totals, steps: dict[dt.date, int], batch_rows: dict[int, int], through: int | None) -> None:
+        order = list(steps.values())
+        published = line.settle(order, start) if len(order) > 1 else set(order)
+        while True:
+            events = line.keep(line.events(published), "events")
+            staged, location = self._stage(line.changes(events))
+            effects = line.effects(events, staged, published)
+            figures = line.outcomes(effects, order, start, published)
+            passed = {s for s, f in figures.items() if f and line.passes(f)}
+            if passed - {order[-1]} == published - {order[-1]}:
+                break
+            published = passed  # the written rows decide, whatever was expected
+        branches = {day: branch_name(day, self.branch_prefix) for day in steps}
+        for day, step in steps.items():
+            self._open_branch(branches[day], f"{location}/{STEP}={step}" if figures[step] else None)
+        rows, main_rows = [], start.rows
+        for day, step in steps.items():
+            effect, figure = effects.get(step, line.empty_effect()), figures[step]
+            outcome = MERGE_FAILED if figure is None else PUBLISHED if step in passed else REJECTED
+            counts = asdict(effect)
+            if outcome == PUBLISHED:
+                main_rows = figure.rows
+            report = line.report(figure) if figure else []
+            rows.append({
+                "batch_date": day, "branch": branches[day], "batch_rows": batch_rows.get(step, 0), "outcome": outcome,
+                "failed_checks": sum(not r["success"] for r in report) if figure else None, "main_rows": main_rows,
+                **{f"{c}_rows": counts[c] if outcome == PUBLISHED else None for c in ("inserted", "updated", "changed")},
+                "ambiguous_target_rows": None if figure else effect.ambiguous_rows,
+                "removed_rows": effect.removed if figure else None,
+                "report": report, "step": step, "through": through,
+            })
+        self._explain(line, events, staged, published, rows, start)
+        self._store(("changes", order[-1], location))
+        self._append(rows, DAY_LOG, "days")  # this publishes the days that passed
+        for row in rows:
+            self.wh.discard(row["branch"])
+            if row["outcome"] == REJECTED:
+                self._delete(f"{location}/{STEP}={row['step']}")
+
+    def _stage(self, changes: DataFrame) -> tuple[DataFrame, str]:
+        """Write each step's changed rows to a folder of its own and read them back; a large step fills several files."""
+        location = self._fresh("changes/run=")
+        changes.repartitionByRange(STEP, *self.keys).write.partitionBy(STEP).parquet(location)
+        return self.spark.read.schema(self.schema(COPIES, STEP)).parquet(location), location
+
+    def _open_branch(self, branch: str, location: str | None) -> None:
+        """A branch of main that holds the day's staged changes as its table ``<table>_changes``."""
+        if self.wh.branch_exists(branch):  # left by a run that stopped
+            self.wh.discard(branch)
+        self.wh.open_branch(branch)
+        if location:
+            self.wh.repoint(f"{self.table}_changes", branch, location, self.schema(COPIES))
+
+    def _explain(self, line: Timeline, events: DataFrame, staged: DataFrame, published: set[int], rows: list[dict], start: Totals) -> None:
+        """Record why days were not published: ambiguous keys and repeated values."""
+        day_of = {outcome: [(r["step"], r["batch_date"]) for r in rows if r["outcome"] == outcome] for outcome in (MERGE_FAILED, REJECTED)}
+        if failed := day_of[MERGE_FAILED]:
+            days = self.spark.createDataFrame(failed, f"{STEP} bigint, `{self.day}` date")
+            keys = events.where(AMBIGUOUS).join(F.broadcast(days), STEP)
+            keys = keys.select(*self.keys, F.col("m").alias("batch_rows"), F.col("held").alias("target_rows"), self.day)
+            keys.write.mode("append").parquet(self.path("log/ambiguous"))
+        if not (rejected := day_of[REJECTED]) or not line.unique:
+            return
+        days = F.broadcast(self.spark.createDataFrame(rejected, f"{STEP} bigint, `{self.day}` date"))
+        counts = line.value_counts(staged, published).join(days, STEP)
+        stuck = [r for r in rejected if not published or r[0] < min(published)] if any(start.repeats) else []
+        for k, column in enumerate(line.unique):
+            found = counts.where(F.col("k") == k).select(STEP, self.day, "v", "before", "staged")
+            if stuck:  # values that main repeated from the start and the day didn't touch
+                kept = line.repeated(column).select(
+                    F.explode(F.array(*[F.struct(F.lit(s).cast("bigint").alias(STEP), F.lit(d).alias(self.day)) for s, d in stuck])).alias("at"),
+                    F.col("v").cast("string").alias("v"), F.col(COPIES).alias("before"), F.col(COPIES).alias("staged"))
+                kept = kept.select("at.*", "v", "before", "staged")
+                found = found.unionByName(kept.join(found, [STEP, "v"], "left_anti").select(found.columns))
+            batch = line.entries.where(F.col(STEP) != BEFORE).groupBy(STEP, F.col(f"`{column}`").cast("string").alias("v")).agg(F.sum(COPIES).alias("n"))
+            found = found.where("staged > 1").join(batch, [STEP, "v"], "left").select(
+                self.day, F.lit(column).alias("column_name"), "v", F.col("staged").alias("staged_rows"),
+                F.coalesce("n", F.lit(0)).cast("bigint").alias("batch_rows"), F.col("before").alias("main_rows"), STEP)
+            found.write.mode("append").parquet(self.path("log/repeats"))
 
     # -- afterwards -------------------------------------------------------------------
 
@@ -335,18 +406,14 @@ class DatedRun:
         """The audit report of every staged day, one row per check."""
         return self.day_log().select(self.day, F.inline("report"))
 
-    def ambiguous_log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path("log/ambiguous"))
-        except Exception:
-            return None
+    def ambiguous_log(self) -> DataFrame:
+        """The keys that made a day's merge fail, with their rows in the batch and in main."""
+        keys = ", ".join(f"`{k}` {self.schema()[k].dataType.simpleString()}" for k in self.keys)
+        return read_written(self.spark, self.path("log/ambiguous"), f"{keys}, batch_rows bigint, target_rows bigint, `{self.day}` date").distinct()
 
     def archive_rejected(self, changes: DataFrame) -> str:
         """Copy the delivered rows of every rejected or merge-failed day, by day."""
-        rejected = [
-            r[0] for r in self.day_log().where(F.col("outcome").isin(REJECTED, MERGE_FAILED))
-            .select(self.day).collect()
-        ]
+        rejected = [r[0] for r in self.days_run() if r["outcome"] in (REJECTED, MERGE_FAILED)]
         target = self.path("archive")
         (
             changes.where(F.col(self.day).isin(rejected))
@@ -357,127 +424,108 @@ class DatedRun:
         )
         return target
 
-    def main_at(self, day: dt.date) -> DataFrame:
-        """Main as it stood after ``day`` ran and before any later day did (the seed if no day up to it ran)."""
-        location = self._location_at(self._logged_days(), day)
-        return self.spark.read.schema(self.wh.read(self.table, MAIN).schema).parquet(location)
+    def staged_repeats(self, column: str) -> DataFrame:
+        """(day, ``column``, staged_rows, batch_rows, main_rows) of each value that a rejected day's staged table repeats.
 
-    def _location_at(self, log: list, day: dt.date) -> str:
-        rows = list(takewhile(lambda r: r[0] <= day, log))
-        return rows[-1]["main_location"] if rows else self._seed_location
+        They were recorded when the day was audited. Published days passed the
+        audit and days whose merge failed staged nothing.
+        """
+        schema = (f"`{self.day}` date, column_name string, v string, staged_rows bigint, batch_rows bigint, "
+                  f"main_rows bigint, {STEP} bigint")
+        steps = [r["step"] for r in self.days_run() if r["outcome"] == REJECTED]
+        found = read_written(self.spark, self.path("log/repeats"), schema)
+        found = found.where((F.col("column_name") == column) & F.col(STEP).isin(steps)).dropDuplicates([STEP, "v"])
+        value = F.col("v").cast(self.schema()[column].dataType).alias(column)
+        return found.select(self.day, value, "staged_rows", "batch_rows", "main_rows")
+
+    def row_change_log(self) -> DataFrame:
+        """Rows each published day added to and removed from main, as they were staged.
+
+        After :meth:`expire_versions` a kept version's day also has the changes of the versions deleted before it.
+        """
+        published = [(r["step"], r[0]) for r in self.days_run() if r["outcome"] == PUBLISHED]
+        days = self.spark.createDataFrame(published, f"{STEP} bigint, `{self.day}` date")
+        changes = self._changes([s for s, _ in published]).join(F.broadcast(days), STEP)
+        side = F.when(F.col(COPIES) > 0, F.lit("added")).otherwise(F.lit("removed")).alias("side")
+        return changes.select(self.day, *self.schema().names, side, F.abs(COPIES).alias("copies"))
+
+    def row_history(self, initial: DataFrame) -> DataFrame:
+        """Distinct rows with the spans in which main held them: ``valid_from`` and ``valid_to`` are published days.
+
+        ``initial`` is main before the first day. ``valid_from`` is null for its
+        rows, ``valid_to`` for rows that main still holds. Rows of keys that never
+        changed are only made distinct; for the others the copies are summed over
+        the recorded changes, at most one row for each day.
+        """
+        columns = initial.columns
+        changes = self.row_change_log()
+        touched = changes.select(*self.keys).distinct()
+        never = F.lit(None).cast("date")
+        still = initial.join(touched, self.keys, "left_anti").select(columns).distinct()
+        copies = F.when(F.col("side") == "added", F.col("copies")).otherwise(-F.col("copies"))
+        moved = net(weighted(initial.join(touched, self.keys, "left_semi").select(columns)), columns)
+        moved = moved.withColumn("__day", never).unionByName(
+            changes.select(*columns, copies.alias(COPIES), F.col(self.day).alias("__day")))
+        in_order = Window.partitionBy(*columns).orderBy(F.col("__day").asc_nulls_first())
+        held = F.sum(COPIES).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        moved = moved.withColumn("__held", held)
+        # Only days on which a row comes or goes bound a span; another copy more or less doesn't.
+        turns = moved.where((F.col("__held") == 0) | (F.col("__held") == F.col(COPIES)))
+        spans = turns.withColumn("valid_to", F.lead("__day").over(in_order)).where("__held > 0")
+        return still.select(*columns, never.alias("valid_from"), never.alias("valid_to")).unionByName(
+            spans.select(*columns, F.col("__day").alias("valid_from"), "valid_to"))
 
     def expire_versions(self, window: int = 30) -> DataFrame:
-        """Delete the versions of main that no report needs, and what rejected days staged.
+        """Delete the versions of main that no report needs.
 
         Main as of each of the last ``window`` days and of each month end stays
-        (:func:`report_days`), and so does the current main. Only folders that
-        this object wrote are deleted: versions from before a restart stay.
-        Returns one row per version (0 is the table before the first day):
-        ``version``, the day that published it, ``kept``, and the ``row_count``
-        read from it, null if it is gone. Reading main as of a day whose version
-        is gone is an error.
+        (:func:`report_days`), and so does the current main. The changes between
+        two kept versions become one, and so does main's first whole copy with the
+        changes up to the first kept version; what they were made of is deleted,
+        if this object wrote it. Returns one row per version (0 is the table before
+        the first day): ``version``, the day that published it, ``kept``, and the
+        ``row_count`` read from it, null if it is gone. Reading main as of a day
+        whose version is gone raises :class:`VersionExpired`.
         """
-        log = self._logged_days()
-        versions = [(None, self._seed_location)]
-        versions += [(r[0], r["main_location"]) for r in log if r["outcome"] == PUBLISHED]
-        needed = {versions[-1][1]}
+        self.merge()
+        log = self.days_run()
+        versions = [(BEFORE, None), *((r["step"], r[0]) for r in log if r["outcome"] == PUBLISHED)]
+        gone = {r["step"] for r in self.stored() if r["kind"] == "expired"}
+        needed = {versions[-1][0]}
         days = [r[0] for r in log]
-        for day in report_days(min(days), max(days), window) if log else []:
-            needed.add(self._location_at(log, day))
-        for location in sorted(self._written - needed):
-            self._hadoop(location, lambda files, path: files.delete(path, True))
-            self._written.remove(location)
-        kept = [self._hadoop(location, lambda files, path: files.exists(path)) for _, location in versions]
-
-        schema = self.wh.read(self.table, MAIN).schema
-        stored = self.spark.read.schema(schema).parquet(*[at for (_, at), here in zip(versions, kept, strict=True) if here])
-        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        counts = dict(stored.groupBy(folder).count().collect())
-        rows = [
-            (n, day, here, counts.get(location.split("/")[-1], 0) if here else None)
-            for n, ((day, location), here) in enumerate(zip(versions, kept, strict=True))
-        ]
+        needed.update(self._version_at(d) for d in (report_days(min(days), max(days), window) if log else []))
+        kept = [s for s, _ in versions if s in needed and s not in gone]
+        drop = [s for s, _ in versions if s not in needed and s not in gone]
+        if drop:
+            self._squash(kept, drop)
+        counts = self._row_counts(kept)
+        rows = [(n, day, step in kept, counts.get(step)) for n, (step, day) in enumerate(versions)]
         return self.spark.createDataFrame(rows, f"version int, `{self.day}` date, kept boolean, row_count bigint")
 
-    def _hadoop(self, location: str, act):
-        """``act`` on the file system that holds ``location`` and on its path there."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return act(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path)
-
-    def main_final(self) -> DataFrame:
-        return self.wh.read(self.table, MAIN)
-
-    def staged_repeats(self, column: str) -> DataFrame:
-        """(day, ``column``, staged_rows, batch_rows, main_rows) of each value that a rejected day's staged table repeats.
-
-        The staged table is main before the day upserted with the day's batch.
-        Published days passed the audit and days whose merge failed staged nothing.
-        """
-        schema = self.wh.read(self.table, MAIN).schema
-        value = F.col(f"`{column}`")
-        places = ("staged_rows", "batch_rows", "main_rows")
-        parts = []
-        for row in self._logged_days():
-            if row["outcome"] == REJECTED:  # main stayed as it was before the day
-                main = self.spark.read.schema(schema).parquet(row["main_location"])
-                batch = self.batch_of(row[0]).select(*schema.names)
-                staged, removed = upsert(main, batch, self.keys), self.removed_on(row[0])
-                if removed is not None:
-                    staged = staged.join(removed, self.keys, "left_anti")
-                tables = (staged, batch, main)
-                parts += [
-                    t.select(F.lit(row[0]).alias(self.day), value, *[F.lit(int(p == q)).alias(q) for q in places])
-                    for p, t in zip(places, tables, strict=True)
-                ]
-        if not parts:
-            kind = schema[column].dataType.simpleString()
-            counts = ", ".join(f"{p} bigint" for p in places)
-            return self.spark.createDataFrame([], f"`{self.day}` date, `{column}` {kind}, {counts}")
-        held = reduce(DataFrame.unionByName, parts).where(value.isNotNull())
-        return held.groupBy(self.day, value).agg(*[F.sum(p).alias(p) for p in places]).where("staged_rows > 1")
-
-    def row_change_log(self) -> DataFrame:
-        """Rows each published day added to and removed from main.
-
-        Only rows whose key is in the day's batch or removals can differ (a batch row with
-        a null key matches nothing and is a plain addition), so each day's
-        comparison is limited to them by a semi join on the batch's keys
-        before the multiset difference. All days form one job.
-        """
-        schema = self.wh.read(self.table, MAIN).schema
-        columns = [f.name for f in schema.fields]
-        previous = self._seed_location
-        parts = []
-        for row in self._logged_days():
-            if row["outcome"] == PUBLISHED:
-                before = self.spark.read.schema(schema).parquet(previous)
-                after = self.spark.read.schema(schema).parquet(row["main_location"])
-                batch, removed = self.batch_of(row[0]).select(*columns), self.removed_on(row[0])
-                if removed is not None:
-                    batch = batch.unionByName(removed, allowMissingColumns=True)
-                diff = upsert_diff(before, after, batch, self.keys)
-                parts.append(diff.select(F.lit(row[0]).alias(self.day), *diff.columns))
-            previous = row["main_location"]
-        if not parts:
-            return self.spark.createDataFrame(
-                [],
-                T.StructType(
-                    [T.StructField(self.day, T.DateType()), *schema.fields,
-                     T.StructField("side", T.StringType()), T.StructField("copies", T.LongType())]
-                ),
-            )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-
-def _readable(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    def _squash(self, kept: list[int], drop: list[int]) -> None:
+        """Keep only what the ``kept`` versions need: the first one whole, and the net changes from each to the next."""
+        current = max(self._places("main"))
+        old = [place for place in self._places("main") + self._places("changes") if place != current]
+        entries, first = [], kept[0]
+        if first != current[0]:
+            location = self._fresh("main/")
+            self.wh.write_files(self.table, self._main(first), location)
+            entries.append(("main", first, location))
+        if later := self._published(first):
+            to = self.spark.createDataFrame([(s, min(k for k in kept if k >= s)) for s in later], f"{STEP} bigint, __to bigint")
+            changes = self._changes(later).join(F.broadcast(to), STEP).drop(STEP).withColumnRenamed("__to", STEP)
+            entries.append(("changes", later[-1], self._stage(net(changes, [STEP, *self.schema().names]))[1]))
+        self._store(*entries, *(("deleted", s, at) for s, at in old), *(("expired", s, None) for s in drop))
+        for _, location in old:
+            if location in self._written:
+                self._delete(location)
+                self._written.remove(location)
+
+    def _row_counts(self, steps: list[int]) -> dict[int, int]:
+        """Rows of main after each of these steps, read from its first whole copy and the changes since."""
+        first = self._main(steps[0]).count()
+        moved = dict(self._changes(self._published(steps[0])).groupBy(STEP).agg(F.sum(COPIES)).collect())
+        return {s: first + sum(n for at, n in moved.items() if at <= s) for s in steps}
 
 
 def apply_dated(
@@ -489,21 +537,15 @@ def apply_dated(
     keys: list[str],
     suite: Suite,
     day: str = "batch_date",
-    buckets: int | None = None,
 ) -> DatedRun:
     """Run every day of ``changes`` through write-audit-publish on top of ``initial``.
 
     ``folder`` is the run's own folder on shared storage; the returned run
     gives its day log, main's final table and its history. Calling again on
-    the same folder resumes after the last logged day.
+    the same folder runs the days that its log doesn't have yet.
     """
-    run = DatedRun(spark, folder, table, keys, suite, day=day, buckets=buckets)
-    if not run._logged_days() and not _readable(spark, run.path("seed")):
+    run = DatedRun(spark, folder, table, keys, suite, day=day)
+    if not run.seeded():
         run.seed_main(initial)
-    if _readable(spark, run.path("batches")):
-        stats = run.day_stats(run.batches())
-    else:
-        stats = run.lay_out_batches(changes)
-    run.run(stats)
+    run.run(changes)
     return run
-

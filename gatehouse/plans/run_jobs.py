@@ -126,16 +126,15 @@ def expired_versions(spark: SparkSession, folder: str, window: int = 30) -> Data
 
     It deletes data, so it makes a dated run of its own; other reports keep their history.
     """
-    run, stats = C.new_run(spark, folder, C.changes(spark, folder))
-    run.run(stats)
+    run = C.new_run(spark, folder)
+    run.run(C.changes(spark, folder))
     return run.expire_versions(window)
 
 
 def outcomes_with_removals(spark: SparkSession, folder: str) -> DataFrame:
     """Every day's outcome when its customer removals are staged, audited and published with its changes."""
-    run, stats = C.new_run(spark, folder, C.changes(spark, folder))
-    run.use_removals(read_table(spark, folder, "customer_removals"))
-    return run.run(stats).select(C.DAY, "outcome", "failed_checks", "removed_rows", "main_rows")
+    log = C.new_run(spark, folder).run(C.changes(spark, folder), read_table(spark, folder, "customer_removals"))
+    return log.select(C.DAY, "outcome", "failed_checks", "removed_rows", "main_rows")
 
 
 def main_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,3 +148,8 @@ def main_history(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.when(F.col("outcome") == PUBLISHED, 1).otherwise(0)).over(so_far).cast("int").alias("version"),
         "main_rows",
     )
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer row that main ever held, with the published days that brought it and took it away."""
+    return C.dated_run(spark, folder).row_history(C.snapshot(spark, folder))

@@ -51,12 +51,9 @@ class StageResult:
 
 
 def broadcast_fits(spark, rows: int, approx_bytes: int) -> bool:
-    """Whether a batch of measured size may be broadcast to every task."""
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        limit_bytes = int(str(limit).lower().rstrip("b"))
-    except ValueError:
-        limit_bytes = 10 * 1024 * 1024
+    """Whether a batch of measured size may be broadcast to every task (``spark.sql.autoBroadcastJoinThreshold``)."""
+    limit = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
+    limit_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit) if limit != "-1" else -1
     return 0 <= approx_bytes <= limit_bytes and limit_bytes > 0 and rows >= 0
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,9 @@ class GatedStream:
     def _stored(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(name))
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _close_days(self, ended: bool) -> None:
@@ -60,11 +63,8 @@ class GatedStream:
             new = F.col("ran").isNull() | (F.col("epoch") > F.col(f"{day} through"))
             todo = todo.join(F.broadcast(ran), F.col(day) == F.col("ran"), "left").where(new).select(pending.columns)
         todo = todo.drop("epoch")
-        self.run.use_batches(todo)
-        closed = None if ended else self._closed(todo)
-        for d, rows, nbytes, repeated in self.run.day_stats(todo):
-            if ended or d in closed:
-                self.run.run_day(d, rows, nbytes, repeated, through)
+        closed = {r[0] for r in todo.select(day).distinct().collect()} if ended else self._closed(todo)
+        self.run.run_batches(todo, sorted(closed), through=through)
 
     def _closed(self, todo: DataFrame) -> set:
         """The days for which a row arriving with the latest stored one would be late."""
@@ -91,7 +91,6 @@ class GatedStream:
 
         ``ended`` says that nothing more will be delivered, which closes every day.
         """
-        self.run.restore()
         query = (
             self._feed().writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", self.path("checkpoint"))

@@ -7,12 +7,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from gatehouse.operators.timeline import Timeline
 from gatehouse.plans import customer as C
 from gatehouse.plans import run_jobs
-from gatehouse.plans.dated_run import DatedRun
+from gatehouse.plans.dated_run import DatedRun, VersionExpired, apply_dated
 from gatehouse.session import new_workspace
 from gatehouse.streaming import jobs as stream_jobs
 from tests import model
@@ -132,21 +132,24 @@ def test_stream_publishes_on_time_rows_only(spark, small):
     assert late.count() == C.changes(spark, small).where(C.is_late()).count()
 
 
-def test_touched_audit_path_matches_model(spark, small):
-    """With the size threshold at 0, every audit after the first publish groups only
-    the batch's values, and the table is hash-bucketed; the outcomes stay those of the model."""
-    from gatehouse.plans.dated_run import DatedRun
-    from gatehouse.session import new_workspace
-
-    run = DatedRun(spark, new_workspace(spark, "touched-audit"), C.TABLE, C.KEYS, C.SUITE,
-                   day=C.DAY, buckets=4)
-    run.seed_main(C.snapshot(spark, small))
-    stats = run.lay_out_batches(C.changes(spark, small))[:30]
-    run.run(stats)
-    days = [d for d, *_ in stats]
-    results, _ = model.run(model.load(small, "customer_snapshot"), model.load(small, "customer_changes"), days)
-    got = {r["batch_date"]: (r["outcome"], r["failed_checks"], r["main_rows"]) for r in run.day_log().collect()}
+@pytest.mark.parametrize("threshold", ["-1", "100MB"])
+def test_batches_of_any_size_give_the_same_run(spark, small, threshold):
+    """With and without broadcast batches, and in two calls instead of one, the outcomes are the model's."""
+    days = sorted(r[0] for r in C.changes(spark, small).select(C.DAY).distinct().collect())[:30]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        run = C.new_run(spark, small)
+        run.merge_after = 5
+        run.run(C.changes(spark, small), until=days[9])
+        log = run.run(C.changes(spark, small), until=days[-1]).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    results, mains = model.run(model.load(small, "customer_snapshot"), model.load(small, "customer_changes"), days)
+    got = {r["batch_date"]: (r["outcome"], r["failed_checks"], r["main_rows"]) for r in log}
     assert got == {r["batch_date"]: (r["outcome"], r["failed_checks"], r["main_rows"]) for r in results}
+    assert rows(run.main_final()) == Counter(mains[days[-1]])
+    assert rows(run.main_at(days[4])) == Counter(mains[days[4]])
 
 
 def test_main_history(spark, small, expected):
@@ -159,28 +162,71 @@ def test_main_history(spark, small, expected):
     assert got == want
 
 
-def test_a_run_stopped_before_its_first_logged_day_starts_from_the_seed(spark, small, monkeypatch):
-    folder = new_workspace(spark, "early-stop")
-    stats = None
-    logs = []
-    for stop in (True, False):
-        run = DatedRun(spark, folder, C.TABLE, C.KEYS, C.SUITE, day=C.DAY)
-        if stop:
-            run.seed_main(C.snapshot(spark, small))
-            stats = run.lay_out_batches(C.changes(spark, small))[:3]
-            monkeypatch.setattr(run, "flush", lambda: None)  # the process ends before anything is logged
-            for day in stats:
-                run.run_day(*day)
-            logs.append([(r[0], r[5]) for r in run._pending])
-        else:
-            logs.append([(r["batch_date"], r["main_rows"]) for r in run.run(stats).orderBy("batch_date").collect()])
-    assert logs[0] == logs[1]
+def test_a_feed_delivered_in_parts_gives_the_same_run_wherever_a_call_stops(spark, small, monkeypatch):
+    feed = C.changes(spark, small)
+    days = sorted(r[0] for r in feed.select(C.DAY).distinct().collect())[:6]
+    folder = new_workspace(spark, "parts")
+
+    class Stopped(Exception):
+        pass
+
+    def deliver(last, stop_at=None):
+        def stop(*_):
+            raise Stopped
+
+        with monkeypatch.context() as patch:
+            if stop_at:
+                patch.setattr(*stop_at, stop)
+            return apply_dated(spark, folder, C.TABLE, C.snapshot(spark, small), feed.where(F.col(C.DAY) <= last), C.KEYS, C.SUITE)
+
+    stops = [(DatedRun, "_store"), (Timeline, "settle"), (DatedRun, "_stage"), (DatedRun, "_open_branch"), (DatedRun, "_explain")]
+    for stop in stops:  # nothing is committed before the day log is written
+        with pytest.raises(Stopped):
+            deliver(days[2], stop)
+    deliver(days[2])
+    deliver(days[3])
+    with pytest.raises(Stopped):
+        deliver(days[5], (DatedRun, "_explain"))
+    run = deliver(days[5])
+    results, mains = model.run(model.load(small, "customer_snapshot"), model.load(small, "customer_changes"), days)
+    got = [(r["batch_date"], r["outcome"], r["main_rows"]) for r in run.day_log().orderBy("step").collect()]
+    assert got == [(r["batch_date"], r["outcome"], r["main_rows"]) for r in results]
+    assert rows(run.main_final()) == Counter(mains[days[-1]])
+
+
+def test_only_missing_records_count_as_none(spark, small, tmp_path):
+    run = DatedRun(spark, str(tmp_path), C.TABLE, C.KEYS, C.SUITE, day=C.DAY)
+    assert run.days_run() == []
+    (tmp_path / "log" / "days").mkdir(parents=True)
+    (tmp_path / "log" / "days" / "part-0.parquet").write_text("made up for the test: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        DatedRun(spark, str(tmp_path), C.TABLE, C.KEYS, C.SUITE, day=C.DAY).days_run()
+
+
+def test_results_follow_a_file_that_was_replaced(spark, small, tmp_path):
+    feed = C.changes(spark, small).where("batch_date < '2024-01-03'")
+    even = feed.limit(feed.count() // 2 * 2).toPandas()
+    C.snapshot(spark, small).toPandas().to_parquet(tmp_path / "customer_snapshot.parquet")
+    mains = []
+    for surname in ("Before", "After"):  # made up for the test
+        even.assign(surname=surname).to_parquet(tmp_path / "customer_changes.parquet", coerce_timestamps="us")
+        mains.append(rows(run_jobs.main_after_all(spark, str(tmp_path))))
+    assert mains[0] != mains[1]
+
+
+def test_a_day_writes_only_the_rows_that_it_changes(spark, small):
+    days = sorted(r[0] for r in C.changes(spark, small).select(C.DAY).distinct().collect())
+    run = C.new_run(spark, small)
+    log = run.run(C.changes(spark, small), until=days[19]).where("outcome = 'published'").collect()
+    assert len([p for p in Path(run.path("main")).iterdir()]) == 1
+    written = spark.read.parquet(run.path("changes"))
+    assert written.count() <= sum(2 * r["changed_rows"] + r["inserted_rows"] for r in log)
 
 
 def test_expired_versions_are_gone_and_the_others_read_as_before(spark, small):
     days = sorted(r[0] for r in C.changes(spark, small).select(C.DAY).distinct().collect())[24:36]  # over a month end
-    run, stats = C.new_run(spark, small, C.changes(spark, small).where(F.col(C.DAY).isin(days)))
-    run.run(stats)
+    run = C.new_run(spark, small)
+    run.run(C.changes(spark, small), days=days)
     results, mains = model.run(model.load(small, "customer_snapshot"), model.load(small, "customer_changes"), days)
     published = [r["batch_date"] for r in results if r["outcome"] == "published"]
     needed = [d for d in days if d >= days[-1] - dt.timedelta(2) or (d + dt.timedelta(1)).day == 1]
@@ -194,16 +240,28 @@ def test_expired_versions_are_gone_and_the_others_read_as_before(spark, small):
     for day in needed:
         assert rows(run.main_at(day)) == Counter(mains[day])
     gone = next(d for d in published if d not in kept)
-    with pytest.raises(AnalysisException):
-        run.main_at(gone).count()
+    with pytest.raises(VersionExpired):
+        run.main_at(gone)
     assert sorted(tuple(r) for r in run.expire_versions(window=2).collect()) == got
-    assert len(list(Path(run.path("warehouse/data/customer")).iterdir())) == len(kept - {None})  # rejected days' data went too
+    assert len(list(Path(run.path("main")).iterdir())) == 2  # the first kept version and the current one
+    assert len(list(Path(run.path("changes")).iterdir())) == 1
 
-    # A later process resumes from the log, without the first table, and deletes nothing that it didn't write.
+    # A later process resumes from the log, and its clean-up keeps fewer versions.
     again = DatedRun(spark, run.folder, C.TABLE, C.KEYS, C.SUITE, day=C.DAY)
-    again.run(stats)
+    again.run(C.changes(spark, small), days=days)
     assert rows(again.main_final()) == Counter(mains[days[-1]])
-    assert sorted(tuple(r) for r in again.expire_versions(window=0).collect()) == got
+    assert {r[1] for r in again.expire_versions(window=0).collect() if r[2]} <= kept
+    assert rows(again.main_final()) == Counter(mains[days[-1]])
+
+
+def test_customer_history_agrees_with_main_on_every_day(spark, small, expected):
+    results, mains = expected
+    history = [tuple(r) for r in run_jobs.customer_history(spark, small).collect()]
+    assert len(set(history)) == len(history)
+    for day in [r["batch_date"] for r in results][::9] + [results[-1]["batch_date"]]:
+        held = [h[:4] for h in history if (h[4] is None or h[4] <= day) and (h[5] is None or h[5] > day)]
+        assert len(held) == len(set(held))
+        assert set(held) == set(mains[day])
 
 
 def test_removals_are_published_or_rejected_with_their_day(spark, small):
@@ -217,9 +275,9 @@ def test_removals_are_published_or_rejected_with_their_day(spark, small):
     written = {r["batch_date"]: r["id"] for r in changes if r["batch_date"] in first}
     named = made_up + list(written.items()) + [(r["batch_date"], r["id"]) for r in requests if r["batch_date"] in first]
 
-    run, stats = C.new_run(spark, small, C.changes(spark, small).where(F.col(C.DAY).isin(first)))
-    run.use_removals(spark.createDataFrame(named, "batch_date date, id bigint"))
-    got = [tuple(r) for r in run.run(stats).orderBy(C.DAY).select(C.DAY, "outcome", "failed_checks", "removed_rows", "main_rows").collect()]
+    run = C.new_run(spark, small)
+    log = run.run(C.changes(spark, small).where(F.col(C.DAY).isin(first)), spark.createDataFrame(named, "batch_date date, id bigint"))
+    got = [tuple(r) for r in log.orderBy(C.DAY).select(C.DAY, "outcome", "failed_checks", "removed_rows", "main_rows").collect()]
 
     want, moves = [], Counter()
     for day in [alone, *first]:

@@ -64,5 +64,4 @@ def test_rows_delivered_in_several_runs_are_all_applied(spark, small, tmp_path):
         seen.append({r.id - 10**9 for r in run.main_final().where("tax_id like 'made-up-%'").collect()})
     assert seen == [set(), {901, 902, 903}, {901, 902, 903, 904, 905}]
     again = DatedRun(spark, folder, C.TABLE, C.KEYS, C.SUITE, day=C.DAY)
-    again.restore()
     assert Counter(map(tuple, again.main_final().collect())) == Counter(map(tuple, run.main_final().collect()))
