@@ -18,6 +18,7 @@ from gatehouse.llm import (
     chat,
     decontaminate,
     exact_dedup,
+    minhash,
     mixing,
     pii,
     quality,
@@ -25,6 +26,7 @@ from gatehouse.llm import (
     substring_dedup,
     token_counts,
     toxicity,
+    vector_codes,
 )
 from gatehouse.llm.tables import documents, held_out
 
@@ -64,6 +66,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_groups(documents(spark, folder), shingle=3, distance=3)
 
 
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of documents that share 80% of its four-word shingles; the smallest id is kept."""
+    groups = minhash.shingle_groups(documents(spark, folder), shingle=4, percent=80)
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as 16 codes of 64-entry codebooks, with its quantisation error."""
+    return vector_codes.compress(spark.read.parquet(f"{folder}/embeddings.parquet"), parts=16, entries=64, rounds=2)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without passages of 50 words that an earlier document holds: word counts and a digest."""
     return substring_dedup.remove_repeats(documents(spark, folder), length=50, keep_text=False)

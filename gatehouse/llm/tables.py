@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_values(rows: DataFrame, values: DataFrame, by: list[str]) -> DataFrame:
+    """``rows`` with the other columns of ``values``, which has one row for each ``by`` and their count in ``rows`` as ``n``.
+
+    Keys that hold more than a thousandth of the rows, of which there are fewer
+    than a thousand, are broadcast, so that no task gets all rows of one key.
+    """
+    limit = (values.agg(F.sum("n")).first()[0] or 0) / 1000
+    names = [f"__key_{i}" for i in range(len(by))]
+    values = values.select(*[F.col(k).alias(n) for k, n in zip(by, names, strict=True)], *[c for c in values.columns if c not in by])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(by, names, strict=True)])
+    frequent = F.broadcast(values.where(F.col("n") > limit))
+    common = rows.join(frequent, same)
+    others = rows.join(frequent.select(names), same, "left_anti").join(values.where(F.col("n") <= limit), same)
+    return common.unionByName(others).drop("n", *names)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
