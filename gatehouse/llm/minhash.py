@@ -8,12 +8,13 @@ MinHash proposes pairs and the full shingle sets decide:
    set. They are cut into bands; nodes that agree in a whole band may be near
    duplicates. Two sets with a Jaccard similarity of 0.8 miss each other in
    every band once in ten million pairs.
-3. In each group of a band, all nodes are compared with the first one. What is
-   linked by then needs no more comparisons, so a group of thousands of near
-   copies costs as many pairs as it has nodes.
-4. Nodes of one group that are still apart are compared with each other. Groups
-   that would need many such pairs, as documents around one common passage do,
-   are first split by the other bands, which real near duplicates also share.
+3. In each group of a band, all nodes are compared with the most typical one: the
+   one with the smallest share of shingles that no other node has. What is linked
+   by then needs no more comparisons, so a group of thousands of near copies costs
+   about as many pairs as it has nodes.
+4. Nodes of one group that are still apart are compared with each other, unless
+   their sizes and shingles of their own already rule a link out. Very large
+   groups are first split by the other bands, which near duplicates also share.
 5. A pair is dropped if its signatures agree too little for a similarity of 0.8,
    and otherwise decided by its full sets.
 6. Alternating large-star and small-star rounds turn links into groups.
@@ -22,11 +23,12 @@ MinHash proposes pairs and the full shingle sets decide:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.components import components
@@ -40,7 +42,7 @@ PLACES = np.random.default_rng(12).integers(0, 2**63, 64, np.uint64) * np.uint64
 #: Signatures of a pair at the wanted similarity agree less than this many standard deviations below it once in millions.
 DEVIATIONS = 5
 #: A group whose open pairs are up to so many times its nodes is compared pair by pair.
-OPEN_PAIRS = 16
+OPEN_PAIRS = 2000
 #: Times that a group is split before its open pairs are compared whatever their number.
 SPLITS = 4
 
@@ -133,9 +135,9 @@ def alike(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(run, "a long, b long")
 
 
-def texts_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(``node``, ``text``): the text of one document of each ``wanted`` node."""
-    wanted = nodes.join(wanted, "node", "left_semi").select("node", "doc.*")
+def texts_of(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(``node``, ``__text``): the text of one document of each of the ``nodes``."""
+    wanted = nodes.select("node", "doc.*")
 
     def pick(rows: DataFrame) -> DataFrame:
         same = F.xxhash64(whole_text(docs[text_col])).eqNullSafe(rows["raw"]) & docs[id_col].eqNullSafe(rows["id"])
@@ -165,30 +167,51 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def open_pairs(entries: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a key in ``entries`` (``key``, ``node``) but are in different ``groups``."""
+def with_own_shingles(nodes: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
+    """``nodes`` (``node``, ``n``) with ``own``, the number of their shingles that no other of these nodes has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for node, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                found = shingle_set(text.as_py(), shingle, hashes).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), node)), pa.array(found)], ["node", "shingle"])
+
+    held = texts.select("node", "__text").mapInArrow(run, "node long, shingle long")
+    own = held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    own = own.groupBy("node").agg(F.count("*").alias("own"))
+    return nodes.join(own, "node", "left").select("node", "n", F.coalesce("own", F.lit(0)).alias("own"))
+
+
+def possible(percent: int) -> Column:
+    """Whether nodes a and b can overlap enough: neither shares its own shingles, so the common ones are at most the rest."""
+    common = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
+    return 100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)
+
+
+def open_pairs(entries: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes that share a key in ``entries``, are in different ``groups`` and can overlap enough."""
     group = F.coalesce("component", "node").alias("group")
-    entries = entries.join(groups, "node", "left").select("key", "node", group)
+    # A node with too many shingles of its own can't be linked to any other.
+    entries = entries.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
+    entries = entries.join(groups, "node", "left").select("key", "node", "n", "own", group)
     found = []
     for split in range(SPLITS + 1):
-        sizes = entries.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key").agg(
-            F.sum("n").alias("nodes"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("open"))
-        sizes = sizes.where("open > 0")
-        entries = stored(entries.join(sizes, "key"), "minhash-open")
+        sizes = entries.groupBy("key", "group").agg(F.count("*").alias("c")).groupBy("key").agg(
+            F.sum("c").alias("nodes"), ((F.sum("c") ** 2 - F.sum(F.col("c") ** 2)) / 2).alias("open"))
+        entries = stored(entries.join(sizes.where("open > 0"), "key"), "minhash-open")
         few = F.lit(split == SPLITS) | (F.col("open") <= OPEN_PAIRS * F.col("nodes"))
-        left = entries.where(few).select("key", F.col("node").alias("a"), F.col("group").alias("group_a"))
-        right = entries.where(few).select("key", F.col("node").alias("b"), F.col("group").alias("group_b"))
-        found.append(left.join(right, "key").where("group_a < group_b").select("a", "b"))
+        sides = [entries.where(few).select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "own", "group")]) for side in "ab"]
+        apart = (F.col("group_a") < F.col("group_b")) & possible(percent)
+        found.append(sides[0].withColumnRenamed("key", "key_a").join(sides[1], (F.col("key_a") == F.col("key")) & apart).select(
+            F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")))
         many = entries.where(~few)
         if split == SPLITS or many.isEmpty():
             break
         many = many.join(nodes.select("node", "bands"), "node")
-        entries = many.select(F.explode("bands").alias("band"), "key", "node", "group").where("band != key")
-        entries = entries.select(F.xxhash64("key", "band").alias("key"), "node", "group")
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        entries = many.select(F.explode("bands").alias("band"), "key", "node", "n", "own", "group").where("band != key")
+        entries = entries.select(F.xxhash64("key", "band").alias("key"), "node", "n", "own", "group")
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def shingle_groups(
@@ -206,23 +229,28 @@ def shingle_groups(
     if percent < 80:
         raise ValueError("the bands find overlaps of 80% or more")
     rows = stored(signatures(docs, id_col, text_col, shingle), "minhash")
-    one = rows.where("node IS NOT NULL").groupBy("node", "id", "raw").agg(F.count("*").alias("rows"), F.any_value(F.struct("bands", "sketch")).alias("s"))
+    one = rows.where("node IS NOT NULL").groupBy("node", "id", "raw").agg(F.count("*").alias("rows"), F.any_value(F.struct("n", "bands", "sketch")).alias("s"))
     first = F.struct(F.col("id").isNull().alias("no_id"), "id", "raw")
     nodes = one.groupBy("node").agg(F.min("id").alias("least"), F.min_by(F.struct("id", "raw", "rows"), first).alias("doc"), F.any_value("s").alias("s"))
     nodes = stored(nodes.select("node", "least", "doc", "s.*"), "minhash-nodes")
 
     entries = nodes.select(F.explode("bands").alias("key"), "node")
-    shared = entries.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("nodes")).where("nodes > 1")
-    entries = stored(entries.join(shared.select("key", "first"), "key"), "minhash-entries")
+    shared = entries.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    entries = stored(entries.join(shared.select("key"), "key"), "minhash-entries")
+    near = nodes.join(entries.select("node").distinct(), "node", "left_semi")
+    texts = stored(texts_of(docs.select(id_col, text_col), near, id_col, text_col), "minhash-texts")
+    sizes = stored(with_own_shingles(near.select("node", "n"), texts, shingle), "minhash-own")
+    entries = stored(entries.join(sizes, "node"), "minhash-entries")
 
     def links(pairs: DataFrame) -> DataFrame:
         pairs = stored(alike(pairs, nodes, percent / 100), "minhash-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts = texts_of(docs.select(id_col, text_col), nodes, wanted, id_col, text_col)
         return stored(confirmed(pairs, texts, shingle, percent), "minhash-links")
 
-    stars = links(entries.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
-    rest = links(open_pairs(entries.select("key", "node"), nodes, components(stars)))
+    typical = entries.groupBy("key").agg(F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "node", "n", "own")).alias("t"))
+    stars = entries.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("own").alias("own_b")).join(
+        typical.select("key", F.col("t.node").alias("a"), F.col("t.n").alias("n_a"), F.col("t.own").alias("own_a")), "key")
+    stars = links(stars.where((F.col("a") != F.col("b")) & possible(percent)).select("a", "b").distinct())
+    rest = links(open_pairs(entries, nodes, components(stars), percent))
     groups = components(stars.unionByName(rest))
     members = nodes.join(groups, "node", "left").select("node", "least", F.coalesce("component", "node").alias("group"))
     smallest = members.groupBy("group").agg(F.min("least").alias("component_id"))
