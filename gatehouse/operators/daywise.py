@@ -2,41 +2,35 @@
 
 Answering "would day D's merge fail, and would its staged table pass the
 suite?" for every day by staging 182 copies of the target costs days x table.
-Here every day is answered at once, from the rows a batch touches:
-
-* key counts per (day, key) joined with the target's key counts give the
-  ambiguous keys and the matched-row counts;
-* target rows joined with the batch rows of their key give, per day, each
-  updated row's old and new values (``pairs``);
-* a staged table differs from the target only in those rows and the appended
-  ones, so per-day null counts and per-value row counts are the target's
-  counts plus signed deltas of the touched rows.
-
-The work is proportional to target + changes, not days x target. The only
-per-day fan-out is the list of values that were already repeated in the
-target and stay repeated on days that do not touch them; that list is empty
-for a target that passed its suite.
+Here the rows that the batches touch are worked out once for all days and
+stored (a :class:`~gatehouse.operators.timeline.Timeline` of which no step is
+published); every per-day figure is then derived from that table. The work is
+proportional to target + changes.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.operators.audit import ColumnsMatch, NotNull, Suite, Unique
+from gatehouse.operators.audit import CUSTOMER_CORE, Suite
 from gatehouse.operators.merge import conform
+from gatehouse.operators.timeline import BEFORE, COPIES, STEP, Timeline, weighted
+from gatehouse.session import new_workspace
 
 
 class DayWise:
     """Per-day merge analysis of ``changes`` (one batch per ``day`` value) against ``target``."""
 
-    def __init__(self, target: DataFrame, changes: DataFrame, key: str = "id", day: str = "batch_date"):
+    def __init__(
+        self, target: DataFrame, changes: DataFrame, key: str = "id", day: str = "batch_date", suite: Suite = CUSTOMER_CORE
+    ) -> None:
         self.key = key
         self.day = day
         self.columns = target.columns
-        self.payload = [c for c in self.columns if c != key]
+        self.suite = suite
         self.target = target
         self.batch = changes.select(day, *[F.col(c) for c in self.columns])
         conform(self.batch.drop(day), target.schema)  # fail early on missing or unsafe columns
@@ -69,196 +63,78 @@ class DayWise:
     def ambiguous_days(self) -> DataFrame:
         return self.ambiguous().select(self.day).distinct()
 
-    # -- touched rows -----------------------------------------------------------------
-
-    def _mergeable_batch(self) -> DataFrame:
-        return self.batch.join(self.ambiguous_days(), self.day, "left_anti")
-
-    def pairs(self) -> DataFrame:
-        """Per mergeable day, every distinct matched target row with its new values.
-
-        Columns: day, key, ``old_<c>`` and ``new_<c>`` per payload column, and
-        ``copies`` (how many identical target rows it stands for). Identical
-        target rows are counted map-side before the join, so a group of copies
-        travels as one row however large it is.
-        """
-        new = self._mergeable_batch().select(
-            self.day, self.key, *[F.col(c).alias(f"new_{c}") for c in self.payload]
-        )
-        old = (
-            self.target.where(F.col(self.key).isNotNull())
-            .groupBy(self.key, *self.payload)
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .select(self.key, *[F.col(c).alias(f"old_{c}") for c in self.payload], "copies")
-        )
-        return old.join(new, self.key, "inner")
-
-    def inserted(self) -> DataFrame:
-        """Per mergeable day, the appended batch rows (key null or unknown to the target)."""
-        known = self.target_keys().select(self.key)
-        return self._mergeable_batch().join(known, self.key, "left_anti")
+    def mergeable_days(self) -> DataFrame:
+        return self.batch.select(self.day).distinct().join(self.ambiguous_days(), self.day, "left_anti")
 
-    def changed(self) -> Column:
-        """On :meth:`pairs`: the matched row's values differ (null-safe)."""
-        same = reduce(
-            lambda a, b: a & b,
-            [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in self.payload],
-            F.lit(True),
-        )
-        return ~same
+    # -- touched rows -----------------------------------------------------------------
 
-    # -- per-day outcomes -------------------------------------------------------------
+    def _keep(self, df: DataFrame, label: str) -> DataFrame:
+        location = new_workspace(df.sparkSession, f"each-day-{label}")
+        df.write.parquet(location)
+        return df.sparkSession.read.schema(df.schema).parquet(location)
+
+    @cached_property
+    def days(self) -> list:
+        """The batch days in order, one for each step."""
+        return sorted(r[0] for r in self.batch.select(self.day).dropna().distinct().collect())
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        """``rows`` by day instead of step."""
+        days = rows.sparkSession.createDataFrame(list(enumerate(self.days)), f"{STEP} bigint, `{self.day}` date")
+        return rows.join(F.broadcast(days), STEP).drop(STEP)
+
+    @cached_property
+    def line(self) -> Timeline:
+        steps = self.batch.sparkSession.createDataFrame(list(enumerate(self.days)), f"{STEP} bigint, `{self.day}` date")
+        batches = self.batch.join(F.broadcast(steps), self.day).select(STEP, *self.columns)
+        return Timeline(weighted(self.target), batches, [self.key], self.suite, self._keep)
+
+    @cached_property
+    def touched(self) -> DataFrame:
+        """The rows that each day alone adds to the target and takes from it."""
+        return self._keep(self.line.changes(self._events), "touched")
+
+    @cached_property
+    def _events(self) -> DataFrame:
+        return self._keep(self.line.events(()), "events")
+
+    @cached_property
+    def _figures(self) -> tuple:
+        """The target's figures, and each day's effect and staged figures (None if its merge is ambiguous)."""
+        start, effects = self.line.totals(), self.line.effects(self._events, self.touched, ())
+        steps = range(len(self.days))
+        return start, [effects.get(s, self.line.empty_effect()) for s in steps], self.line.outcomes(effects, list(steps), start, ())
+
+    # -- per-day figures --------------------------------------------------------------
 
     def outcome_counts(self) -> DataFrame:
         """Per day: batch_rows, ambiguous, matched_rows, changed_rows, inserted_rows, result_rows."""
-        target_rows = self.target.count()
-        days = self.batch.groupBy(self.day).agg(F.count(F.lit(1)).alias("batch_rows"))
-        amb = self.ambiguous_days().withColumn("ambiguous", F.lit(True))
-        matched = self.pairs().groupBy(self.day).agg(
-            F.sum("copies").alias("matched_rows"),
-            F.sum(F.when(self.changed(), F.col("copies")).otherwise(F.lit(0))).alias("changed_rows"),
-        )
-        ins = self.inserted().groupBy(self.day).agg(F.count(F.lit(1)).alias("inserted_rows"))
-        out = days.join(amb, self.day, "left").join(matched, self.day, "left").join(ins, self.day, "left")
-        is_amb = F.coalesce(F.col("ambiguous"), F.lit(False))
-
-        def unless_amb(c: Column) -> Column:
-            return F.when(~is_amb, F.coalesce(c, F.lit(0))).cast("bigint")
-
-        return out.select(
-            self.day,
-            F.col("batch_rows").cast("bigint").alias("batch_rows"),
-            is_amb.alias("ambiguous"),
-            unless_amb(F.col("matched_rows")).alias("matched_rows"),
-            unless_amb(F.col("changed_rows")).alias("changed_rows"),
-            unless_amb(F.col("inserted_rows")).alias("inserted_rows"),
-            unless_amb(F.coalesce(F.col("inserted_rows"), F.lit(0)) + F.lit(target_rows)).alias("result_rows"),
-        )
-
-    # -- per-day audit ----------------------------------------------------------------
-
-    def _deltas(self, column: str) -> DataFrame:
-        """(day, value, delta): how many more staged rows hold ``value`` in ``column``
-        than the target does, for mergeable days. Null values are kept as null."""
-        if column == self.key:
-            old, new = F.col(self.key), F.col(self.key)
-        else:
-            old, new = F.col(f"old_{column}"), F.col(f"new_{column}")
-        from_pairs = self.pairs().select(
-            self.day,
-            F.explode(
-                F.array(
-                    F.struct(old.alias("value"), (-F.col("copies")).alias("delta")),
-                    F.struct(new.alias("value"), F.col("copies").alias("delta")),
-                )
-            ).alias("e"),
-        ).select(self.day, "e.*")
-        from_inserts = self.inserted().select(
-            self.day, F.col(column).alias("value"), F.lit(1).cast("bigint").alias("delta"))
-        return (
-            from_pairs.unionByName(from_inserts)
-            .groupBy(self.day, "value")
-            .agg(F.sum("delta").cast("bigint").alias("delta"))
-            .where(F.col("delta") != 0)
-        )
-
-    def mergeable_days(self) -> DataFrame:
-        return self.batch.select(self.day).distinct().join(self.ambiguous_days(), self.day, "left_anti")
+        sizes = self.line.entries.where(F.col(STEP) != BEFORE).groupBy(STEP).agg(F.sum(COPIES)).collect()
+        _, effects, staged = self._figures
+        rows = []
+        for step, size in sizes:
+            effect, figures = effects[step], staged[step]
+            counts = (effect.updated, effect.changed, effect.inserted, figures.rows) if figures else (None,) * 4
+            rows.append((self.days[step], size, figures is None, *counts))
+        return self.batch.sparkSession.createDataFrame(
+            rows, f"`{self.day}` date, batch_rows bigint, ambiguous boolean, matched_rows bigint, changed_rows bigint, "
+            "inserted_rows bigint, result_rows bigint")
 
     def staged_repeats(self, column: str) -> DataFrame:
         """(day, value, staged_rows, batch_rows) for every non-null value held by at
         least two rows of a mergeable day's staged table; batch_rows counts the
         day's batch rows holding it (0 if none)."""
-        target_counts = (
-            self.target.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("value"))
-            .agg(F.count(F.lit(1)).alias("target_rows"))
-        )
-        touched = (
-            self._deltas(column)
-            .where(F.col("value").isNotNull())
-            .join(target_counts, "value", "left")
-            .select(
-                self.day,
-                "value",
-                (F.coalesce("target_rows", F.lit(0)) + F.col("delta")).cast("bigint").alias("staged_rows"),
-            )
-        )
-        # Values already repeated in the target stay repeated on days that do not touch them.
-        # The day list is one row per calendar day, so it is collected and expanded
-        # with a generator rather than joined.
-        days = [r[0] for r in self.mergeable_days().collect()]
-        repeated = touched.where(F.col("staged_rows") > 1)
-        if days:
-            kept = (
-                target_counts.where(F.col("target_rows") > 1)
-                .select("value", "target_rows", F.explode(F.array(*[F.lit(d) for d in days])).alias(self.day))
-                .join(touched.select(self.day, "value"), [self.day, "value"], "left_anti")
-                .select(self.day, "value", F.col("target_rows").cast("bigint").alias("staged_rows"))
-            )
-            repeated = repeated.unionByName(kept)
-        in_batch = (
-            self.batch.where(F.col(column).isNotNull())
-            .groupBy(self.day, F.col(column).alias("value"))
-            .agg(F.count(F.lit(1)).alias("batch_rows"))
-        )
-        return (
-            repeated
-            .join(in_batch, [self.day, "value"], "left")
-            .select(self.day, "value", "staged_rows",
-                    F.coalesce("batch_rows", F.lit(0)).cast("bigint").alias("batch_rows"))
-        )
-
-    def staged_nulls(self, column: str) -> DataFrame:
-        """(day, nulls): null rows of ``column`` in each mergeable day's staged table."""
-        target_nulls = self.target.where(F.col(column).isNull()).count()
-        deltas = self._deltas(column).where(F.col("value").isNull()).select(self.day, "delta")
-        return (
-            self.mergeable_days()
-            .join(deltas, self.day, "left")
-            .select(self.day, (F.lit(target_nulls) + F.coalesce("delta", F.lit(0))).cast("bigint").alias("nulls"))
-        )
-
-    def audit_reports(self, suite: Suite) -> DataFrame:
-        """Per mergeable day, the suite's report over that day's staged table.
-
-        Columns: day, suite, check_index, check_type, column_name, success,
-        row_count, unexpected_count.
-        """
-        target_rows = self.target.count()
-        per_day = self.mergeable_days().join(
-            self.inserted().groupBy(self.day).agg(F.count(F.lit(1)).alias("ins")), self.day, "left"
-        ).select(self.day, (F.lit(target_rows) + F.coalesce("ins", F.lit(0))).cast("bigint").alias("row_count"))
-        parts = []
-        for index, check in enumerate(suite.checks):
-            head = [
-                F.lit(suite.name).alias("suite"),
-                F.lit(index).alias("check_index"),
-                F.lit(check.check_type).alias("check_type"),
-            ]
-            if isinstance(check, ColumnsMatch):
-                bad = len(check.position_mismatches(self.columns))
-                part = per_day.select(self.day, *head, F.lit(None).cast("string").alias("column_name"),
-                                      "row_count", F.lit(bad).cast("bigint").alias("unexpected_count"))
-            elif check.column not in self.columns:
-                part = per_day.select(self.day, *head, F.lit(check.column).alias("column_name"),
-                                      "row_count", F.lit(None).cast("bigint").alias("unexpected_count"))
-            elif isinstance(check, NotNull):
-                part = per_day.join(self.staged_nulls(check.column), self.day, "left").select(
-                    self.day, *head, F.lit(check.column).alias("column_name"),
-                    "row_count", F.col("nulls").alias("unexpected_count"))
-            elif isinstance(check, Unique):
-                dups = self.staged_repeats(check.column).groupBy(self.day).agg(
-                    F.sum("staged_rows").alias("dups"))
-                part = per_day.join(dups, self.day, "left").select(
-                    self.day, *head, F.lit(check.column).alias("column_name"),
-                    "row_count", F.coalesce("dups", F.lit(0)).cast("bigint").alias("unexpected_count"))
-            else:
-                raise ValueError(f"unsupported check {check!r}")
-            parts.append(part)
-        out = reduce(DataFrame.unionByName, parts)
-        return out.select(
-            self.day, "suite", F.col("check_index").cast("int"), "check_type", "column_name",
-            F.coalesce(F.col("unexpected_count") == 0, F.lit(False)).alias("success"),
-            "row_count", "unexpected_count",
-        )
+        start, _, staged = self._figures
+        steps = [s for s, figures in staged.items() if figures]
+        untouched = steps if start.repeats[self.line.unique.index(column)] else []
+        found = self.line.staged_repeats(column, self.touched, (), steps, untouched)
+        value = F.col("v").cast(self.target.schema[column].dataType).alias("value")
+        return self._dated(found).select(self.day, value, F.col("staged").alias("staged_rows"), F.col("batch").alias("batch_rows"))
+
+    def audit_reports(self) -> DataFrame:
+        """Per mergeable day, the suite's report over that day's staged table, one row per check."""
+        _, _, staged = self._figures
+        rows = [(self.days[s], *line.values()) for s, figures in staged.items() if figures for line in self.line.report(figures)]
+        return self.batch.sparkSession.createDataFrame(
+            rows, f"`{self.day}` date, suite string, check_index int, check_type string, column_name string, success boolean, "
+            "row_count bigint, unexpected_count bigint")

@@ -208,6 +208,26 @@ class Timeline:
         counted = counted.withColumn("staged", F.col("before") + F.col(COPIES))
         return counted.where(F.col(STEP) != BEFORE).select(STEP, "k", "v", "before", "staged")
 
+    def staged_repeats(
+        self, column: str, changes: DataFrame, published: Collection[int], steps: list[int], untouched: list[int]
+    ) -> DataFrame:
+        """(``__step``, ``v``, ``staged``, ``batch``, ``before``) of each value of ``column`` that a step's staged table repeats.
+
+        The last three count the rows that hold it: staged, in the batch, and in the
+        table before. Only ``steps`` are looked at. ``untouched`` are those before which
+        the table still is as at the start and had repeated values, which stay repeated.
+        """
+        found = self.value_counts(changes, published).where((F.col("k") == self.unique.index(column)) & F.col(STEP).isin(steps))
+        found = found.select(STEP, "v", "staged", "before")
+        if untouched:
+            each = F.explode(F.array(*[F.lit(s).cast("bigint") for s in untouched])).alias(STEP)
+            kept = self.repeated(column).select(each, F.col("v").cast("string").alias("v"), F.col(COPIES).alias("staged"))
+            kept = kept.join(found, [STEP, "v"], "left_anti").withColumn("before", F.col("staged"))
+            found = found.unionByName(kept)
+        batch = self.entries.where(F.col(STEP).isin(steps)).groupBy(STEP, F.col(f"`{column}`").cast("string").alias("v"))
+        found = found.where("staged > 1").join(batch.agg(F.sum(COPIES).alias("batch")), [STEP, "v"], "left")
+        return found.select(STEP, "v", "staged", F.coalesce("batch", F.lit(0)).alias("batch"), "before")
+
     def effects(self, events: DataFrame, changes: DataFrame, published: Collection[int]) -> dict[int, Effect]:
         """Every step's :class:`Effect`, from ``changes`` as computed or as written and read back."""
         none = F.lit(0).cast("bigint")

@@ -68,7 +68,11 @@ def is_late(received_at="received_at", day=DAY):
 
 
 def daywise(spark: SparkSession, folder: str) -> DayWise:
-    return DayWise(snapshot(spark, folder), changes(spark, folder), key=KEYS[0], day=DAY)
+    """Each day's batch alone against the snapshot; the rows that it touches are worked out once per session and input files."""
+    key = _memo_key(spark, folder, input_version(spark, folder), "daywise")
+    if key not in _memo:
+        _memo[key] = DayWise(snapshot(spark, folder), changes(spark, folder), key=KEYS[0], day=DAY, suite=SUITE)
+    return _memo[key]
 
 
 def passes_alone(spark: SparkSession, folder: str, day: dt.date) -> bool:

@@ -384,20 +384,12 @@ class DatedRun:
         if not (rejected := day_of[REJECTED]) or not line.unique:
             return
         days = F.broadcast(self.spark.createDataFrame(rejected, f"{STEP} bigint, `{self.day}` date"))
-        counts = line.value_counts(staged, published).join(days, STEP)
-        stuck = [r for r in rejected if not published or r[0] < min(published)] if any(start.repeats) else []
-        for k, column in enumerate(line.unique):
-            found = counts.where(F.col("k") == k).select(STEP, self.day, "v", "before", "staged")
-            if stuck:  # values that main repeated from the start and the day didn't touch
-                kept = line.repeated(column).select(
-                    F.explode(F.array(*[F.struct(F.lit(s).cast("bigint").alias(STEP), F.lit(d).alias(self.day)) for s, d in stuck])).alias("at"),
-                    F.col("v").cast("string").alias("v"), F.col(COPIES).alias("before"), F.col(COPIES).alias("staged"))
-                kept = kept.select("at.*", "v", "before", "staged")
-                found = found.unionByName(kept.join(found, [STEP, "v"], "left_anti").select(found.columns))
-            batch = line.entries.where(F.col(STEP) != BEFORE).groupBy(STEP, F.col(f"`{column}`").cast("string").alias("v")).agg(F.sum(COPIES).alias("n"))
-            found = found.where("staged > 1").join(batch, [STEP, "v"], "left").select(
+        steps = [step for step, _ in rejected]
+        for column in line.unique:
+            stuck = [s for s in steps if not published or s < min(published)] if any(start.repeats) else []
+            found = line.staged_repeats(column, staged, published, steps, stuck).join(days, STEP).select(
                 self.day, F.lit(column).alias("column_name"), "v", F.col("staged").alias("staged_rows"),
-                F.coalesce("n", F.lit(0)).cast("bigint").alias("batch_rows"), F.col("before").alias("main_rows"), STEP)
+                F.col("batch").alias("batch_rows"), F.col("before").alias("main_rows"), STEP)
             found.write.mode("append").parquet(self.path("log/repeats"))
 
     # -- afterwards -------------------------------------------------------------------

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from gatehouse.operators.audit import CUSTOMER_CORE
 from gatehouse.operators.daywise import DayWise
 from tests import model
 
@@ -24,7 +23,7 @@ def test_daywise_matches_row_model(spark):
     dw = DayWise(spark.createDataFrame(target, S), spark.createDataFrame(changes, C))
     counts = {r["batch_date"]: r for r in dw.outcome_counts().collect()}
     reports = {}
-    for r in dw.audit_reports(CUSTOMER_CORE).collect():
+    for r in dw.audit_reports().collect():
         reports.setdefault(r["batch_date"], {})[r["check_index"]] = r["unexpected_count"]
     for day in (d1, d2, d3):
         batch = [c[1:] for c in changes if c[0] == day]

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from gatehouse.operators.merge import upsert
-from gatehouse.plans import audit_jobs
+from gatehouse.plans import audit_jobs, merge_jobs
 from gatehouse.plans import customer as C
 
 
@@ -72,3 +72,8 @@ def test_more_checks_add_no_scans(spark, medium):
     wide = physical(audit(table, Suite("wide", (NotNull("id"), NotNull("name"), NotNull("surname"),
                                                 NotNull("tax_id"), Unique("tax_id"), Unique("id")))))
     assert small.count("FileScan") == wide.count("FileScan") == 1
+
+
+def test_figures_of_each_day_read_the_stored_touched_rows(spark, medium):
+    for job in (audit_jobs.day_verdicts, audit_jobs.day_failure_detail, audit_jobs.tax_id_collisions, merge_jobs.outcome_counts):
+        assert physical(job(spark, medium)).split("Initial Plan")[0].count("FileScan") <= 4
