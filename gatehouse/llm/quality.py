@@ -1,7 +1,9 @@
 """Text quality learned from trusted positives and unlabelled texts.
 
 Good texts are known, bad ones are not: what else a crawl holds is a mixture of
-both. With the share of good texts (the class prior) the risk of a classifier on
+both. The share of good texts (the class prior) is estimated from the two samples
+alone: among the texts that look most like the good ones, hardly any is bad, so
+there the mixture holds that share of what the positives hold. With it, the risk of a classifier on
 bad texts can be had from the mixture less the positives' part. The non-negative
 form of this unbiased estimate is minimised: when the difference falls below
 zero the model has begun to learn the positives by heart, and the step is turned
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.llm.tables import held_out, labelled_sample, stored, whole_text
+from gatehouse.llm.tables import held_out, labelled_sample, whole_text
 
 #: Labelled and unlabelled documents learned from, at most this many of each.
 SAMPLE = 20_000
@@ -100,6 +102,41 @@ def fit(good: np.ndarray, mixture: np.ndarray, prior: float, steps: int = 3000,
     return model
 
 
+def apart(good: np.ndarray, mixture: np.ndarray, prior: float, random: np.random.Generator, folds: int = 4) -> list[np.ndarray]:
+    """Sorted scores of both samples, each text scored by a model that hasn't seen it."""
+    parts = [random.permutation(len(x)) % folds for x in (good, mixture)]
+    scores = [np.empty(len(good)), np.empty(len(mixture))]
+    for fold in range(folds):
+        model = fit(good[parts[0] != fold], mixture[parts[1] != fold], prior, steps=1500)
+        for x, part, of in zip((good, mixture), parts, scores, strict=True):
+            of[part == fold] = model.scores(x[part == fold])
+    return [np.sort(of) for of in scores]
+
+
+def good_share(good: np.ndarray, mixture: np.ndarray, seed: int = 5) -> float:
+    """The share of good texts in ``mixture``, from texts known to be good and no bad ones.
+
+    Texts that score over a cut are counted. The mixture's share of them over the
+    positives' share is at least the share of good texts, and comes near it where
+    few bad texts are left, so the cut with the least ratio counts, small numbers
+    held against it. The scores come from a model that needs a share itself, so
+    this is done twice. Too high a share would let bad texts pass and a slightly
+    low one does no harm: two standard errors are taken off.
+    """
+    if min(len(good), len(mixture)) < 8:
+        return 0.5
+    random, share = np.random.default_rng(seed), 0.5
+    for _ in range(2):
+        known, mixed = apart(good, mixture, share, random)
+        cuts = np.unique(known)
+        above_known, above_mixed = (1 - np.searchsorted(x, cuts) / len(x) for x in (known, mixed))
+        unsure = sum(1 / np.sqrt(len(x)) for x in (known, mixed))
+        best = np.argmin((above_mixed + unsure) / above_known)
+        ratio = min(above_mixed[best] / above_known[best], 1)
+        share = float(np.clip(ratio - 2 * np.sqrt(ratio * (1 - ratio) / len(mixed)), 0.01, 0.99))
+    return share
+
+
 def feature_rows(texts: DataFrame) -> np.ndarray:
     """Features of a bounded table of texts (column ``text``), one row each."""
 
@@ -116,16 +153,15 @@ def learn(docs: DataFrame, labels: DataFrame, bound: int = SAMPLE) -> QualityMod
     """A model from documents with ``quality`` 1 and unlabelled ones, none of them held out.
 
     At most ``bound`` labelled and ``bound`` other documents are used, those with
-    the smallest hashes of their ids. The class prior is estimated as the share
-    of good documents among the labelled. None if there are no good documents.
+    the smallest hashes of their ids. Labels of bad documents are not used. None
+    if there are no good documents.
     """
-    known = stored(labelled_sample(docs, labels, "quality", bound), "quality-sample")
-    prior = known.agg(F.avg("label")).first()[0]
+    known = labelled_sample(docs, labels.where("quality = 1"), "quality", bound)
     others = docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("k"))
     others = others.orderBy(F.xxhash64(F.lit(1), "k"), "k").limit(bound).distinct()
     mixture = docs.join(F.broadcast(others), F.col("doc_id") == F.col("k"), "left_semi")
-    good, mixture = feature_rows(known.where("label = 1")), feature_rows(mixture.select(whole_text(F.col("text")).alias("text")))
-    return fit(good, mixture, min(float(prior), 0.99)) if len(good) and len(mixture) else None
+    good, mixture = feature_rows(known), feature_rows(mixture.select(whole_text(F.col("text")).alias("text")))
+    return fit(good, mixture, good_share(good, mixture)) if len(good) and len(mixture) else None
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -61,3 +61,11 @@ def test_odd_texts_and_missing_labels(spark):
     assert quality.score_quality(docs, model).where("score between 0 and 1").count() == len(odd_texts())
     assert quality.good_documents(docs, model).columns == docs.columns
     assert quality.score_quality(docs.limit(0), model).count() == 0
+
+
+def test_quality_is_learned_without_any_bad_label(spark, medium):
+    labels = spark.read.parquet(f"{medium}/labels.parquet").dropDuplicates(["doc_id"])
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    model = quality.learn(docs, labels.where("quality = 1"))
+    rows = quality.score_quality(docs, model).where(quality.held_out(F.col("doc_id"))).join(labels, "doc_id")
+    assert rows.agg(F.avg(((F.col("score") >= 0.3) == (F.col("quality") == 1)).cast("int"))).first()[0] >= 0.95
