@@ -30,7 +30,6 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
