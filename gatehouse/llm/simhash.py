@@ -1,10 +1,11 @@
 """Near-duplicate groups from 64-bit SimHash fingerprints.
 
 Fingerprints within a few bits of each other are found by multi-index hashing.
-A fingerprint is cut into segments; if two differ in at most ``distance`` bits,
-then in some segment they differ in at most ``distance // segments``. So each
-distinct fingerprint is entered under its own segment values and looks up every
-value in the small Hamming ball around them; whole distances are then verified.
+A fingerprint is cut into two halves; if two differ in at most ``distance`` bits,
+then in one half they differ in at most ``distance // 2``. So each distinct
+fingerprint is entered under its own halves and looks up every value in the small
+Hamming ball around them; whole distances are then verified. A half that very many
+unlike fingerprints share is divided by blocks of the other half, over many tasks.
 
 Copies share a fingerprint and are one entry. A dense group of near copies
 meets under the same few values; there each fingerprint is linked to one
@@ -15,19 +16,25 @@ with fewer links than entries.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.components import components
 from gatehouse.llm.tables import stored
 
-#: Runs of up to so many entries are compared pair by pair.
+#: Bits of half a fingerprint.
+HALF = 32
+#: A half that more distinct fingerprints share is divided by the other half.
+CROWD = 1000
+#: Runs of up to so many entries are linked pair by pair.
 SMALL = 8
+#: Runs of up to so many entries are searched together for any link.
+LONG = 64
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -81,58 +88,86 @@ def spanning(prints: np.ndarray, distance: int) -> list[tuple[np.ndarray, np.nda
     return links
 
 
-def link_entries(keys: np.ndarray, prints: np.ndarray, segments: int, distance: int) -> np.ndarray:
-    """Verified links among entries, given sorted by key; a link needs one entry that is there by its own value."""
-    width = 64 // segments
-    own = (prints.view(np.uint64) >> ((keys >> width).astype(np.uint64) * np.uint64(width))) & np.uint64(2**width - 1)
-    own = own.astype(np.int64) == (keys & (2**width - 1))
-    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+def link_entries(keys: np.ndarray, cells: np.ndarray, prints: np.ndarray, distance: int) -> list[np.ndarray]:
+    """Verified links among entries, given sorted by key and cell; a link needs one entry that is there by its own half."""
+    own = (prints.view(np.uint64) >> ((keys >> HALF) * HALF).astype(np.uint64)).astype(np.uint32) == keys.astype(np.uint32)
+    starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | (cells[1:] != cells[:-1]))))
     sizes = np.diff(np.append(starts, len(keys)))
-    size_of = np.repeat(sizes, sizes)
-    links = []
-    for lag in range(1, SMALL):
-        i = np.flatnonzero((keys[lag:] == keys[:-lag]) & (size_of[lag:] <= SMALL) & (own[lag:] | own[:-lag]))
-        i = i[np.bitwise_count(prints[i] ^ prints[i + lag]) <= distance]
-        links.append((prints[i], prints[i + lag]))
-    for i in np.flatnonzero(sizes > SMALL):
-        run = slice(starts[i], starts[i] + sizes[i])
-        if own[run].any():
-            links += spanning(prints[run], distance)
-    return np.concatenate([np.stack(pair) for pair in links], axis=1)
-
-
-def segment_keys(at: int, width: int, ball: list[int]) -> Column:
-    """The values around a fingerprint's segment, each with the segment's number above its bits."""
-    value = F.shiftrightunsigned("fingerprint", at * width).bitwiseAND(F.lit(2**width - 1))
-    return F.array(*[value.bitwiseXOR(F.lit(flip)) + F.lit(at << width) for flip in ball])
-
-
-def near_links(prints: DataFrame, distance: int = 3, segments: int = 2) -> DataFrame:
+    run = np.repeat(np.arange(len(sizes)), sizes)
+
+    def linked(rows: np.ndarray, lag: int) -> tuple[np.ndarray, np.ndarray]:
+        a, b = rows[:-lag], rows[lag:]
+        same = (run[a] == run[b]) & (own[a] | own[b])
+        a, b = a[same], b[same]
+        near = np.bitwise_count(prints[a] ^ prints[b]) <= distance
+        return a[near], b[near]
+
+    small = np.flatnonzero((sizes[run] <= SMALL) & (sizes[run] > 1))
+    links = [np.stack([prints[i] for i in linked(small, lag)]) for lag in range(1, SMALL)]
+    # Most longer runs hold no link at all, which is found for all of them together.
+    longer = np.flatnonzero((sizes[run] > SMALL) & (sizes[run] <= LONG))
+    hold = [run[linked(longer, lag)[0]] for lag in range(1, int(sizes[run[longer]].max(initial=0)))]
+    for i in np.unique(np.concatenate([np.flatnonzero(sizes > LONG), *hold])):
+        rows = slice(starts[i], starts[i] + sizes[i])
+        if own[rows].any():
+            links += map(np.stack, spanning(prints[rows], distance))
+    return links
+
+
+def index_entries(prints: DataFrame, distance: int, crowd: int) -> DataFrame:
+    """(``key``, ``cell``, ``fingerprint``): where each fingerprint is entered and looks others up.
+
+    The key is a half's number and a value around the fingerprint's own. Halves
+    that more than ``crowd`` fingerprints share are cut into cells by the other
+    half: of its ``2 * distance`` blocks, two near fingerprints have ``distance``
+    in common, so there is a cell for each choice of blocks. Fingerprints with
+    such a half are looked up by those around them and need not look those up.
+    """
+    spark, low = prints.sparkSession, 2**HALF - 1
+    ball = [sum(1 << b for b in bits) for n in range(distance // 2 + 1) for bits in combinations(range(HALF), n)]
+    ends = [HALF * i // (2 * distance) for i in range(2 * distance + 1)] if distance else [0, HALF]
+    blocks = [2**j - 2**i for i, j in pairwise(ends)]
+    masks = [sum(kept) for kept in combinations(blocks, max(distance, 1))]
+
+    # Each fingerprint becomes many entries: a fixed number of tasks, as Spark would plan for the few bytes before that.
+    prints = prints.select("fingerprint").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    upper = F.shiftrightunsigned("fingerprint", HALF)
+    halves = F.array(F.col("fingerprint").bitwiseAND(F.lit(low)), upper + F.lit(1 << HALF))
+    own = prints.select("fingerprint", F.explode(halves).alias("half"))
+    crowded = own.groupBy(F.col("half").alias("shared")).count().where(F.col("count") > crowd).select("shared")
+    crowded = stored(crowded, "crowded-halves")
+    own = own.join(crowded, F.col("half") == F.col("shared"), "left")
+    around = F.explode(F.array(*[F.col("half").bitwiseXOR(F.lit(flip)) for flip in ball]))
+    entries = own.select("fingerprint", F.col("shared").isNotNull().alias("in_crowd"), around.alias("key"))
+    entries = entries.join(crowded, F.col("key") == F.col("shared"), "left").where("shared is not null or not in_crowd")
+    other = F.when(F.col("key") > low, F.col("fingerprint").bitwiseAND(F.lit(low))).otherwise(upper)
+    cells = F.array(*[other.bitwiseAND(F.lit(mask)) + F.lit((n + 1) << HALF) for n, mask in enumerate(masks)])
+    cells = F.when(F.col("shared").isNull(), F.array(F.lit(0).cast("long"))).otherwise(cells)
+    return entries.select("key", F.explode(cells).alias("cell"), "fingerprint")
+
+
+def near_links(prints: DataFrame, distance: int = 3, crowd: int = CROWD) -> DataFrame:
     """Pairs (``a``, ``b``) of the distinct fingerprints in ``prints`` that connect those within ``distance`` bits."""
-    width, radius = 64 // segments, distance // segments
-    if 64 % segments or width > 32:
-        raise ValueError("segments must divide 64 and be 2 or more")
-    ball = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(width), n)]
-    keys = F.flatten(F.array(*[segment_keys(at, width, ball) for at in range(segments)]))
-    entries = prints.select("fingerprint", F.explode(keys).alias("key"))
-    entries = entries.repartition("key").sortWithinPartitions("key").select("key", "fingerprint")
+    entries = index_entries(prints, distance, crowd).repartition("key", "cell").sortWithinPartitions("key", "cell")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, np.int64), np.empty(0, np.int64)]
+        held = [np.empty(0, np.int64)] * 3
 
         def links() -> Iterator[np.ndarray]:
             nonlocal held
             for batch in batches:
                 held = [np.concatenate((h, batch.column(i).to_numpy())) for i, h in enumerate(held)]
-                cut = np.searchsorted(held[0], held[0][-1]) if len(held[0]) else 0
-                if cut:  # the last key's entries may go on in the next batch
-                    yield link_entries(held[0][:cut], held[1][:cut], segments, distance)
-                    held = [h[cut:] for h in held]
+                keys, cells, _ = held
+                ended = np.flatnonzero((keys != keys[-1:]) | (cells != cells[-1:]))
+                if len(ended):  # the last run's entries may go on in the next batch
+                    yield from link_entries(*[h[: ended[-1] + 1] for h in held], distance)
+                    held = [h[ended[-1] + 1 :] for h in held]
             if len(held[0]):
-                yield link_entries(*held, segments, distance)
+                yield from link_entries(*held, distance)
 
-        for a, b in links():
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        for found in links():
+            if found.size:
+                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
 
     return entries.mapInArrow(run, "a long, b long")
 

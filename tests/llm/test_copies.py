@@ -11,7 +11,7 @@ import xxhash
 
 from gatehouse.llm.components import components
 from gatehouse.llm.exact_dedup import label_copies, without_copies
-from gatehouse.llm.simhash import fingerprint, near_groups, near_links, one_per_group
+from gatehouse.llm.simhash import fingerprint, index_entries, near_groups, near_links, one_per_group
 
 from .samples import odd_texts, table, words
 
@@ -80,6 +80,37 @@ def test_dense_groups_stay_connected_with_few_links(spark):
     assert components(links).select("component").distinct().count() == 1
 
 
+def sharing_a_half(count: int, seed: int) -> list[int]:
+    """Unlike fingerprints with the same lower or upper half, some halves a bit off, a third of them with a near one."""
+    chance = np.random.default_rng(seed)
+    other = chance.integers(0, 2**31, count).tolist()
+    values = [o << 32 | 0x1234567 ^ (i % 5 == 0) << i % 31 if i % 2 else 0x765432 << 32 | o for i, o in enumerate(other)]
+    near = [v ^ sum(1 << int(b) for b in chance.choice(62, i % 4 + 1, replace=False)) for i, v in enumerate(values[::3])]
+    return sorted({*values, *near})
+
+
+def test_halves_shared_by_many_match_brute_force(spark):
+    values = sharing_a_half(1500, 3)
+    prints = np.array(values)
+    group = np.arange(len(values))
+    for i in range(len(values)):
+        for j in np.flatnonzero(np.bitwise_count(prints[:i] ^ prints[i]) <= 3):
+            group[group == group[i]] = group[j]
+    want = sorted(sorted(prints[group == g].tolist()) for g in np.unique(group) if (group == g).sum() > 1)
+    table = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    for crowd in (5, 300):
+        found = defaultdict(list)
+        for r in components(near_links(table, crowd=crowd)).collect():
+            found[r.component].append(r.node)
+        assert sorted(map(sorted, found.values())) == want
+
+
+def test_no_task_gets_all_fingerprints_that_share_a_half(spark):
+    table = spark.createDataFrame([(v,) for v in sharing_a_half(20_000, 4)], "fingerprint long")
+    largest = index_entries(table, 3, 1000).groupBy("key", "cell").count().agg({"count": "max"}).first()[0]
+    assert largest < 1000
+
+
 def test_near_copies_go_and_others_stay(spark):
     base = words(400, 6)
     docs = table(spark, [(1, " ".join(base)), (2, " ".join(base).upper()), (3, " ".join(words(400, 7))), (None, "no id")])
