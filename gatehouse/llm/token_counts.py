@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -24,8 +25,8 @@ from gatehouse.llm.tables import whole_text
 
 #: Where texts are cut. Both become a space before the tokenizer looks for words.
 BREAK = re.compile("[ \n]")
-#: Pieces remembered at a time.
-REMEMBERED = 400_000
+#: Pieces that a Python worker remembers at a time, in about 150 MB.
+REMEMBERED = 1_000_000
 #: Characters over which a longer prefix can have fewer tokens.
 REACH = 32
 
@@ -51,6 +52,12 @@ class PieceCounts(dict):
             self.update(zip(part, map(len, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
 
 
+@cache
+def shared_counts(path: str) -> PieceCounts:
+    """The counts that all tasks of one Python worker add to."""
+    return PieceCounts(path)
+
+
 class PrefixTable:
     """Running token counts of one text."""
 
@@ -112,7 +119,7 @@ def count_tokens(
     rows = docs.select(F.col(id_col).alias("id"), whole_text(F.col(text_col)).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = PieceCounts(tokenizer)
+        known = shared_counts(tokenizer)
         for batch in batches:
             for start in range(0, len(batch), 200):
                 part = batch.slice(start, 200)
