@@ -135,6 +135,8 @@ class Benchmark:
             part = slice(walks, walks + 1)
             missed &= ~(self.keys(whole, steps[part], walks) == self.keys(copies, steps[part], walks)).any(axis=0)
             walks += 1
+        if missed.mean() > 1 - RECALL:
+            raise ValueError(f"{WALKS} walks find only {1 - missed.mean():.1%} of edited passages of {texts.shape[1]} words")
         return steps[:walks]
 
     def keys(self, texts: np.ndarray, steps: np.ndarray, first: int = 0) -> np.ndarray:
