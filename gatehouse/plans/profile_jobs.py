@@ -18,29 +18,31 @@ PROFILED = ("customer_snapshot", "customer_changes")
 SKETCH_RSD = 0.01
 
 
-def _profile(df: DataFrame, table: str, exact: bool) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    items = []
-    for i, f in enumerate(df.schema.fields):
-        col = F.col(f"`{f.name}`")
-        distinct = F.count_distinct(col) if exact else F.approx_count_distinct(col, SKETCH_RSD)
-        aggs += [F.count_if(col.isNull()).alias(f"n{i}"), distinct.alias(f"d{i}")]
-        fields = [F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("null_count"),
-                  F.col(f"d{i}").alias("distinct_count")]
-        if exact:
-            is_text = isinstance(f.dataType, T.StringType)
-            aggs += [
-                (F.min(F.char_length(col)) if is_text else F.lit(None).cast("int")).alias(f"lo{i}"),
-                (F.max(F.char_length(col)) if is_text else F.lit(None).cast("int")).alias(f"hi{i}"),
-            ]
-            fields += [F.col(f"lo{i}").cast("int").alias("min_length"), F.col(f"hi{i}").cast("int").alias("max_length")]
-        items.append(F.struct(*fields))
-    return df.agg(*aggs).select(F.lit(table).alias("table_name"), "row_count", F.inline(F.array(*items)))
+def _sketch(df: DataFrame, table: str) -> DataFrame:
+    aggs = [F.approx_count_distinct(F.col(f"`{c}`"), SKETCH_RSD).alias(f"d{i}") for i, c in enumerate(df.columns)]
+    items = [F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").alias("approx_distinct")) for i, c in enumerate(df.columns)]
+    return df.agg(F.count(F.lit(1)).alias("row_count"), *aggs).select(
+        F.lit(table).alias("table_name"), "row_count", F.inline(F.array(*items)))
+
+
+def _exact_column(df: DataFrame, table: str, field: T.StructField) -> DataFrame:
+    """One column's exact figures, from a count for each of its values: a task holds the values of one column at most."""
+    value = F.col("value")
+    length = F.char_length(value) if isinstance(field.dataType, T.StringType) else F.lit(None).cast("int")
+    counted = df.select(F.col(f"`{field.name}`").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    return counted.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.min(length).alias("min_length"),
+        F.max(length).alias("max_length"),
+    ).select(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
 
 
 def exact_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per column: rows, nulls, exact distinct non-null values, min/max string length."""
-    parts = [_profile(read_table(spark, folder, t), t, exact=True) for t in PROFILED]
+    tables = {t: read_table(spark, folder, t) for t in PROFILED}
+    parts = [_exact_column(df, t, f) for t, df in tables.items() for f in df.schema.fields]
     return reduce(DataFrame.unionByName, parts).select(
         "table_name", "column_name", "row_count", "null_count", "distinct_count", "min_length", "max_length"
     )
@@ -48,10 +50,8 @@ def exact_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per column: exact rows and a sketched distinct count (HyperLogLog++, no shuffle of values)."""
-    parts = [_profile(read_table(spark, folder, t), t, exact=False) for t in PROFILED]
-    return reduce(DataFrame.unionByName, parts).select(
-        "table_name", "column_name", "row_count", F.col("distinct_count").alias("approx_distinct")
-    )
+    parts = [_sketch(read_table(spark, folder, t), t) for t in PROFILED]
+    return reduce(DataFrame.unionByName, parts).select("table_name", "column_name", "row_count", "approx_distinct")
 
 
 def approx_ids_per_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators.audit import CUSTOMER_CORE
 from gatehouse.operators.timeline import STEP, Timeline, weighted
 from gatehouse.plans import customer as C
+from gatehouse.plans import profile_jobs
 from gatehouse.session import new_workspace
 
 ROW = "id bigint, name string, surname string, tax_id string"
@@ -49,3 +50,8 @@ def test_batch_rows_are_not_stored_again(spark):
         F.lit(0).cast("bigint").alias(STEP), "id", F.lit("n").alias("name"), F.lit("s").alias("surname"), F.col("id").cast("string").alias("tax_id"))
     Timeline(weighted(table), batch, ["id"], CUSTOMER_CORE, keep)
     assert sum(t.count() for t in stored) == 0
+
+
+def test_exact_profile_counts_each_column_by_itself(spark, small):
+    plan = profile_jobs.exact_profile(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan  # which would put every column's values into one table in memory
