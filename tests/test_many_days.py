@@ -11,6 +11,7 @@ from gatehouse.operators.daywise import DayWise
 from gatehouse.operators.timeline import STEP, Timeline, weighted
 from gatehouse.plans import customer as C
 from gatehouse.plans import profile_jobs
+from gatehouse.plans.dated_run import DatedRun
 from gatehouse.session import new_workspace
 
 ROW = "id bigint, name string, surname string, tax_id string"
@@ -56,6 +57,20 @@ def test_days_that_cannot_qualify_are_not_judged(spark, tmp_path, monkeypatch):
     assert judged == [1]
 
 
+def test_days_expected_to_pass_are_staged_at_once_and_audited_all_the_same(spark, monkeypatch):
+    settled = []
+    settle = Timeline.settle
+    monkeypatch.setattr(Timeline, "settle", lambda line, *given: settled.append(1) or settle(line, *given))
+    for middle, outcomes, times in (("T4", ["published"] * 3, 0), ("T1", ["published", "rejected", "published"], 1)):
+        run = DatedRun(spark, new_workspace(spark, "expected"), C.TABLE, C.KEYS, C.SUITE)
+        run.seed_main(spark.createDataFrame([(1, "a", "b", "T1"), (2, "a", "b", "T2")], ROW))
+        feed = [(dt.date(2024, 1, n), 2, "a", "b", tax_id) for n, tax_id in enumerate(("T3", middle, "T5"), 1)]
+        run.run(spark.createDataFrame(feed, f"batch_date date, {ROW}"), sound=True)
+        assert [r["outcome"] for r in run.days_run()] == outcomes
+        assert sorted(r["tax_id"] for r in run.main_final().collect()) == ["T1", "T5"]
+        assert len(settled) == times
+
+
 def test_batch_rows_are_not_stored_again(spark):
     stored = []
 
