@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from gatehouse.operators.audit import CUSTOMER_CORE
 from gatehouse.operators.daywise import DayWise
 from gatehouse.operators.timeline import STEP, Timeline, weighted
 from gatehouse.plans import customer as C
-from gatehouse.plans import profile_jobs
+from gatehouse.plans import dated_run, profile_jobs
 from gatehouse.plans.dated_run import DatedRun
 from gatehouse.session import new_workspace
 
@@ -90,3 +91,37 @@ def test_batch_rows_are_not_stored_again(spark):
 def test_exact_profile_counts_each_column_by_itself(spark, small):
     plan = profile_jobs.exact_profile(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan  # which would put every column's values into one table in memory
+
+
+def test_the_days_are_staged_after_one_round_and_again_only_if_it_was_wrong(spark, monkeypatch):
+    calls = []
+    for owner, name in ((Timeline, "events"), (DatedRun, "_stage")):
+        real = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given, name=name, real=real: calls.append(name) or real(*given))
+    # The second day repeats the first day's new tax number, which it can't know alone.
+    for second, outcomes, staged in (("T4", ["published"] * 3, 1), ("T3", ["published", "rejected", "published"], 2)):
+        calls.clear()
+        run = DatedRun(spark, new_workspace(spark, "staged"), C.TABLE, C.KEYS, C.SUITE)
+        run.seed_main(spark.createDataFrame([(1, "a", "b", "T1"), (2, "a", "b", "T2")], ROW))
+        feed = [(dt.date(2024, 1, n), key, "a", "b", tax_id) for n, (key, tax_id) in enumerate(((3, "T3"), (4, second), (5, "T5")), 1)]
+        run.run(spark.createDataFrame(feed, f"batch_date date, {ROW}"))
+        assert [r["outcome"] for r in run.days_run()] == outcomes
+        assert calls.count("_stage") == staged
+        assert calls.count("events") == staged + 1
+        assert len(list(Path(run.path("changes")).iterdir())) == 1
+
+
+def test_a_large_day_fills_several_files(spark, monkeypatch):
+    monkeypatch.setattr(dated_run, "FILE_ROWS", 100)
+    run = DatedRun(spark, new_workspace(spark, "large-day"), C.TABLE, C.KEYS, C.SUITE)
+    run.seed_main(spark.createDataFrame([(1, "a", "b", "T1")], ROW))
+    feed = spark.range(2, 1002).selectExpr(
+        "IF(id < 900, DATE'2024-01-01', DATE'2024-01-02') AS batch_date", "id", "'n' AS name", "'s' AS surname", "CAST(id AS string) AS tax_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which joins files as small as these
+    try:
+        run.run(feed)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [len(list(Path(run.path("changes")).glob(f"run=*/{STEP}={step}/*.parquet"))) for step in (0, 1)]
+    assert 1 < files[0] <= 9 and 1 <= files[1] <= 2
+    assert run.main_final().count() == 1001
