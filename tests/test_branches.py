@@ -189,3 +189,11 @@ def test_merged_snapshot_has_one_of_its_rows_for_each_id(spark, small):
 
     want = Counter(min(rows, key=order) for rows in snapshot.values())
     assert Counter(map(tuple, branch_jobs.without_double_accounts(spark, small).collect())) == want
+
+
+def test_a_restarted_run_stages_a_small_day_without_shuffling_main(spark, small, monkeypatch):
+    broadcast = []
+    upsert = branch_jobs.upsert
+    monkeypatch.setattr(branch_jobs, "upsert", lambda *given, **how: broadcast.append(how.get("broadcast_batch")) or upsert(*given, **how))
+    branch_jobs.restarted_run(spark, small)
+    assert broadcast == [True]
