@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from gatehouse.operators.audit import CUSTOMER_CORE
+from gatehouse.operators.audit import CUSTOMER_CORE, Suite, Unique
 from gatehouse.operators.daywise import DayWise
 from gatehouse.operators.timeline import STEP, Timeline, weighted
 from gatehouse.plans import customer as C
@@ -125,3 +125,20 @@ def test_a_large_day_fills_several_files(spark, monkeypatch):
     files = [len(list(Path(run.path("changes")).glob(f"run=*/{STEP}={step}/*.parquet"))) for step in (0, 1)]
     assert 1 < files[0] <= 9 and 1 <= files[1] <= 2
     assert run.main_final().count() == 1001
+
+
+def test_only_values_that_may_be_repeated_are_counted_by_step(spark):
+    """Made-up customers: most keep a tax number of their own, so no staged table can repeat it."""
+    rows = [(n, "a", "b", f"T{n}") for n in range(100)] + [(100, "a", "b", None), (100, "c", "d", None)]
+    batches = [(0, n, "x", "b", f"T{n}") for n in range(50)]  # the same numbers again
+    batches += [(0, 200, "a", "b", "T60"), (1, 100, "a", "b", "N1"), (1, None, "a", "b", "N2"), (2, 201, "a", "b", "N3")]
+    batches += [(0, 202, "a", "b", "N4"), (1, 203, "a", "b", "N4")]
+    for small in (False, True):
+        line = Timeline(
+            weighted(spark.createDataFrame(rows, ROW)), spark.createDataFrame(batches, f"{STEP} bigint, {ROW}"),
+            ["id"], Suite("unique", (Unique("id"), Unique("tax_id"))), lambda df, label: df.localCheckpoint(), small=small)
+        held = {(line.unique[k], v): copies for k, v, copies in line.held.collect()}
+        assert held == {("id", "100"): 2, ("tax_id", "T60"): 1, ("tax_id", "N1"): 0, ("tax_id", "N2"): 0, ("tax_id", "N4"): 0}
+        counted = line.value_counts(line.moves(line.events(()), ()), ())
+        # Customer 100 has two rows, which both get the number N1.
+        assert {tuple(r) for r in counted.select(STEP, "v", "before", "staged").collect()} == {(0, "T60", 1, 2), (1, "N1", 0, 2)}
